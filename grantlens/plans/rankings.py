@@ -23,6 +23,7 @@ from grantlens.operators import (
     with_position,
 )
 from grantlens.plans import clean
+from grantlens.plans.clean import CLEAN_TABLES_SQL
 from grantlens.plans.model import PatentData
 from grantlens.schemas import UNKNOWN
 
@@ -209,6 +210,89 @@ def company_shares(data: PatentData, n: int = 15) -> DataFrame:
     )
 
 
+TOP_INVENTORS_SQL = CLEAN_TABLES_SQL + """
+SELECT i.name, i.country, c.patent_count
+FROM inventor_counts c JOIN inventors i USING (inventor_id)
+ORDER BY c.patent_count DESC, c.inventor_id LIMIT 20
+"""
+
+TOP_COMPANIES_SQL = CLEAN_TABLES_SQL + """
+SELECT co.name, c.patent_count
+FROM company_counts c JOIN companies co USING (company_id)
+ORDER BY c.patent_count DESC, c.company_id LIMIT 20
+"""
+
+PATENT_DETAILS_SQL = CLEAN_TABLES_SQL + """
+SELECT r.patent_id, p.title, p.year, i.name AS inventor_name, i.country AS inventor_country,
+       co.name AS company_name
+FROM relationships r JOIN patents p USING (patent_id) JOIN inventors i USING (inventor_id)
+     JOIN companies co USING (company_id)
+WHERE r.inventor_id IS NOT NULL AND r.company_id IS NOT NULL
+ORDER BY p.year DESC NULLS LAST, r.patent_id, r.inventor_id, r.company_id LIMIT 100
+"""
+
+ABOVE_AVERAGE_INVENTORS_SQL = CLEAN_TABLES_SQL + """,
+stats AS (SELECT sum(patent_count) AS total, count(*) AS n FROM inventor_counts)
+SELECT i.name, i.country, c.patent_count,
+       CAST((200 * stats.total + stats.n) // (2 * stats.n) AS DOUBLE) / 100 AS avg_all_inventors
+FROM inventor_counts c JOIN inventors i USING (inventor_id), stats
+WHERE c.patent_count * stats.n > stats.total
+ORDER BY c.patent_count DESC, c.inventor_id LIMIT 50
+"""
+
+_RANKED_SQL = """,
+ranked AS (
+  SELECT c.inventor_id, i.country, i.name, c.patent_count,
+         CAST(rank() OVER (PARTITION BY i.country ORDER BY c.patent_count DESC) AS INTEGER) AS country_rank,
+         CAST(dense_rank() OVER (ORDER BY c.patent_count DESC) AS INTEGER) AS global_rank,
+         CAST(ntile(4) OVER (ORDER BY c.patent_count DESC, c.inventor_id) AS INTEGER) AS quartile
+  FROM inventor_counts c JOIN inventors i USING (inventor_id)
+  WHERE i.country <> 'Unknown')
+"""
+
+INVENTOR_RANKINGS_SQL = CLEAN_TABLES_SQL + _RANKED_SQL + """
+SELECT country, name, patent_count, country_rank, global_rank, quartile
+FROM ranked ORDER BY country, country_rank, inventor_id LIMIT 200
+"""
+
+INVENTOR_RANKINGS_ALL_SQL = CLEAN_TABLES_SQL + _RANKED_SQL + """
+SELECT inventor_id, country, name, patent_count, country_rank, global_rank, quartile FROM ranked
+"""
+
+TOP_COMPANIES_BY_NAME_SQL = CLEAN_TABLES_SQL + """
+SELECT co.name, count(DISTINCT l.patent_id) AS patents
+FROM company_links l JOIN companies co USING (company_id)
+GROUP BY co.name ORDER BY patents DESC, co.name LIMIT 5
+"""
+
+_TOP15_SQL = """,
+top15 AS (
+  SELECT c.inventor_id, i.name, i.country, c.patent_count,
+         row_number() OVER (ORDER BY c.patent_count DESC, c.inventor_id) AS pos
+  FROM inventor_counts c JOIN inventors i USING (inventor_id)
+  ORDER BY c.patent_count DESC, c.inventor_id LIMIT 15)
+"""
+
+INVENTOR_PROFILES_SQL = CLEAN_TABLES_SQL + _TOP15_SQL + """
+SELECT CAST(pos AS INTEGER) AS rank, name, country, patent_count AS patents,
+       CAST((100 * patent_count) // max(patent_count) OVER () AS INTEGER) AS pct_of_leader
+FROM top15 QUALIFY pos <= 12 ORDER BY pos
+"""
+
+TOP_INVENTOR_COUNTRIES_SQL = CLEAN_TABLES_SQL + _TOP15_SQL + """
+SELECT country, count(*) AS count FROM top15 GROUP BY country ORDER BY count DESC, country
+"""
+
+COMPANY_SHARES_SQL = CLEAN_TABLES_SQL + """,
+top15 AS (
+  SELECT co.name, c.patent_count, c.company_id FROM company_counts c JOIN companies co USING (company_id)
+  ORDER BY c.patent_count DESC, c.company_id LIMIT 15)
+SELECT name, patent_count AS patents,
+       round_even(patent_count / sum(patent_count) OVER () * 100 * 10, 0) / 10 AS share
+FROM top15 ORDER BY patent_count DESC, company_id
+"""
+
+
 # Entry points taking (spark, source folder) -----------------------------
 
 
