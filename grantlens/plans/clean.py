@@ -33,13 +33,14 @@ def first_abstracts(abstract_raw: DataFrame) -> DataFrame:
     return keep_first(abstracts, ["patent_id"], ["patent_abstract"]).drop(ORDER_COL)
 
 
-def clean_patents(patent_raw: DataFrame, abstract_raw: DataFrame) -> DataFrame:
+def clean_patents(patent_raw: DataFrame, abstract_raw: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per stripped patent id, from its first raw row.
 
     The abstract is the first abstract row whose id equals the kept row's raw
     id, so padded ids usually find none. Titles default to 'Unknown' when
     missing and become null when only whitespace; dates that do not parse as
-    year-month-day give null date and year.
+    year-month-day give null date and year. ``keep_order`` adds ``_ord``, the
+    position of the kept raw row.
     """
     raw = patent_raw.select(
         F.col("patent_id").alias("raw_id"),
@@ -63,6 +64,7 @@ def clean_patents(patent_raw: DataFrame, abstract_raw: DataFrame) -> DataFrame:
         filing_date.alias("filing_date"),
         F.year(filing_date).cast("int").alias("year"),
         F.col("patent_type").alias("type"),
+        *([ORDER_COL] if keep_order else []),
     )
 
 
@@ -72,7 +74,9 @@ def first_locations(location_raw: DataFrame) -> DataFrame:
     return keep_first(locations, ["location_id"], ["disambig_country"]).drop(ORDER_COL)
 
 
-def clean_inventors(inventor_raw: DataFrame, location_raw: DataFrame) -> DataFrame:
+def clean_inventors(
+    inventor_raw: DataFrame, location_raw: DataFrame, keep_order: bool = False
+) -> DataFrame:
     """One row per inventor id, from its first raw row, with display name and
     the country of that row's location.
 
@@ -94,10 +98,11 @@ def clean_inventors(inventor_raw: DataFrame, location_raw: DataFrame) -> DataFra
         "inventor_id",
         F.coalesce(_nonempty(name), F.lit(UNKNOWN)).alias("name"),
         F.coalesce(_nonempty(country), F.lit(UNKNOWN)).alias("country"),
+        *([ORDER_COL] if keep_order else []),
     )
 
 
-def clean_companies(assignee_raw: DataFrame) -> DataFrame:
+def clean_companies(assignee_raw: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per assignee id, from its first raw row: the organisation name,
     else the individual's full name, else 'Unknown'."""
     companies = keep_first(
@@ -115,27 +120,33 @@ def clean_companies(assignee_raw: DataFrame) -> DataFrame:
     name = F.coalesce(
         _nonempty(strip_text("disambig_assignee_organization")), _nonempty(person), F.lit(UNKNOWN)
     )
-    return companies.select(F.col("assignee_id").alias("company_id"), name.alias("name"))
+    return companies.select(
+        F.col("assignee_id").alias("company_id"),
+        name.alias("name"),
+        *([ORDER_COL] if keep_order else []),
+    )
 
 
-def inventor_pairs(inventor_raw: DataFrame) -> DataFrame:
-    """Distinct (raw patent id, inventor id) pairs with a patent id; the
-    inventor id may be null."""
-    return (
-        inventor_raw.where(F.col("patent_id").isNotNull())
-        .select(F.col("patent_id").alias("raw_id"), "inventor_id")
-        .distinct()
+def _pairs(df: DataFrame, id_col: str, name: str, with_order: bool) -> DataFrame:
+    pairs = df.where(F.col("patent_id").isNotNull()).select(
+        F.col("patent_id").alias("raw_id"), F.col(id_col).alias(name), ORDER_COL
     )
+    if with_order:
+        # The pair's position is that of its first raw row.
+        return pairs.groupBy("raw_id", name).agg(F.min(ORDER_COL).alias(f"{name}_ord"))
+    return pairs.select("raw_id", name).distinct()
+
+
+def inventor_pairs(inventor_raw: DataFrame, with_order: bool = False) -> DataFrame:
+    """Distinct (raw patent id, inventor id) pairs with a patent id; the
+    inventor id may be null. ``with_order`` adds the pair's first position."""
+    return _pairs(inventor_raw, "inventor_id", "inventor_id", with_order)
 
 
-def assignee_pairs(assignee_raw: DataFrame) -> DataFrame:
+def assignee_pairs(assignee_raw: DataFrame, with_order: bool = False) -> DataFrame:
     """Distinct (raw patent id, company id) pairs with a patent id; the
-    company id may be null."""
-    return (
-        assignee_raw.where(F.col("patent_id").isNotNull())
-        .select(F.col("patent_id").alias("raw_id"), F.col("assignee_id").alias("company_id"))
-        .distinct()
-    )
+    company id may be null. ``with_order`` adds the pair's first position."""
+    return _pairs(assignee_raw, "assignee_id", "company_id", with_order)
 
 
 def stripped_patent_id(raw_id: str = "raw_id"):

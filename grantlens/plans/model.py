@@ -1,5 +1,9 @@
-"""``PatentData``: the raw extracts of one data set and the tables derived
-from them, built lazily and reused within one plan."""
+"""``PatentData``: one data set's tables, derived lazily and reused within a plan.
+
+Two sources give the same interface: ``PatentData.read`` derives the clean
+tables from raw extracts, ``PatentData.from_tables`` uses stored clean tables
+(as written by the load job). Analyses only use the properties below.
+"""
 
 from __future__ import annotations
 
@@ -13,20 +17,38 @@ from grantlens.sources.raw import read_extracts
 
 
 class PatentData:
-    """Raw extracts plus lazily derived clean tables.
+    """Clean tables, narrow link tables and shared aggregates of one data set.
 
-    Every property is a lazy DataFrame; the same object is returned on each
-    access so that plans that use a table twice share one subtree (and Spark
-    can reuse its exchange).
+    Every property is a lazy DataFrame and the same object is returned on each
+    access, so a plan that uses a table twice shares one subtree.
     """
 
-    def __init__(self, spark: SparkSession, extracts: dict[str, DataFrame | None]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        extracts: dict[str, DataFrame | None] | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ):
+        if (extracts is None) == (tables is None):
+            raise ValueError("give either raw extracts or clean tables")
         self.spark = spark
-        self.extracts = extracts
+        self.extracts = extracts or {}
+        self.tables = tables or {}
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> PatentData:
-        return cls(spark, read_extracts(spark, source_dir))
+        """Derive everything from the raw extracts under ``source_dir``."""
+        return cls(spark, extracts=read_extracts(spark, source_dir))
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> PatentData:
+        """Use stored clean tables: patents, inventors, companies,
+        relationships and categories."""
+        return cls(spark, tables=tables)
+
+    @property
+    def is_raw(self) -> bool:
+        return not self.tables
 
     def raw(self, name: str) -> DataFrame | None:
         return self.extracts.get(name)
@@ -39,24 +61,36 @@ class PatentData:
 
     @cached_property
     def patents(self) -> DataFrame:
+        if not self.is_raw:
+            return self.tables["patents"]
         return clean.clean_patents(self.raw("patent_raw"), self.raw("abstract_raw"))
 
     @cached_property
     def inventors(self) -> DataFrame:
+        if not self.is_raw:
+            return self.tables["inventors"]
         return clean.clean_inventors(self.raw("inventor_raw"), self.raw("location_raw"))
 
     def inventors_for(self, ids: DataFrame) -> DataFrame:
-        """Clean inventor rows of the ids in ``ids`` only (a bounded list, such
-        as a top-k): the raw rows are filtered before the first-row step."""
-        raw = self.raw("inventor_raw").join(F.broadcast(ids.select("inventor_id")), "inventor_id", "left_semi")
+        """Clean inventor rows of the ids in ``ids`` only, a bounded list such
+        as a top-k (broadcast). From raw extracts the filter runs before the
+        first-row step, so only those inventors' rows are processed."""
+        ids = F.broadcast(ids.select("inventor_id"))
+        if not self.is_raw:
+            return self.inventors.join(ids, "inventor_id", "left_semi")
+        raw = self.raw("inventor_raw").join(ids, "inventor_id", "left_semi")
         return clean.clean_inventors(raw, self.raw("location_raw"))
 
     @cached_property
     def companies(self) -> DataFrame:
+        if not self.is_raw:
+            return self.tables["companies"]
         return clean.clean_companies(self.raw("assignee_raw"))
 
     def companies_for(self, ids: DataFrame) -> DataFrame:
         """Clean company rows of the ids in ``ids`` only (a bounded list)."""
+        if not self.is_raw:
+            return self.companies.join(F.broadcast(ids.select("company_id")), "company_id", "left_semi")
         raw = self.raw("assignee_raw").join(
             F.broadcast(ids.select(F.col("company_id").alias("assignee_id"))), "assignee_id", "left_semi"
         )
@@ -64,11 +98,15 @@ class PatentData:
 
     @cached_property
     def relationships(self) -> DataFrame:
+        if not self.is_raw:
+            return self.tables["relationships"]
         return clean.clean_relationships(self.raw("inventor_raw"), self.raw("assignee_raw"))
 
     @cached_property
     def categories(self) -> DataFrame:
         """Primary CPC classification, or the grant-type fallback without CPC."""
+        if not self.is_raw:
+            return self.tables["categories"]
         if self.has_cpc:
             return clean.classify_primary_cpc(self.raw("cpc_raw"))
         return clean.classify_by_patent_type(self.patents)
@@ -77,16 +115,51 @@ class PatentData:
 
     @cached_property
     def inventor_links(self) -> DataFrame:
+        """Distinct (patent_id, inventor_id) of bridge rows with an inventor."""
+        if not self.is_raw:
+            return self._distinct_links("inventor_id")
         return clean.inventor_links(self.raw("inventor_raw"))
 
     @cached_property
     def company_links(self) -> DataFrame:
+        """Distinct (patent_id, company_id) of bridge rows with a company."""
+        if not self.is_raw:
+            return self._distinct_links("company_id")
         return clean.company_links(self.raw("assignee_raw"))
 
+    def _distinct_links(self, id_col: str) -> DataFrame:
+        rel = self.relationships
+        return (
+            rel.where(F.col("patent_id").isNotNull() & F.col(id_col).isNotNull())
+            .select("patent_id", id_col)
+            .distinct()
+        )
+
     @cached_property
     def company_rows(self) -> DataFrame:
+        """(patent_id, company_id, rows): bridge rows that have a company,
+        counted instead of listed."""
+        if not self.is_raw:
+            return (
+                self.relationships.where(F.col("company_id").isNotNull())
+                .groupBy("patent_id", "company_id")
+                .agg(F.count(F.lit(1)).alias("rows"))
+            )
         return clean.weighted_company_rows(self.raw("inventor_raw"), self.raw("assignee_raw"))
 
+    @cached_property
+    def full_bridge_rows(self) -> DataFrame:
+        """Bridge rows with both an inventor and a company (repeats kept)."""
+        if not self.is_raw:
+            return self.relationships.where(
+                F.col("inventor_id").isNotNull() & F.col("company_id").isNotNull()
+            )
+        inv = clean.inventor_pairs(self.raw("inventor_raw")).where(F.col("inventor_id").isNotNull())
+        asg = clean.assignee_pairs(self.raw("assignee_raw")).where(F.col("company_id").isNotNull())
+        return inv.join(asg, "raw_id").select(
+            clean.stripped_patent_id().alias("patent_id"), "inventor_id", "company_id"
+        )
+
     # Shared aggregates ---------------------------------------------------
 
     @cached_property

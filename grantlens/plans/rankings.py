@@ -22,7 +22,6 @@ from grantlens.operators import (
     top_k,
     with_position,
 )
-from grantlens.plans import clean
 from grantlens.plans.clean import CLEAN_TABLES_SQL
 from grantlens.plans.model import PatentData
 from grantlens.schemas import UNKNOWN
@@ -70,12 +69,7 @@ def patent_details(data: PatentData, limit: int = 100) -> DataFrame:
     drop rows: the limit is applied after that join and the names are looked
     up for the kept rows only.
     """
-    inv = data.raw("inventor_raw")
-    asg = data.raw("assignee_raw")
-    both = clean.inventor_pairs(inv).where(F.col("inventor_id").isNotNull()).join(
-        clean.assignee_pairs(asg).where(F.col("company_id").isNotNull()), "raw_id"
-    )
-    rows = both.select(clean.stripped_patent_id().alias("patent_id"), "inventor_id", "company_id")
+    rows = data.full_bridge_rows
     order = [F.desc_nulls_last("year"), F.asc("patent_id"), F.asc("inventor_id"), F.asc("company_id")]
     top = top_k(
         rows.join(data.patents.select("patent_id", "title", "year"), "patent_id"), order, limit
