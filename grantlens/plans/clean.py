@@ -56,15 +56,21 @@ def clean_patents(patent_raw: DataFrame, abstract_raw: DataFrame, keep_order: bo
     joined = first.join(
         first_abstracts(abstract_raw).withColumnRenamed("patent_id", "raw_id"), "raw_id", "left"
     )
+    return finish_patents(joined, [ORDER_COL] if keep_order else [])
+
+
+def finish_patents(kept: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Final projection of kept grant rows (patent_id stripped, raw title,
+    date and type, joined abstract) into the patents schema."""
     filing_date = F.try_to_date(F.col("patent_date"), "yyyy-M-d")
-    return joined.select(
+    return kept.select(
         "patent_id",
         _nonempty(strip_text(F.coalesce(F.col("patent_title"), F.lit(UNKNOWN)))).alias("title"),
         _nonempty(strip_text("patent_abstract")).alias("abstract"),
         filing_date.alias("filing_date"),
         F.year(filing_date).cast("int").alias("year"),
         F.col("patent_type").alias("type"),
-        *([ORDER_COL] if keep_order else []),
+        *(extra or []),
     )
 
 

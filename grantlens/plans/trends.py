@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions import decade_label
 from grantlens.operators import centred_mean
-from grantlens.plans.clean import CLEAN_TABLES_SQL
+from grantlens.plans.clean import CLEAN_TABLES_SQL, stripped_patent_id
 from grantlens.plans.model import PatentData
 from grantlens.schemas import UNKNOWN
 
@@ -175,3 +175,18 @@ def run_period_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_decade_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     return decade_averages(PatentData.read(spark, source_dir))
+
+
+def approx_corpus_summary(data: PatentData, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct patents, inventors and companies of the raw
+    extracts (HyperLogLog++ sketches merged map-side; no id shuffle)."""
+    patents = data.raw("patent_raw").agg(
+        F.approx_count_distinct(stripped_patent_id("patent_id"), rsd).alias("patents")
+    )
+    inventors = data.raw("inventor_raw").agg(F.approx_count_distinct("inventor_id", rsd).alias("inventors"))
+    companies = data.raw("assignee_raw").agg(F.approx_count_distinct("assignee_id", rsd).alias("companies"))
+    return patents.crossJoin(inventors).crossJoin(companies)
+
+
+def run_approx_corpus_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_corpus_summary(PatentData.read(spark, source_dir))

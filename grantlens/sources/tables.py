@@ -81,3 +81,53 @@ class StoreRun:
     def commit(self) -> None:
         marker = f"{self.store.root}/_commits/{self.run_id}"
         write_text_file(self.store.spark, marker, json.dumps({"artifacts": self.written}, sort_keys=True))
+
+
+class AppendLog:
+    """Insert-only tables grown by numbered batches, one commit per batch.
+
+    Batch ``key`` writes its parts (one per named table) into fresh folders and
+    then creates the marker ``_log/<key>`` listing them. A batch whose marker
+    exists is already applied, so applying it again is a no-op, and a batch
+    that stopped before its marker is simply applied again into new folders.
+    Readers union the parts of committed batches only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _markers(self) -> list[str]:
+        return sorted(n for n in list_names(self.spark, f"{self.root}/_log") if not n.endswith(".tmp"))
+
+    def applied(self) -> list[str]:
+        return self._markers()
+
+    def is_applied(self, key: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/_log/{key}")
+
+    def parts(self, table: str) -> list[str]:
+        found = []
+        for key in self._markers():
+            text = read_text_file(self.spark, f"{self.root}/_log/{key}")
+            entry = json.loads(text) if text else {}
+            if table in entry.get("parts", {}):
+                found.append(entry["parts"][table])
+        return found
+
+    def append(self, key: str, parts: dict[str, DataFrame], meta: dict | None = None) -> None:
+        attempt = uuid.uuid4().hex[:8]
+        written = {}
+        for table, df in parts.items():
+            path = f"{self.root}/parts/{table}/{key}-{attempt}"
+            df.write.mode("errorifexists").parquet(path)
+            written[table] = path
+        write_text_file(
+            self.spark, f"{self.root}/_log/{key}", json.dumps({"parts": written, "meta": meta or {}}, sort_keys=True)
+        )
+
+    def read(self, table: str, schema) -> DataFrame:
+        paths = self.parts(table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
