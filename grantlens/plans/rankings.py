@@ -26,14 +26,15 @@ from grantlens.plans.clean import CLEAN_TABLES_SQL
 from grantlens.plans.model import PatentData
 from grantlens.schemas import UNKNOWN
 
-_BY_COUNT_INVENTOR = [F.desc("patent_count"), F.asc("inventor_id")]
-_BY_COUNT_COMPANY = [F.desc("patent_count"), F.asc("company_id")]
+def _by_count(id_col: str) -> list:
+    """Patent count descending, ties by id ascending."""
+    return [F.desc("patent_count"), F.asc(id_col)]
 
 
 def top_inventor_rows(data: PatentData, limit: int = 20) -> DataFrame:
     """The ``limit`` inventors with most distinct patents (ties by id) as
     (inventor_id, name, country, patent_count)."""
-    top = top_k(data.inventor_counts, _BY_COUNT_INVENTOR, limit)
+    top = top_k(data.inventor_counts, _by_count("inventor_id"), limit)
     names = data.inventors_for(top)
     return names.join(F.broadcast(top), "inventor_id").select(
         "inventor_id", "name", "country", "patent_count"
@@ -43,7 +44,7 @@ def top_inventor_rows(data: PatentData, limit: int = 20) -> DataFrame:
 def top_inventors(data: PatentData, limit: int = 20) -> DataFrame:
     """Top inventors by distinct patents with name and country; no country
     filter, so placeholder countries are ordinary values."""
-    return top_inventor_rows(data, limit).orderBy(*_BY_COUNT_INVENTOR).select(
+    return top_inventor_rows(data, limit).orderBy(*_by_count("inventor_id")).select(
         "name", "country", "patent_count"
     )
 
@@ -51,14 +52,14 @@ def top_inventors(data: PatentData, limit: int = 20) -> DataFrame:
 def top_company_rows(data: PatentData, limit: int = 20) -> DataFrame:
     """The ``limit`` company ids with most distinct patents (ties by id) as
     (company_id, name, patent_count)."""
-    top = top_k(data.company_counts, _BY_COUNT_COMPANY, limit)
+    top = top_k(data.company_counts, _by_count("company_id"), limit)
     names = data.companies_for(top)
     return names.join(F.broadcast(top), "company_id").select("company_id", "name", "patent_count")
 
 
 def top_companies(data: PatentData, limit: int = 20) -> DataFrame:
     """Top companies by id; ids sharing a name stay separate rows."""
-    return top_company_rows(data, limit).orderBy(*_BY_COUNT_COMPANY).select("name", "patent_count")
+    return top_company_rows(data, limit).orderBy(*_by_count("company_id")).select("name", "patent_count")
 
 
 def patent_details(data: PatentData, limit: int = 100) -> DataFrame:
@@ -99,11 +100,11 @@ def above_average_inventors(data: PatentData, limit: int = 50) -> DataFrame:
     above = counts.crossJoin(F.broadcast(stats)).where(
         F.col("patent_count") * F.col("_inventors") > F.col("_total")
     )
-    top = top_k(above, _BY_COUNT_INVENTOR, limit)
+    top = top_k(above, _by_count("inventor_id"), limit)
     names = data.inventors_for(top)
     return (
         names.join(F.broadcast(top), "inventor_id")
-        .orderBy(*_BY_COUNT_INVENTOR)
+        .orderBy(*_by_count("inventor_id"))
         .select(
             "name",
             "country",
@@ -121,7 +122,7 @@ def _ranked_inventors(data: PatentData) -> DataFrame:
     )
     ranked = rank_within(ranked, "country", "patent_count", "country_rank")
     ranked = dense_rank_of(ranked, "patent_count", "global_rank")
-    ranked = global_position(ranked, _BY_COUNT_INVENTOR, "_position")
+    ranked = global_position(ranked, _by_count("inventor_id"), "_position")
     total = ranked.agg(F.count(F.lit(1)).alias("_n"))
     return ranked.crossJoin(F.broadcast(total)).select(
         "inventor_id",
@@ -165,7 +166,7 @@ def inventor_profiles(data: PatentData, n: int = 15, show: int = 12) -> DataFram
     """Leaderboard cards: the first ``show`` of the top ``n`` inventors with
     position and percent of the leader (floored)."""
     top = top_inventor_rows(data, n)
-    ranked = with_position(top, _BY_COUNT_INVENTOR, "rank")
+    ranked = with_position(top, _by_count("inventor_id"), "rank")
     # A bounded frame of n rows: the leader is a window maximum over all of it.
     leader = F.max("patent_count").over(Window.partitionBy())
     pct = int_div(F.col("patent_count") * 100, leader).cast("int")
@@ -197,7 +198,7 @@ def company_shares(data: PatentData, n: int = 15) -> DataFrame:
     """Each top-``n`` company's share of the top-``n`` total, 1 decimal,
     halves to even."""
     top = top_company_rows(data, n)
-    return top.orderBy(*_BY_COUNT_COMPANY).select(
+    return top.orderBy(*_by_count("company_id")).select(
         "name",
         F.col("patent_count").alias("patents"),
         round_half_even(share_of_total(F.col("patent_count")), 1).alias("share"),
