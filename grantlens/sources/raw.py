@@ -11,6 +11,7 @@ extract's files in path order (upper bits) and the row's position in that file
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,19 +27,34 @@ _ROW_BITS = 40
 _LITERAL_MAP_MAX_FILES = 2000
 
 
+# Scheme and authority of a file URI ("file:", "file://", "hdfs://host:port").
+# The planner lists files as "file:///a" while scans report "file:/a", so both
+# sides are compared without them.
+_URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _plain_path(path: str) -> str:
+    return re.sub(_URI_PREFIX, "", path)
+
+
 def _file_rank(df: DataFrame, path_col: Column) -> tuple[DataFrame, Column]:
-    files = sorted(df.inputFiles())
+    files = sorted(_plain_path(f) for f in df.inputFiles())
     if len(files) <= 1:
         return df, F.lit(0).cast("long")
+    plain = F.regexp_replace(path_col, _URI_PREFIX, "")
     if len(files) <= _LITERAL_MAP_MAX_FILES:
         ranks = F.create_map(*[F.lit(v) for v in chain.from_iterable((f, i) for i, f in enumerate(files))])
-        return df, F.element_at(ranks, path_col).cast("long")
-    # The file list is planning metadata the driver already holds; its size is
-    # the file count, not the data size.
-    spark = df.sparkSession
-    lookup = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_file string, _file_rank long")
-    df = df.join(F.broadcast(lookup), df["_file"] == lookup["_file"], "left").drop(lookup["_file"])
-    return df, F.col("_file_rank")
+        rank = F.element_at(ranks, plain).cast("long")
+    else:
+        # The file list is planning metadata the driver already holds; its
+        # size is the file count, not the data size.
+        spark = df.sparkSession
+        lookup = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_plain string, _file_rank long")
+        df = df.withColumn("_plain", plain).join(F.broadcast(lookup), "_plain", "left").drop("_plain")
+        rank = F.col("_file_rank")
+    return df, F.when(rank.isNull(), F.raise_error(F.lit("input file missing from the file listing"))).otherwise(
+        rank
+    )
 
 
 def _locate(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str] | None:
