@@ -18,12 +18,16 @@ def keep_first(
 ) -> DataFrame:
     """One row per distinct ``keys``: the row with the smallest ``order_col``.
 
-    Planned as an aggregate with a map-side partial step, so a key that holds a
-    large share of all rows is reduced to one row per input task before the
-    shuffle instead of landing whole in one task. ``order_col`` is kept.
+    Each column is its own ``min_by`` over the order column (unique per row,
+    so all of them pick the same row); columns a query does not use are pruned
+    from the aggregate by the optimizer. The aggregate has a map-side partial
+    step, so a key that holds a large share of all rows is reduced to one row
+    per input task before the shuffle instead of landing whole in one task.
+    ``order_col`` is kept.
     """
     keys = list(keys)
     if columns is None:
         columns = [c for c in df.columns if c not in keys and c != order_col]
-    first = F.min_by(F.struct(F.col(order_col), *[F.col(c) for c in columns]), F.col(order_col))
-    return df.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+    order = F.col(order_col)
+    firsts = [F.min_by(F.col(c), order).alias(c) for c in columns]
+    return df.groupBy(*keys).agg(F.min(order).alias(order_col), *firsts)

@@ -45,3 +45,11 @@ def keep_top_groups(
         .limit(k)
     )
     return df.join(F.broadcast(chosen.select(group)), group, "left_semi"), chosen
+
+
+def sort_bounded(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a frame known to be small (a top-k, a per-year or per-category
+    result) in one task, skipping the sampling pass of a global sort. The
+    frame is moved to one partition by a shuffle, so the stages before it keep
+    their parallelism."""
+    return df.repartition(1).sortWithinPartitions(*order)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from grantlens.functions import round_half_even, shorten_label, signed_percent_label
 from grantlens.operators import keep_top_groups, share_of_total, top_k_per_group
 from grantlens.plans.clean import CLEAN_TABLES_SQL
+from grantlens.operators.topk import sort_bounded
 from grantlens.plans.model import PatentData
 
 
@@ -30,7 +31,7 @@ def category_breakdown(data: PatentData, categories: DataFrame | None = None) ->
         "category",
         "patent_count",
         round_half_even(share_of_total(F.col("patent_count")), 2).alias("share_pct"),
-    ).orderBy(F.desc("patent_count"), F.asc("section"))
+    ).transform(sort_bounded, F.desc("patent_count"), F.asc("section"))
 
 
 def _dated_categories(data: PatentData, categories: DataFrame | None, y0: int, y1: int) -> DataFrame:
@@ -55,7 +56,7 @@ def category_trends(
     # Choosing on the (year, category) aggregate keeps the choice off the
     # patent-level rows.
     kept, _ = keep_top_groups(per_year, "category", top, F.col("patent_count"))
-    return kept.select(F.col("year").cast("int").alias("year"), "category", "patent_count").orderBy(
+    return kept.select(F.col("year").cast("int").alias("year"), "category", "patent_count").transform(sort_bounded, 
         "year", "category"
     )
 
@@ -83,7 +84,7 @@ def top_companies_by_category(
     named = kept.join(data.companies, "company_id").where(F.col("name").isNotNull())
     per_name = named.groupBy("category", "name").agg(F.sum("rows").cast("long").alias("patents"))
     best = top_k_per_group(per_name, ["category"], [F.desc("patents"), F.asc("name")], per_category)
-    return best.orderBy(F.asc("category"), F.desc("patents"), F.asc("name"))
+    return best.transform(sort_bounded, F.asc("category"), F.desc("patents"), F.asc("name"))
 
 
 def category_companies_distinct(
@@ -101,7 +102,7 @@ def category_companies_distinct(
     named = kept.join(data.companies, "company_id").where(F.col("name").isNotNull())
     per_name = named.groupBy("category", "name").agg(F.count_distinct("patent_id").alias("patents"))
     best = top_k_per_group(per_name, ["category"], [F.desc("patents"), F.asc("name")], per_category)
-    return best.orderBy(F.asc("category"), F.desc("patents"), F.asc("name"))
+    return best.transform(sort_bounded, F.asc("category"), F.desc("patents"), F.asc("name"))
 
 
 def category_growth(
@@ -121,7 +122,7 @@ def category_growth(
     growth = (F.col("recent_2017_2025") - F.col("early_2010_2016")) / base * 100
     return counts.select(
         "category", "early_2010_2016", "recent_2017_2025", round_half_even(growth, 1).alias("growth_pct")
-    ).orderBy(F.desc("growth_pct"), F.asc("category"))
+    ).transform(sort_bounded, F.desc("growth_pct"), F.asc("category"))
 
 
 def growth_labels(data: PatentData, categories: DataFrame | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from grantlens.functions import decade, half_up_percent, iso2_of, iso3_of, round_half_even
 from grantlens.operators import running_sum, share_of_total, top_k, with_position
 from grantlens.plans.clean import CLEAN_TABLES_SQL
+from grantlens.operators.topk import sort_bounded
 from grantlens.plans.model import PatentData
 from grantlens.plans.trends import corpus_summary
 from grantlens.schemas import ISO3_CODES, UNKNOWN
@@ -45,7 +46,7 @@ def _top_countries(data: PatentData, exclude: tuple, limit: int) -> DataFrame:
     top = top_k(counts, [F.desc("patents"), F.asc("country")], limit)
     return (
         top.crossJoin(F.broadcast(_linked_patents(data)))
-        .orderBy(F.desc("patents"), F.asc("country"))
+        .transform(sort_bounded, F.desc("patents"), F.asc("country"))
         .select(
             "country",
             F.col("patents").alias("patent_count"),
@@ -90,7 +91,7 @@ def country_distribution(data: PatentData, n: int = 30) -> DataFrame:
         "share",
         F.col("rank").cast("int").alias("rank"),
         round_half_even(running_sum(F.col("share"), [F.col("rank")]), 2).alias("cumshare"),
-    ).orderBy("rank")
+    ).transform(sort_bounded, "rank")
 
 
 def countries_with_other(data: PatentData, head: int = 8, n: int = 30) -> DataFrame:
@@ -109,7 +110,7 @@ def countries_with_other(data: PatentData, head: int = 8, n: int = 30) -> DataFr
         F.lit(head + 1).alias("rank"),
         F.lit(100.0).alias("cumshare"),
     )
-    return dist.where(F.col("rank") <= head).unionByName(other).orderBy("rank")
+    return dist.where(F.col("rank") <= head).unionByName(other).transform(sort_bounded, "rank")
 
 
 def country_profile(data: PatentData, code: str | None = None, fallback: int = 15) -> DataFrame:
@@ -125,7 +126,7 @@ def country_profile(data: PatentData, code: str | None = None, fallback: int = 1
         dist.withColumn("_any", any_hit)
         .where(F.when(F.col("_any") == 1, hit).otherwise(F.col("rank") <= fallback))
         .drop("_any")
-        .orderBy("rank")
+        .transform(sort_bounded, "rank")
     )
 
 
@@ -155,7 +156,7 @@ def country_shares(data: PatentData, n: int = 20) -> DataFrame:
     top = country_counts(data, n)
     return top.select(
         "country", "patents", round_half_even(share_of_total(F.col("patents")), 2).alias("share")
-    ).orderBy(F.desc("patents"), F.asc("country"))
+    ).transform(sort_bounded, F.desc("patents"), F.asc("country"))
 
 
 def country_decade_matrix(data: PatentData, top: int = 12, decades: tuple[int, ...] = DECADES) -> DataFrame:
@@ -172,7 +173,7 @@ def country_decade_matrix(data: PatentData, top: int = 12, decades: tuple[int, .
     )
     kept = cells.join(F.broadcast(chosen), "country")
     matrix = kept.groupBy("country", "_sum").pivot("decade", list(decades)).agg(F.first("cell"))
-    return matrix.orderBy(F.desc("_sum"), F.asc("country")).select(
+    return matrix.transform(sort_bounded, F.desc("_sum"), F.asc("country")).select(
         "country", *[F.coalesce(F.col(str(d)), F.lit(0)).cast("long").alias(str(d)) for d in decades]
     )
 

@@ -239,21 +239,27 @@ def patent_report(data: PatentData) -> DataFrame:
     return reduce(lambda a, b: a.crossJoin(b), parts, total)
 
 
+_REPORT_FILES = {
+    "top_inventors.csv": ("top_inventors", ["name", "country", "patent_count"]),
+    "top_companies.csv": ("top_companies", ["name", "patent_count"]),
+    "country_trends.csv": ("top_countries", ["country", "patent_count", "share_pct"]),
+    "yearly_trends.csv": ("yearly_trends", ["year", "patent_count"]),
+}
+
+
 def write_patent_report(data: PatentData, run: StoreRun) -> DataFrame:
-    """Write the JSON document and the four result CSV files into ``run``."""
+    """Write the JSON document, then the four result CSV files from the
+    document as written (each section is computed once). Returns the document
+    as stored."""
     doc = patent_report(data)
-    frames = patent_report_frames(data)
-    run.write("patent_report.json", lambda p: write_json_document(doc, p))
-    csvs = {
-        "top_inventors.csv": frames["top_inventors"].select("_pos", "name", "country", "patent_count"),
-        "top_companies.csv": frames["top_companies"].select("_pos", "name", "patent_count"),
-        "country_trends.csv": frames["top_countries"].select("_pos", "country", "patent_count", "share_pct"),
-        "yearly_trends.csv": frames["yearly_trends"].select("_pos", "year", "patent_count"),
-    }
-    for name, df in csvs.items():
-        ordered = df.coalesce(1).sortWithinPartitions("_pos").drop("_pos")
-        run.write(name, lambda p, df=ordered: write_result_csv(df, p))
-    return doc
+    path = run.write("patent_report.json", lambda p: write_json_document(doc, p))
+    stored = data.spark.read.schema(doc.schema).option("multiLine", "true").json(path)
+    for file_name, (section, fields) in _REPORT_FILES.items():
+        items = stored.select(F.posexplode(section).alias("_pos", "_item"))
+        rows = items.select("_pos", *[F.col(f"_item.{f}").alias(f) for f in fields])
+        ordered = rows.coalesce(1).sortWithinPartitions("_pos").drop("_pos")
+        run.write(file_name, lambda p, df=ordered: write_result_csv(df, p))
+    return stored
 
 
 CATEGORY_RESULTS = {

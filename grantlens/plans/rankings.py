@@ -23,6 +23,7 @@ from grantlens.operators import (
     with_position,
 )
 from grantlens.plans.clean import CLEAN_TABLES_SQL
+from grantlens.operators.topk import sort_bounded
 from grantlens.plans.model import PatentData
 from grantlens.schemas import UNKNOWN
 
@@ -44,7 +45,7 @@ def top_inventor_rows(data: PatentData, limit: int = 20) -> DataFrame:
 def top_inventors(data: PatentData, limit: int = 20) -> DataFrame:
     """Top inventors by distinct patents with name and country; no country
     filter, so placeholder countries are ordinary values."""
-    return top_inventor_rows(data, limit).orderBy(*_by_count("inventor_id")).select(
+    return top_inventor_rows(data, limit).transform(sort_bounded, *_by_count("inventor_id")).select(
         "name", "country", "patent_count"
     )
 
@@ -59,7 +60,7 @@ def top_company_rows(data: PatentData, limit: int = 20) -> DataFrame:
 
 def top_companies(data: PatentData, limit: int = 20) -> DataFrame:
     """Top companies by id; ids sharing a name stay separate rows."""
-    return top_company_rows(data, limit).orderBy(*_by_count("company_id")).select("name", "patent_count")
+    return top_company_rows(data, limit).transform(sort_bounded, *_by_count("company_id")).select("name", "patent_count")
 
 
 def patent_details(data: PatentData, limit: int = 100) -> DataFrame:
@@ -83,7 +84,7 @@ def patent_details(data: PatentData, limit: int = 100) -> DataFrame:
         F.broadcast(top)
         .join(inventors, "inventor_id")
         .join(companies, "company_id")
-        .orderBy(*order)
+        .transform(sort_bounded, *order)
         .select("patent_id", "title", "year", "inventor_name", "inventor_country", "company_name")
     )
 
@@ -104,7 +105,7 @@ def above_average_inventors(data: PatentData, limit: int = 50) -> DataFrame:
     names = data.inventors_for(top)
     return (
         names.join(F.broadcast(top), "inventor_id")
-        .orderBy(*_by_count("inventor_id"))
+        .transform(sort_bounded, *_by_count("inventor_id"))
         .select(
             "name",
             "country",
@@ -173,7 +174,7 @@ def inventor_profiles(data: PatentData, n: int = 15, show: int = 12) -> DataFram
     return (
         ranked.withColumn("pct_of_leader", pct)
         .where(F.col("rank") <= show)
-        .orderBy("rank")
+        .transform(sort_bounded, "rank")
         .select(
             F.col("rank").cast("int").alias("rank"),
             "name",
@@ -190,7 +191,7 @@ def top_inventor_countries(data: PatentData, n: int = 15) -> DataFrame:
         top_inventor_rows(data, n)
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.desc("count"), F.asc("country"))
+        .transform(sort_bounded, F.desc("count"), F.asc("country"))
     )
 
 
@@ -198,7 +199,7 @@ def company_shares(data: PatentData, n: int = 15) -> DataFrame:
     """Each top-``n`` company's share of the top-``n`` total, 1 decimal,
     halves to even."""
     top = top_company_rows(data, n)
-    return top.orderBy(*_by_count("company_id")).select(
+    return top.transform(sort_bounded, *_by_count("company_id")).select(
         "name",
         F.col("patent_count").alias("patents"),
         round_half_even(share_of_total(F.col("patent_count")), 1).alias("share"),

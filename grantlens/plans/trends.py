@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from grantlens.functions import decade_label
 from grantlens.operators import centred_mean
 from grantlens.plans.clean import CLEAN_TABLES_SQL, stripped_patent_id
+from grantlens.operators.topk import sort_bounded
 from grantlens.plans.model import PatentData
 from grantlens.schemas import UNKNOWN
 
@@ -20,7 +21,7 @@ def yearly_trends(data: PatentData, y0: int = 1976, y1: int = 2025) -> DataFrame
     """Patents per year present in [y0, y1], ascending; missing years absent."""
     return (
         data.yearly.where(F.col("year").between(y0, y1))
-        .orderBy("year")
+        .transform(sort_bounded, "year")
         .select(F.col("year").cast("int").alias("year"), "patent_count")
     )
 
@@ -54,7 +55,7 @@ def rolling_average(data: PatentData, y0: int = 1995, y1: int = 2024, window: in
         F.col("year").cast("int").alias("year"),
         F.col("patent_count").alias("patents"),
         centred_mean("patent_count", "year", window).alias("rolling5"),
-    ).orderBy("year")
+    ).transform(sort_bounded, "year")
 
 
 def recent_peak(data: PatentData, since: int = 2015, y0: int = 1976, y1: int = 2025) -> DataFrame:
@@ -102,7 +103,7 @@ def decade_averages(data: PatentData, y0: int = 1995, y1: int = 2024) -> DataFra
     return (
         yearly.groupBy(decade_label(F.col("year")).alias("decade"))
         .agg(F.avg("patent_count").alias("avg"))
-        .orderBy("decade")
+        .transform(sort_bounded, "decade")
     )
 
 
