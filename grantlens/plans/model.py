@@ -147,15 +147,39 @@ class PatentData:
             )
         return clean.weighted_company_rows(self.raw("inventor_raw"), self.raw("assignee_raw"))
 
-    @cached_property
-    def full_bridge_rows(self) -> DataFrame:
-        """Bridge rows with both an inventor and a company (repeats kept)."""
-        if not self.is_raw:
-            return self.relationships.where(
-                F.col("inventor_id").isNotNull() & F.col("company_id").isNotNull()
-            )
+    def _both_sides(self) -> tuple[DataFrame, DataFrame]:
         inv = clean.inventor_pairs(self.raw("inventor_raw")).where(F.col("inventor_id").isNotNull())
         asg = clean.assignee_pairs(self.raw("assignee_raw")).where(F.col("company_id").isNotNull())
+        return inv, asg
+
+    @cached_property
+    def full_bridge_patents(self) -> DataFrame:
+        """Distinct patent ids that have a bridge row with both an inventor
+        and a company (no fan-out: raw ids present on both sides)."""
+        if not self.is_raw:
+            return self.full_bridge_rows_for(None).select("patent_id").distinct()
+        inv, asg = self._both_sides()
+        raw_ids = inv.select("raw_id").join(asg.select("raw_id"), "raw_id", "left_semi")
+        return raw_ids.select(clean.stripped_patent_id().alias("patent_id")).where(
+            F.col("patent_id").isNotNull()
+        ).distinct()
+
+    def full_bridge_rows_for(self, patents: DataFrame | None) -> DataFrame:
+        """Bridge rows with both an inventor and a company (repeats kept), of
+        the patents in ``patents`` (a bounded list, broadcast) or of all."""
+        if not self.is_raw:
+            rows = self.relationships.where(F.col("inventor_id").isNotNull() & F.col("company_id").isNotNull())
+            if patents is not None:
+                rows = rows.join(F.broadcast(patents.select("patent_id")), "patent_id", "left_semi")
+            return rows
+        inv, asg = self._both_sides()
+        if patents is not None:
+            # Raw ids whose stripped form is one of the chosen patents.
+            wanted = F.broadcast(patents.select("patent_id"))
+            inv = inv.withColumn("patent_id", clean.stripped_patent_id()).join(wanted, "patent_id", "left_semi")
+            inv = inv.drop("patent_id")
+            asg = asg.withColumn("patent_id", clean.stripped_patent_id()).join(wanted, "patent_id", "left_semi")
+            asg = asg.drop("patent_id")
         return inv.join(asg, "raw_id").select(
             clean.stripped_patent_id().alias("patent_id"), "inventor_id", "company_id"
         )

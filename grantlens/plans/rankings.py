@@ -67,15 +67,20 @@ def patent_details(data: PatentData, limit: int = 100) -> DataFrame:
     """Bridge rows with both an inventor and a company, joined to patents,
     inventors and companies; newest year first (null years last), then ids.
 
-    Every bridge id exists in its entity table, so only the patents join can
-    drop rows: the limit is applied after that join and the names are looked
-    up for the kept rows only.
+    The first ``limit`` rows come from at most ``limit`` patents, so those
+    patents are chosen first among the patents that have such a row, and only
+    their bridge rows are expanded. Every bridge id exists in its entity table,
+    so names are looked up for the kept rows only.
     """
-    rows = data.full_bridge_rows
-    order = [F.desc_nulls_last("year"), F.asc("patent_id"), F.asc("inventor_id"), F.asc("company_id")]
-    top = top_k(
-        rows.join(data.patents.select("patent_id", "title", "year"), "patent_id"), order, limit
+    with_rows = data.full_bridge_patents
+    candidates = top_k(
+        data.patents.select("patent_id", "title", "year").join(with_rows, "patent_id", "left_semi"),
+        [F.desc_nulls_last("year"), F.asc("patent_id")],
+        limit,
     )
+    rows = data.full_bridge_rows_for(candidates)
+    order = [F.desc_nulls_last("year"), F.asc("patent_id"), F.asc("inventor_id"), F.asc("company_id")]
+    top = top_k(rows.join(F.broadcast(candidates), "patent_id"), order, limit)
     inventors = data.inventors_for(top).select(
         "inventor_id", F.col("name").alias("inventor_name"), F.col("country").alias("inventor_country")
     )
