@@ -14,9 +14,17 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens_to_null(c: ColumnOrName, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Null when the value equals one of ``tokens`` exactly, else the value."""
-    c = _col(c)
+    if isinstance(c, str):
+        # One SQL expression instead of a literal per token keeps plan
+        # construction cheap for wide extracts.
+        listed = ", ".join(_sql_string(t) for t in tokens)
+        return F.expr(f"CASE WHEN `{c}` IN ({listed}) THEN NULL ELSE `{c}` END")
     return F.when(~c.isin(list(tokens)), c)
 
 

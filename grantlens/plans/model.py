@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.plans import clean
-from grantlens.sources.raw import read_extracts
+from grantlens.schemas import RAW_COLUMNS
+from grantlens.sources.raw import locate_extract, read_extract
 
 
 class PatentData:
@@ -28,17 +29,25 @@ class PatentData:
         spark: SparkSession,
         extracts: dict[str, DataFrame | None] | None = None,
         tables: dict[str, DataFrame] | None = None,
+        source_dir: str | None = None,
     ):
-        if (extracts is None) == (tables is None):
-            raise ValueError("give either raw extracts or clean tables")
+        if sum(x is not None for x in (extracts, tables, source_dir)) != 1:
+            raise ValueError("give raw extracts, a source folder or clean tables")
         self.spark = spark
-        self.extracts = extracts or {}
+        self.source_dir = source_dir
+        self.extracts = dict(extracts or {})
         self.tables = tables or {}
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> PatentData:
-        """Derive everything from the raw extracts under ``source_dir``."""
-        return cls(spark, extracts=read_extracts(spark, source_dir))
+        """Derive everything from the raw extracts under ``source_dir``; each
+        extract is opened when a table first needs it. Required extracts must
+        exist."""
+        data = cls(spark, source_dir=source_dir)
+        for name in ("patent_raw", "abstract_raw", "inventor_raw", "location_raw", "assignee_raw"):
+            if locate_extract(spark, source_dir, name) is None:
+                raise FileNotFoundError(f"raw extract {name!r} not found under {source_dir}")
+        return data
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> PatentData:
@@ -51,11 +60,13 @@ class PatentData:
         return not self.tables
 
     def raw(self, name: str) -> DataFrame | None:
+        if name not in self.extracts and self.source_dir is not None and name in RAW_COLUMNS:
+            self.extracts[name] = read_extract(self.spark, self.source_dir, name)
         return self.extracts.get(name)
 
     @property
     def has_cpc(self) -> bool:
-        return self.extracts.get("cpc_raw") is not None
+        return self.raw("cpc_raw") is not None
 
     # Clean tables -------------------------------------------------------
 
@@ -147,39 +158,15 @@ class PatentData:
             )
         return clean.weighted_company_rows(self.raw("inventor_raw"), self.raw("assignee_raw"))
 
-    def _both_sides(self) -> tuple[DataFrame, DataFrame]:
-        inv = clean.inventor_pairs(self.raw("inventor_raw")).where(F.col("inventor_id").isNotNull())
-        asg = clean.assignee_pairs(self.raw("assignee_raw")).where(F.col("company_id").isNotNull())
-        return inv, asg
-
     @cached_property
-    def full_bridge_patents(self) -> DataFrame:
-        """Distinct patent ids that have a bridge row with both an inventor
-        and a company (no fan-out: raw ids present on both sides)."""
-        if not self.is_raw:
-            return self.full_bridge_rows_for(None).select("patent_id").distinct()
-        inv, asg = self._both_sides()
-        raw_ids = inv.select("raw_id").join(asg.select("raw_id"), "raw_id", "left_semi")
-        return raw_ids.select(clean.stripped_patent_id().alias("patent_id")).where(
-            F.col("patent_id").isNotNull()
-        ).distinct()
-
-    def full_bridge_rows_for(self, patents: DataFrame | None) -> DataFrame:
-        """Bridge rows with both an inventor and a company (repeats kept), of
-        the patents in ``patents`` (a bounded list, broadcast) or of all."""
+    def full_bridge_rows(self) -> DataFrame:
+        """Bridge rows with both an inventor and a company (repeats kept)."""
         if not self.is_raw:
-            rows = self.relationships.where(F.col("inventor_id").isNotNull() & F.col("company_id").isNotNull())
-            if patents is not None:
-                rows = rows.join(F.broadcast(patents.select("patent_id")), "patent_id", "left_semi")
-            return rows
-        inv, asg = self._both_sides()
-        if patents is not None:
-            # Raw ids whose stripped form is one of the chosen patents.
-            wanted = F.broadcast(patents.select("patent_id"))
-            inv = inv.withColumn("patent_id", clean.stripped_patent_id()).join(wanted, "patent_id", "left_semi")
-            inv = inv.drop("patent_id")
-            asg = asg.withColumn("patent_id", clean.stripped_patent_id()).join(wanted, "patent_id", "left_semi")
-            asg = asg.drop("patent_id")
+            return self.relationships.where(
+                F.col("inventor_id").isNotNull() & F.col("company_id").isNotNull()
+            )
+        inv = clean.inventor_pairs(self.raw("inventor_raw")).where(F.col("inventor_id").isNotNull())
+        asg = clean.assignee_pairs(self.raw("assignee_raw")).where(F.col("company_id").isNotNull())
         return inv.join(asg, "raw_id").select(
             clean.stripped_patent_id().alias("patent_id"), "inventor_id", "company_id"
         )

@@ -57,7 +57,7 @@ def _file_rank(df: DataFrame, path_col: Column) -> tuple[DataFrame, Column]:
     )
 
 
-def _locate(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str] | None:
+def locate_extract(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str] | None:
     base = source_dir.rstrip("/")
     for suffix, fmt in ((".parquet", "parquet"), (".tsv", "tsv"), ("", "parquet")):
         path = f"{base}/{name}{suffix}"
@@ -81,7 +81,7 @@ def read_extract(
     """
     columns = columns or RAW_COLUMNS[name]
     optional = name in OPTIONAL_EXTRACTS if optional is None else optional
-    found = _locate(spark, source_dir, name)
+    found = locate_extract(spark, source_dir, name)
     if found is None:
         if optional:
             return None

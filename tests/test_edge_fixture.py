@@ -155,8 +155,14 @@ def test_categories(data):
 
 
 def test_fallback_classification_without_cpc(spark, edge_dir):
-    extracts = PatentData.read(spark, edge_dir).extracts
-    data = PatentData(spark, extracts={**extracts, "cpc_raw": None})
+    import shutil
+
+    folder = tempfile.mkdtemp(prefix="grantlens-nocpc-")
+    for name in EXTRACTS:
+        if name != "cpc_raw":
+            shutil.copy(os.path.join(edge_dir, f"{name}.tsv"), folder)
+    data = PatentData.read(spark, folder)
+    assert not data.has_cpc
     got = rows(data.categories, "patent_id", "section", "category")
     assert got == [("P1", "utility", "Utility"), ("P2", "design", "Design"), ("P3", "utility", "Utility"),
                    ("P4", "plant", "Plant")]
