@@ -37,19 +37,16 @@ def connected_components(
             .agg(F.min("vl").alias("m"))
         )
         step = labels.join(neighbour_min, labels["id"] == neighbour_min["u"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
+            "id",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
         )
         target = step.select(F.col("id").alias("t"), F.col("label").alias("tl"))
         jumped = step.join(target, step["label"] == target["t"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label")
+            "id", "old", F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label")
         ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.select("id", F.col("label").alias("old")), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_iterations} rounds")

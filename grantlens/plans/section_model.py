@@ -8,6 +8,7 @@ out from training for evaluation.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
@@ -38,7 +39,7 @@ def labelled_patents(data: PatentData) -> DataFrame:
     )
 
 
-def section_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
+def section_pipeline(num_features: int = 1 << 16, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
@@ -51,8 +52,14 @@ def section_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pip
 
 
 def train_section_model(data: PatentData) -> PipelineModel:
-    training = labelled_patents(data).where(~is_held_out(F.col("patent_id")))
-    return section_pipeline().fit(training)
+    """Fit on labelled patents that are not held out. The training rows are
+    kept in executor storage while the stages fit (each stage makes a pass);
+    lost blocks are recomputed from the plan."""
+    training = labelled_patents(data).where(~is_held_out(F.col("patent_id"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return section_pipeline().fit(training)
+    finally:
+        training.unpersist()
 
 
 def predict_section_from_text(data: PatentData, model: PipelineModel | None = None) -> DataFrame:
