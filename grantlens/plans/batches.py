@@ -184,3 +184,24 @@ def run_merge_link_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     from grantlens.plans.jobs import job_folder
 
     return merge_link_batches(spark, source_dir, job_folder(spark, "link_batches", source_dir))
+
+
+# Reference SQL (DuckDB dialect): the state after all batches.
+
+MERGE_WEEKLY_GRANTS_SQL = clean.CLEAN_TABLES_SQL + """,
+grant_first AS (
+  SELECT * FROM (
+    SELECT nullif(trim(patent_id, {ws}), '') AS pid, patent_id AS raw_id, patent_type, patent_date, patent_title,
+           row_number() OVER (PARTITION BY nullif(trim(patent_id, {ws}), '')
+                              ORDER BY patent_date IS NULL, patent_date, _ord) AS rn
+    FROM patent_raw_src WHERE nullif(trim(patent_id, {ws}), '') IS NOT NULL) WHERE rn = 1)
+SELECT g.pid AS patent_id,
+       nullif(trim(coalesce(g.patent_title, 'Unknown'), {ws}), '') AS title,
+       nullif(trim(a.patent_abstract, {ws}), '') AS abstract,
+       CAST(try_strptime(g.patent_date, '%Y-%m-%d') AS DATE) AS filing_date,
+       CAST(year(CAST(try_strptime(g.patent_date, '%Y-%m-%d') AS DATE)) AS INTEGER) AS year,
+       g.patent_type AS type
+FROM grant_first g LEFT JOIN abstract_first a ON g.raw_id = a.raw_id
+""".replace("{ws}", clean._SQL_WS)
+
+MERGE_LINK_BATCHES_SQL = clean.CLEAN_TABLES_SQL + " SELECT * FROM relationships"

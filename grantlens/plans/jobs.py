@@ -394,3 +394,91 @@ def run_category_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_all(spark, source_dir, job_folder(spark, "refresh", source_dir))
+
+
+# Reference SQL (DuckDB dialect, views named like the raw extracts) -----------
+
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}) AS q)"
+
+
+CLEAN_PATENTS_SQL = clean.CLEAN_TABLES_SQL + " SELECT * FROM patents"
+CLEAN_INVENTORS_SQL = clean.CLEAN_TABLES_SQL + " SELECT * FROM inventors"
+CLEAN_COMPANIES_SQL = clean.CLEAN_TABLES_SQL + " SELECT * FROM companies"
+CLEAN_RELATIONSHIPS_SQL = clean.CLEAN_TABLES_SQL + " SELECT * FROM relationships"
+CLASSIFY_PRIMARY_CPC_SQL = clean.CLEAN_TABLES_SQL + " SELECT * FROM categories"
+CLASSIFY_BY_PATENT_TYPE_SQL = clean.CLEAN_TABLES_SQL + """
+SELECT patent_id, coalesce(nullif(type, ''), 'utility') AS section,
+       (SELECT string_agg(upper(w[1]) || lower(w[2:]), ' ')
+        FROM (SELECT unnest(string_split(coalesce(nullif(type, ''), 'utility'), ' ')) AS w)) AS category,
+       coalesce(nullif(type, ''), 'utility') AS cpc_class, coalesce(nullif(type, ''), 'utility') AS cpc_subclass
+FROM patents
+"""
+
+LAND_RAW_EXTRACTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_COLUMNS
+)
+
+LOAD_CLEAN_TABLES_SQL = clean.CLEAN_TABLES_SQL + " " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in TABLE_ORDER
+)
+
+CAPPED_LOAD_SQL = clean.CLEAN_TABLES_SQL + " " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, least(count(*), 500000) AS row_count FROM {t}"
+    for t in ("patents", "inventors", "companies", "relationships")
+)
+
+CHECK_KEYS_SQL = clean.CLEAN_TABLES_SQL + " " + " UNION ALL ".join(
+    [
+        f"SELECT '{t}' AS table_name, 'duplicate_key' AS check, "
+        f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) AS violations"
+        for t, k in PRIMARY_KEYS.items()
+    ]
+    + [
+        f"SELECT 'relationships', 'orphan_{c}', (SELECT count(*) FROM relationships r WHERE r.{c} IS NOT NULL "
+        f"AND r.{c} NOT IN (SELECT {k} FROM {e} WHERE {k} IS NOT NULL))"
+        for c, e, k in (
+            ("patent_id", "patents", "patent_id"),
+            ("inventor_id", "inventors", "inventor_id"),
+            ("company_id", "companies", "company_id"),
+        )
+    ]
+)
+
+NUMBER_RELATIONSHIPS_SQL = clean.CLEAN_TABLES_SQL + """
+SELECT row_number() OVER (ORDER BY patent_id NULLS FIRST, inventor_id NULLS FIRST, company_id NULLS FIRST)
+         AS id, patent_id, inventor_id, company_id
+FROM relationships
+"""
+
+CLEAN_CSV_ROUND_TRIP_SQL = clean.CLEAN_TABLES_SQL + """
+SELECT patent_id, title, abstract, strftime(filing_date, '%Y-%m-%d') AS filing_date, year, type FROM patents
+"""
+
+CATEGORY_REPORT_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{name}', {_count_of(sql)})"
+    for name, sql in (
+        ("category_breakdown", cat.CATEGORY_BREAKDOWN_SQL),
+        ("category_trends", cat.CATEGORY_TRENDS_SQL),
+        ("top_companies_by_category", cat.TOP_COMPANIES_BY_CATEGORY_SQL),
+        ("category_growth", cat.CATEGORY_GROWTH_SQL),
+    )
+) + ") AS t(result_name, row_count)"
+
+REFRESH_ALL_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    [f"('{t}', {_count_of(clean.CLEAN_TABLES_SQL + ' SELECT * FROM ' + t)})" for t in TABLE_ORDER]
+    + [
+        f"('{name}', {_count_of(sql)})"
+        for name, sql in (
+            ("top_inventors.csv", rankings.TOP_INVENTORS_SQL),
+            ("top_companies.csv", rankings.TOP_COMPANIES_SQL),
+            ("country_trends.csv", geography.TOP_COUNTRIES_SQL),
+            ("yearly_trends.csv", trends.YEARLY_TRENDS_SQL),
+            ("category_summary.csv", cat.CATEGORY_BREAKDOWN_SQL),
+            ("category_trends.csv", cat.CATEGORY_TRENDS_SQL),
+            ("emerging_tech_growth.csv", cat.CATEGORY_GROWTH_SQL),
+        )
+    ]
+    + ["('patent_report.json', 1)"]
+) + ") AS t(artifact, row_count)"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.operators.graph import connected_components
+from grantlens.plans.clean import CLEAN_TABLES_SQL
 from grantlens.plans.model import PatentData
 
 
@@ -33,3 +34,18 @@ def coinventor_components(data: PatentData) -> DataFrame:
 
 def run_coinventor_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return coinventor_components(PatentData.read(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect): every inventor's reachable set by recursion
+# over shared patents; the component is its smallest member.
+COINVENTOR_COMPONENTS_SQL = "WITH RECURSIVE " + CLEAN_TABLES_SQL[len("WITH "):] + """,
+pairs AS (
+  SELECT DISTINCT a.inventor_id AS src, b.inventor_id AS dst
+  FROM inventor_links a JOIN inventor_links b ON a.patent_id = b.patent_id
+  WHERE a.inventor_id <> b.inventor_id),
+reach(id, other) AS (
+  SELECT inventor_id, inventor_id FROM inventors
+  UNION
+  SELECT r.id, p.dst FROM reach r JOIN pairs p ON r.other = p.src)
+SELECT id AS inventor_id, min(other) AS component FROM reach GROUP BY id
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from grantlens.plans.clean import stripped_patent_id
+from grantlens.plans.clean import CLEAN_TABLES_SQL, stripped_patent_id
 from grantlens.sources.tables import AppendLog
 from grantlens.streaming.patents import _run
 from grantlens.streaming.source import stream_extract
@@ -152,3 +152,8 @@ def run_stream_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     from grantlens.plans.jobs import job_folder
 
     return stream_relationships(spark, source_dir, job_folder(spark, "stream_relationships", source_dir))
+
+
+# Reference SQL (DuckDB dialect): the result once both streams are read.
+STREAM_INVENTOR_COUNTS_SQL = CLEAN_TABLES_SQL + " SELECT inventor_id, patent_count FROM inventor_counts"
+STREAM_RELATIONSHIPS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM relationships"

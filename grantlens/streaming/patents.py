@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from grantlens.plans.clean import finish_patents, first_abstracts, stripped_patent_id
+from grantlens.plans.clean import CLEAN_TABLES_SQL, finish_patents, first_abstracts, stripped_patent_id
 from grantlens.sources.raw import read_extract
 from grantlens.sources.tables import AppendLog
 from grantlens.streaming.source import stream_extract
@@ -142,3 +142,10 @@ def run_stream_yearly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     from grantlens.plans.jobs import job_folder
 
     return stream_yearly_counts(spark, source_dir, job_folder(spark, "stream_yearly", source_dir))
+
+
+# Reference SQL (DuckDB dialect): the result once the whole stream is read.
+STREAM_CLEAN_PATENTS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM patents"
+STREAM_YEARLY_COUNTS_SQL = CLEAN_TABLES_SQL + """
+SELECT year, patent_count FROM yearly WHERE year BETWEEN 1976 AND 2025 ORDER BY year
+"""

@@ -94,3 +94,43 @@ def test_stored_tables_give_the_same_answers(spark, sf001, tmp_path):
                  "inventor_rankings", "category_growth"):
         fn = ANALYSES[name][0]
         assert rows_of(fn(stored)) == rows_of(fn(raw)), name
+
+
+def _job_cases():
+    from grantlens.plans import batches, jobs, network
+    from grantlens.streaming import links, patents
+
+    return {
+        "land_raw_extracts": (jobs.run_land_raw_extracts, jobs.LAND_RAW_EXTRACTS_SQL),
+        "clean_patents": (jobs.run_clean_patents, jobs.CLEAN_PATENTS_SQL),
+        "clean_inventors": (jobs.run_clean_inventors, jobs.CLEAN_INVENTORS_SQL),
+        "clean_companies": (jobs.run_clean_companies, jobs.CLEAN_COMPANIES_SQL),
+        "clean_relationships": (jobs.run_clean_relationships, jobs.CLEAN_RELATIONSHIPS_SQL),
+        "classify_primary_cpc": (jobs.run_classify_primary_cpc, jobs.CLASSIFY_PRIMARY_CPC_SQL),
+        "classify_by_patent_type": (jobs.run_classify_by_patent_type, jobs.CLASSIFY_BY_PATENT_TYPE_SQL),
+        "load_clean_tables": (jobs.run_load_clean_tables, jobs.LOAD_CLEAN_TABLES_SQL),
+        "check_keys": (jobs.run_check_keys, jobs.CHECK_KEYS_SQL),
+        "number_relationships": (jobs.run_number_relationships, jobs.NUMBER_RELATIONSHIPS_SQL),
+        "capped_load": (jobs.run_capped_load, jobs.CAPPED_LOAD_SQL),
+        "clean_csv_round_trip": (jobs.run_clean_csv_round_trip, jobs.CLEAN_CSV_ROUND_TRIP_SQL),
+        "category_report": (jobs.run_category_report, jobs.CATEGORY_REPORT_SQL),
+        "refresh_all": (jobs.run_refresh_all, jobs.REFRESH_ALL_SQL),
+        "merge_weekly_grants": (batches.run_merge_weekly_grants, batches.MERGE_WEEKLY_GRANTS_SQL),
+        "merge_link_batches": (batches.run_merge_link_batches, batches.MERGE_LINK_BATCHES_SQL),
+        "stream_clean_patents": (patents.run_stream_clean_patents, patents.STREAM_CLEAN_PATENTS_SQL),
+        "stream_yearly_counts": (patents.run_stream_yearly_counts, patents.STREAM_YEARLY_COUNTS_SQL),
+        "stream_inventor_counts": (links.run_stream_inventor_counts, links.STREAM_INVENTOR_COUNTS_SQL),
+        "stream_relationships": (links.run_stream_relationships, links.STREAM_RELATIONSHIPS_SQL),
+        "coinventor_components": (network.run_coinventor_components, network.COINVENTOR_COMPONENTS_SQL),
+    }
+
+
+JOB_NAMES = sorted(_job_cases())
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_job_matches_reference_sql(spark, odd, name):
+    run, sql = _job_cases()[name]
+    got = rows_of(run(spark, odd))
+    expected = [tuple(map(_norm, r)) for r in duck_views(odd).execute(sql).fetchall()]
+    assert same_rows(got, expected)
