@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.operators.graph import connected_components
+from grantlens.operators.topk import sort_bounded
 from grantlens.plans.clean import CLEAN_TABLES_SQL
 from grantlens.plans.model import PatentData
 
@@ -49,3 +50,37 @@ reach(id, other) AS (
   SELECT r.id, p.dst FROM reach r JOIN pairs p ON r.other = p.src)
 SELECT id AS inventor_id, min(other) AS component FROM reach GROUP BY id
 """
+
+
+def largest_collaboration_clusters(data: PatentData, limit: int = 20) -> DataFrame:
+    """The ``limit`` collaboration clusters with most inventors (ties by
+    component id): component, inventors, and distinct patents of its members."""
+    comps = coinventor_components(data)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("inventors"))
+    top = sizes.orderBy(F.desc("inventors"), F.asc("component")).limit(limit)
+    members = comps.join(F.broadcast(top.select("component")), "component")
+    patents = (
+        data.inventor_links.join(members, "inventor_id")
+        .groupBy("component")
+        .agg(F.count_distinct("patent_id").alias("patents"))
+    )
+    return (
+        top.join(patents, "component", "left")
+        .select("component", "inventors", F.coalesce(F.col("patents"), F.lit(0)).cast("long").alias("patents"))
+        .transform(sort_bounded, F.desc("inventors"), F.asc("component"))
+    )
+
+
+LARGEST_COLLABORATION_CLUSTERS_SQL = COINVENTOR_COMPONENTS_SQL.rsplit("SELECT id AS inventor_id", 1)[0] + """,
+comps AS (SELECT id AS inventor_id, min(other) AS component FROM reach GROUP BY id),
+sizes AS (SELECT component, count(*) AS inventors FROM comps GROUP BY component
+          ORDER BY inventors DESC, component LIMIT 20)
+SELECT s.component, s.inventors,
+       (SELECT count(DISTINCT l.patent_id) FROM inventor_links l JOIN comps c USING (inventor_id)
+        WHERE c.component = s.component) AS patents
+FROM sizes s ORDER BY s.inventors DESC, s.component
+"""
+
+
+def run_largest_collaboration_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return largest_collaboration_clusters(PatentData.read(spark, source_dir))

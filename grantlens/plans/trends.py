@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.functions import decade_label
+from grantlens.functions import decade_label, round_half_even
 from grantlens.operators import centred_mean
 from grantlens.plans.clean import CLEAN_TABLES_SQL, stripped_patent_id
 from grantlens.operators.topk import sort_bounded
@@ -191,3 +191,35 @@ def approx_corpus_summary(data: PatentData, rsd: float = 0.01) -> DataFrame:
 
 def run_approx_corpus_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_corpus_summary(PatentData.read(spark, source_dir))
+
+
+def team_size_trends(data: PatentData, y0: int = 1976, y1: int = 2025) -> DataFrame:
+    """Per grant year in [y0, y1]: patents with at least one linked inventor,
+    the mean number of inventors on them, and the percent of them with a single
+    inventor (2 decimals, halves to even)."""
+    team = data.inventor_links.groupBy("patent_id").agg(F.count(F.lit(1)).alias("team"))
+    years = data.patents.where(F.col("year").between(y0, y1)).select("patent_id", "year")
+    per_year = team.join(years, "patent_id").groupBy("year").agg(
+        F.count(F.lit(1)).alias("patents"),
+        F.avg("team").alias("mean_team_size"),
+        F.count_if(F.col("team") == 1).alias("_solo"),
+    )
+    return per_year.select(
+        F.col("year").cast("int").alias("year"),
+        "patents",
+        "mean_team_size",
+        round_half_even(F.col("_solo") / F.col("patents") * 100, 2).alias("solo_share_pct"),
+    ).transform(sort_bounded, "year")
+
+
+TEAM_SIZE_TRENDS_SQL = CLEAN_TABLES_SQL + """,
+team AS (SELECT patent_id, count(*) AS team FROM inventor_links GROUP BY patent_id)
+SELECT p.year, count(*) AS patents, avg(t.team) AS mean_team_size,
+       round_even(count(*) FILTER (WHERE t.team = 1) / count(*) * 100 * 100, 0) / 100 AS solo_share_pct
+FROM team t JOIN patents p USING (patent_id) WHERE p.year BETWEEN 1976 AND 2025
+GROUP BY p.year ORDER BY p.year
+"""
+
+
+def run_team_size_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return team_size_trends(PatentData.read(spark, source_dir))

@@ -46,6 +46,7 @@ ANALYSES = {
     "growth_labels": (categories.growth_labels, categories.GROWTH_LABELS_SQL, False),
     "shortened_company_labels": (
         categories.shortened_company_labels, categories.SHORTENED_COMPANY_LABELS_SQL, False),
+    "team_size_trends": (trends.team_size_trends, trends.TEAM_SIZE_TRENDS_SQL, True),
 }
 
 TABLES = ("patents", "inventors", "companies", "relationships", "categories", "inventor_links", "company_links")
@@ -122,6 +123,8 @@ def _job_cases():
         "stream_inventor_counts": (links.run_stream_inventor_counts, links.STREAM_INVENTOR_COUNTS_SQL),
         "stream_relationships": (links.run_stream_relationships, links.STREAM_RELATIONSHIPS_SQL),
         "coinventor_components": (network.run_coinventor_components, network.COINVENTOR_COMPONENTS_SQL),
+        "largest_collaboration_clusters": (
+            network.run_largest_collaboration_clusters, network.LARGEST_COLLABORATION_CLUSTERS_SQL),
     }
 
 
