@@ -2,6 +2,7 @@
 
 from grantlens.functions.lookup import iso2_of, iso3_of, section_label
 from grantlens.functions.numeric import (
+    count_label,
     half_up_ratio,
     decade,
     decade_label,
@@ -18,6 +19,7 @@ from grantlens.functions.text import (
 )
 
 __all__ = [
+    "count_label",
     "decade",
     "decade_label",
     "full_name",

@@ -48,3 +48,8 @@ def decade_label(year: Column) -> Column:
 def signed_percent_label(x: Column) -> Column:
     """Explicit sign, one decimal and a percent sign: '+12.5%', '-3.0%'."""
     return F.format_string("%+.1f%%", x)
+
+
+def count_label(x: Column) -> Column:
+    """A count with thousands separators: 1234567 -> '1,234,567'."""
+    return F.format_number(x.cast("long"), 0)

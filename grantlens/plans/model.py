@@ -122,6 +122,15 @@ class PatentData:
             return clean.classify_primary_cpc(self.raw("cpc_raw"))
         return clean.classify_by_patent_type(self.patents)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the five clean tables as temporary views (``<prefix>patents``
+        ...) for SQL, e.g. ``spark.sql("SELECT ... WHERE year >= :y", args={"y": 2015})``."""
+        names = []
+        for name in ("patents", "inventors", "companies", "relationships", "categories"):
+            getattr(self, name).createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
     # Narrow link tables -------------------------------------------------
 
     @cached_property

@@ -76,3 +76,31 @@ def write_json_document(doc: DataFrame, path: str) -> None:
         F.struct(*[F.col(c) for c in doc.columns]), {"pretty": "true", "ignoreNullFields": "false"}
     )
     doc.select(text.alias("value")).coalesce(1).write.mode("errorifexists").text(path)
+
+
+def read_clean_csv_tables(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+    """Read exchange CSV files ``<folder>/<table>.csv`` back as typed tables:
+    text by column name, numbers and dates parsed leniently (null when they do
+    not parse). A missing file gives an empty table of the same schema."""
+    from grantlens.sources.fs import path_exists
+
+    tables = {}
+    for name, schema in schemas.items():
+        path = f"{folder.rstrip('/')}/{name}.csv"
+        if not path_exists(spark, path):
+            tables[name] = spark.createDataFrame([], schema)
+            continue
+        text = read_table_csv(spark, path, [f.name for f in schema.fields])
+        tables[name] = text.select(
+            *[
+                (
+                    F.col(f.name).try_cast("double").try_cast(f.dataType)
+                    if isinstance(f.dataType, (T.IntegerType, T.LongType))
+                    else F.try_to_date(F.col(f.name), "yyyy-MM-dd")
+                    if isinstance(f.dataType, T.DateType)
+                    else F.col(f.name)
+                ).alias(f.name)
+                for f in schema.fields
+            ]
+        )
+    return tables

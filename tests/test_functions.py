@@ -120,3 +120,10 @@ def test_distributed_ranks_match_windows(spark):
         F.dense_rank().over(Window.orderBy(F.desc("v"))).alias("drank"),
     )
     assert got == sorted(tuple(r) for r in expected.collect())
+
+
+def test_count_label(spark):
+    from grantlens.functions import count_label
+
+    df = spark.createDataFrame([(1234567,), (12,), (0,)], "n long")
+    assert [r[0] for r in df.select(count_label(F.col("n"))).collect()] == ["1,234,567", "12", "0"]

@@ -155,3 +155,25 @@ def test_refresh_all(spark, sf001, tmp_path):
     assert first == second
     assert len(first) == 13 and first["patent_report.json"] == 1
     assert first["top_inventors.csv"] == 20
+
+
+def test_clean_csv_tables_read_back_typed(spark, sf001, tmp_path):
+    from grantlens.schemas import CLEAN_SCHEMAS
+    from grantlens.sources.sinks import read_clean_csv_tables, write_table_csv
+
+    data = PatentData.read(spark, sf001)
+    tables = jobs.clean_tables(data)
+    folder = str(tmp_path / "exchange")
+    for name in ("patents", "companies"):
+        write_table_csv(tables[name], f"{folder}/{name}.csv")
+    back = read_clean_csv_tables(spark, folder, CLEAN_SCHEMAS)
+    assert same_rows(rows_of(back["patents"]), rows_of(tables["patents"]))
+    assert back["patents"].schema == CLEAN_SCHEMAS["patents"] or back["patents"].dtypes == tables["patents"].dtypes
+    assert back["inventors"].count() == 0 and back["inventors"].columns == ["inventor_id", "name", "country"]
+
+
+def test_parameterised_sql_over_views(spark, sf001):
+    data = PatentData.read(spark, sf001)
+    data.register_views(prefix="t_")
+    got = spark.sql("SELECT count(*) FROM t_patents WHERE year >= :y", args={"y": 2015}).first()[0]
+    assert got == data.patents.where(F.col("year") >= 2015).count()
