@@ -64,10 +64,10 @@ def _row_counts(spark: SparkSession, frames: dict[str, DataFrame], key: str = "t
 
 
 def land_raw_extracts(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Land each raw extract as a Parquet table of named text columns with null
-    tokens mapped and ``_ord`` kept. A missing required extract fails the job;
+    """Land each raw extract as a Parquet table of its documented columns (by
+    name, as text) with null tokens mapped and ``_ord`` kept. A missing required extract fails the job;
     a missing ``cpc_raw`` is skipped. Returns (table_name, row_count)."""
-    extracts = {name: read_extract(spark, source_dir, name) for name in RAW_COLUMNS}
+    extracts = {name: read_extract(spark, source_dir, name, keep_extra=True) for name in RAW_COLUMNS}
     run = TableStore(spark, target).new_run()
     landed = {name: run.write_parquet(name, df) for name, df in extracts.items() if df is not None}
     run.commit()

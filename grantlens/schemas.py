@@ -27,6 +27,17 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "cpc_raw": ("patent_id", "cpc_section", "cpc_class", "cpc_subclass", "cpc_type"),
 }
 
+# Further documented columns of each extract: no cleaning job reads them, but
+# landing keeps them when the extract has them.
+RAW_EXTRA_COLUMNS: dict[str, tuple[str, ...]] = {
+    "patent_raw": ("wipo_kind", "num_claims", "withdrawn"),
+    "abstract_raw": (),
+    "inventor_raw": ("inventor_sequence", "gender_code"),
+    "location_raw": ("disambig_city", "disambig_state", "latitude", "longitude", "county_fips"),
+    "assignee_raw": ("assignee_sequence", "location_id"),
+    "cpc_raw": ("cpc_sequence", "cpc_group"),
+}
+
 # Extracts that may be absent; every other one is required.
 OPTIONAL_EXTRACTS = frozenset({"cpc_raw"})
 

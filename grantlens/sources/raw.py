@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.functions.text import null_tokens_to_null
-from grantlens.schemas import OPTIONAL_EXTRACTS, ORDER_COL, RAW_COLUMNS
+from grantlens.schemas import OPTIONAL_EXTRACTS, ORDER_COL, RAW_COLUMNS, RAW_EXTRA_COLUMNS
 from grantlens.sources.fs import path_exists
 
 _ROW_BITS = 40
@@ -73,13 +73,15 @@ def read_extract(
     columns: tuple[str, ...] | None = None,
     optional: bool | None = None,
     multiline: bool = True,
+    keep_extra: bool = False,
 ) -> DataFrame | None:
     """Read one raw extract as text with null tokens mapped to null and ``_ord``.
 
     A missing required extract raises ``FileNotFoundError``; a missing optional
-    one (``cpc_raw`` by default) returns ``None``.
+    one (``cpc_raw`` by default) returns ``None``. ``keep_extra`` adds the
+    further documented columns the extract has.
     """
-    columns = columns or RAW_COLUMNS[name]
+    columns = tuple(columns or RAW_COLUMNS[name])
     optional = name in OPTIONAL_EXTRACTS if optional is None else optional
     found = locate_extract(spark, source_dir, name)
     if found is None:
@@ -106,6 +108,9 @@ def read_extract(
         # Rows of one file are read in order by one task, so the id grows with
         # the position in the file; its low bits are the position in the task.
         row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    if keep_extra:
+        present = set(df.columns)
+        columns += tuple(c for c in RAW_EXTRA_COLUMNS.get(name, ()) if c in present and c not in columns)
     df = df.select(
         *[F.col(f"`{c}`").cast("string").alias(c) for c in columns],
         F.col("_metadata.file_path").alias("_file"),

@@ -24,6 +24,7 @@ def test_land_raw_extracts(spark, sf001, tmp_path):
         assert counts[name] == con.execute(f"SELECT count(*) FROM '{sf001}/{name}.parquet'").fetchone()[0]
     landed = TableStore(spark, str(tmp_path)).read_parquet("patent_raw")
     assert landed.select("_ord").distinct().count() == counts["patent_raw"]
+    assert {"patent_id", "patent_date", "num_claims", "withdrawn", "_ord"} <= set(landed.columns)
 
 
 def test_missing_required_extract_fails(spark, tmp_path):
