@@ -139,6 +139,14 @@ def test_patent_report_document_and_files(spark, sf001, tmp_path):
     assert parsed["total_patents"] == row.total_patents
     assert [x["name"] for x in parsed["top_inventors"]] == [r.name for r in row.top_inventors]
     assert "\n  " in text
+    from grantlens.plans import geography, rankings, trends
+
+    assert [(r.name, r.country, r.patent_count) for r in row.top_inventors] == [
+        tuple(r) for r in rankings.top_inventors(data).collect()
+    ]
+    assert [(r.name, r.patent_count) for r in row.top_companies] == [tuple(r) for r in rankings.top_companies(data).collect()]
+    assert [tuple(r) for r in row.top_countries] == [tuple(r) for r in geography.top_countries(data).collect()]
+    assert [tuple(r) for r in row.yearly_trends] == [tuple(r) for r in trends.yearly_trends(data).collect()]
     csv_rows = spark.read.option("header", True).csv(store.path("top_inventors.csv")).collect()
     assert [(r.name, int(r.patent_count)) for r in csv_rows] == [(r.name, r.patent_count) for r in row.top_inventors]
 
