@@ -11,6 +11,8 @@ The ``run_*`` functions write under the session's shared work folder
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,7 +120,20 @@ def _fail_on_repeated_keys(tables: dict[str, DataFrame]) -> None:
 
 
 def _write_tables(run: StoreRun, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: run.write_parquet(name, tables[name]) for name in TABLE_ORDER if name in tables}
+    """Write the tables as concurrent Spark jobs (they are independent), so
+    small tables do not leave the cluster idle while a large one runs."""
+    names = [name for name in TABLE_ORDER if name in tables]
+    return concurrently({name: (lambda name=name: run.write_parquet(name, tables[name])) for name in names})
+
+
+def concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from a small thread pool; results by name.
+    The first failure is raised after all tasks end."""
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: futures[name].result() for name in tasks}
 
 
 def load_clean_tables(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
@@ -254,11 +269,13 @@ def write_patent_report(data: PatentData, run: StoreRun) -> DataFrame:
     doc = patent_report(data)
     path = run.write("patent_report.json", lambda p: write_json_document(doc, p))
     stored = data.spark.read.schema(doc.schema).option("multiLine", "true").json(path)
+    writes = {}
     for file_name, (section, fields) in _REPORT_FILES.items():
         items = stored.select(F.posexplode(section).alias("_pos", "_item"))
         rows = items.select("_pos", *[F.col(f"_item.{f}").alias(f) for f in fields])
         ordered = rows.coalesce(1).sortWithinPartitions("_pos").drop("_pos")
-        run.write(file_name, lambda p, df=ordered: write_result_csv(df, p))
+        writes[file_name] = lambda name=file_name, df=ordered: run.write(name, lambda p: write_result_csv(df, p))
+    concurrently(writes)
     return stored
 
 
@@ -281,10 +298,13 @@ def write_category_report(data: PatentData, run: StoreRun) -> DataFrame:
         "top_companies_by_category": cat.top_companies_by_category(data, categories),
         "category_growth": cat.category_growth(data, categories),
     }
-    for name, file_name in CATEGORY_RESULTS.items():
-        if file_name:
-            df = results[name]
-            run.write(file_name, lambda p, df=df: write_result_csv(df, p))
+    concurrently(
+        {
+            file_name: (lambda file_name=file_name, df=results[name]: run.write(file_name, lambda p: write_result_csv(df, p)))
+            for name, file_name in CATEGORY_RESULTS.items()
+            if file_name
+        }
+    )
     return _row_counts(data.spark, results, key="result_name")
 
 
