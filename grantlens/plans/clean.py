@@ -256,16 +256,16 @@ _SQL_TOKENS = ", ".join(_sql_text(t) for t in NULL_TOKENS)
 _SQL_WS = _sql_text(WHITESPACE_CHARS)
 
 
-def _sql_nt(column: str) -> str:
+def sql_null_token(column: str) -> str:
     return f"CASE WHEN {column} IN ({_SQL_TOKENS}) THEN NULL ELSE {column} END AS {column}"
 
 
-def _sql_strip(expr: str) -> str:
+def sql_strip(expr: str) -> str:
     return f"nullif(trim({expr}, {_SQL_WS}), '')"
 
 
 def _sql_source(name: str, columns: tuple[str, ...]) -> str:
-    cols = ", ".join(_sql_nt(c) for c in columns)
+    cols = ", ".join(sql_null_token(c) for c in columns)
     return f"{name}_src AS (SELECT {cols}, row_number() OVER () AS _ord FROM {name})"
 
 
@@ -279,18 +279,18 @@ CLEAN_TABLES_SQL = (
     + f""",
 patent_first AS (
   SELECT * FROM (
-    SELECT {_sql_strip("patent_id")} AS patent_id, patent_id AS raw_id, patent_type, patent_date,
+    SELECT {sql_strip("patent_id")} AS patent_id, patent_id AS raw_id, patent_type, patent_date,
            patent_title,
-           row_number() OVER (PARTITION BY {_sql_strip("patent_id")} ORDER BY _ord) AS rn
-    FROM patent_raw_src WHERE {_sql_strip("patent_id")} IS NOT NULL) WHERE rn = 1),
+           row_number() OVER (PARTITION BY {sql_strip("patent_id")} ORDER BY _ord) AS rn
+    FROM patent_raw_src WHERE {sql_strip("patent_id")} IS NOT NULL) WHERE rn = 1),
 abstract_first AS (
   SELECT patent_id AS raw_id, patent_abstract FROM (
     SELECT *, row_number() OVER (PARTITION BY patent_id ORDER BY _ord) AS rn
     FROM abstract_raw_src WHERE patent_id IS NOT NULL) WHERE rn = 1),
 patents AS (
   SELECT p.patent_id,
-         {_sql_strip("coalesce(p.patent_title, 'Unknown')")} AS title,
-         {_sql_strip("a.patent_abstract")} AS abstract,
+         {sql_strip("coalesce(p.patent_title, 'Unknown')")} AS title,
+         {sql_strip("a.patent_abstract")} AS abstract,
          CAST(try_strptime(p.patent_date, '%Y-%m-%d') AS DATE) AS filing_date,
          CAST(year(CAST(try_strptime(p.patent_date, '%Y-%m-%d') AS DATE)) AS INTEGER) AS year,
          p.patent_type AS type
@@ -317,7 +317,7 @@ assignee_first AS (
     FROM assignee_raw_src WHERE assignee_id IS NOT NULL) WHERE rn = 1),
 companies AS (
   SELECT assignee_id AS company_id,
-         coalesce({_sql_strip("disambig_assignee_organization")},
+         coalesce({sql_strip("disambig_assignee_organization")},
                   nullif(trim(coalesce(trim(disambig_assignee_individual_name_first, {_SQL_WS}), '') || ' ' ||
                               coalesce(trim(disambig_assignee_individual_name_last, {_SQL_WS}), ''), {_SQL_WS}), ''),
                   'Unknown') AS name
@@ -328,7 +328,7 @@ assignee_pair AS (
   SELECT DISTINCT patent_id AS raw_id, assignee_id AS company_id FROM assignee_raw_src
   WHERE patent_id IS NOT NULL),
 relationships AS (
-  SELECT {_sql_strip("coalesce(i.raw_id, a.raw_id)")} AS patent_id, i.inventor_id, a.company_id
+  SELECT {sql_strip("coalesce(i.raw_id, a.raw_id)")} AS patent_id, i.inventor_id, a.company_id
   FROM inventor_pair i FULL OUTER JOIN assignee_pair a ON i.raw_id = a.raw_id),
 cpc_first AS (
   SELECT * FROM (

@@ -64,6 +64,18 @@ class PatentData:
             self.extracts[name] = read_extract(self.spark, self.source_dir, name)
         return self.extracts.get(name)
 
+    def raw_extended(self, name: str, needed: tuple[str, ...]) -> DataFrame:
+        """A raw extract with the further documented columns it has (claim
+        counts, gender codes, ...). Analyses of those columns need the raw
+        extracts: the clean tables do not carry them."""
+        if self.source_dir is not None:
+            df = read_extract(self.spark, self.source_dir, name, keep_extra=True)
+        else:
+            df = self.extracts.get(name)
+        if df is None or any(c not in df.columns for c in needed):
+            raise ValueError(f"this analysis needs the raw extract {name!r} with columns {needed}")
+        return df
+
     @property
     def has_cpc(self) -> bool:
         return self.raw("cpc_raw") is not None

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.functions import decade_label, round_half_even
-from grantlens.operators import centred_mean
-from grantlens.plans.clean import CLEAN_TABLES_SQL, stripped_patent_id
+from grantlens.functions import decade_label, round_half_even, strip_text
+from grantlens.operators import centred_mean, keep_first
+from grantlens.plans.clean import CLEAN_TABLES_SQL, sql_null_token, sql_strip, stripped_patent_id
 from grantlens.operators.topk import sort_bounded
 from grantlens.plans.model import PatentData
-from grantlens.schemas import UNKNOWN
+from grantlens.schemas import ORDER_COL, UNKNOWN
 
 
 def yearly_trends(data: PatentData, y0: int = 1976, y1: int = 2025) -> DataFrame:
@@ -223,3 +223,118 @@ GROUP BY p.year ORDER BY p.year
 
 def run_team_size_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return team_size_trends(PatentData.read(spark, source_dir))
+
+
+def claims_per_year(data: PatentData, y0: int = 1976, y1: int = 2025) -> DataFrame:
+    """Per grant year in [y0, y1]: patents, patents whose claim count is a
+    whole number, and the mean and exact median claim count of those.
+
+    Claim counts come from each patent's first raw grant row, the row the
+    patents table keeps. The median is Spark's exact percentile, whose buffer
+    holds one entry per distinct claim count, so it stays small at any size.
+    """
+    raw = data.raw_extended("patent_raw", ("num_claims",)).select(
+        stripped_patent_id("patent_id").alias("patent_id"), "patent_date", "num_claims", ORDER_COL
+    ).where(F.col("patent_id").isNotNull())
+    first = keep_first(raw, ["patent_id"], ["patent_date", "num_claims"])
+    claims = first.select(
+        F.year(F.try_to_date(F.col("patent_date"), "yyyy-M-d")).cast("int").alias("year"),
+        strip_text("num_claims").try_cast("int").alias("claims"),
+    ).where(F.col("year").between(y0, y1))
+    return claims.groupBy("year").agg(
+        F.count(F.lit(1)).alias("patents"),
+        F.count("claims").alias("with_claims"),
+        F.avg("claims").alias("mean_claims"),
+        F.median("claims").cast("double").alias("median_claims"),
+    ).transform(sort_bounded, "year")
+
+
+CLAIMS_PER_YEAR_SQL = f"""WITH claims_src AS (
+  SELECT {sql_null_token("patent_id")}, {sql_null_token("patent_date")}, {sql_null_token("num_claims")},
+         row_number() OVER () AS _ord FROM patent_raw),
+first_row AS (
+  SELECT * FROM (
+    SELECT {sql_strip("patent_id")} AS patent_id, patent_date, num_claims,
+           row_number() OVER (PARTITION BY {sql_strip("patent_id")} ORDER BY _ord) AS rn
+    FROM claims_src WHERE {sql_strip("patent_id")} IS NOT NULL) WHERE rn = 1),
+claims AS (
+  SELECT CAST(year(CAST(try_strptime(patent_date, '%Y-%m-%d') AS DATE)) AS INTEGER) AS year,
+         try_cast({sql_strip("num_claims")} AS INTEGER) AS claims
+  FROM first_row)
+SELECT year, count(*) AS patents, count(claims) AS with_claims, avg(claims) AS mean_claims,
+       CAST(quantile_cont(claims, 0.5) AS DOUBLE) AS median_claims
+FROM claims WHERE year BETWEEN 1976 AND 2025 GROUP BY year ORDER BY year
+"""
+
+
+def run_claims_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return claims_per_year(PatentData.read(spark, source_dir))
+
+
+def inventor_gender_share(data: PatentData, y0: int = 1976, y1: int = 2025) -> DataFrame:
+    """Per grant year in [y0, y1]: inventor links (distinct patent-inventor
+    pairs) by the inventor's gender, and the percent of links with a known
+    gender that are female (2 decimals, halves to even; null without any).
+
+    An inventor's gender is the first code in file order that reads as ``M``
+    or ``F`` after trimming and upper-casing; inventors with none count as
+    unknown. Links are first reduced to per-patent counts, so the join with
+    the patents' years moves one row per patent, on the partitioning the
+    per-patent aggregate already has.
+    """
+    raw = data.raw_extended("inventor_raw", ("gender_code",))
+    coded = raw.select(
+        "inventor_id", F.upper(strip_text("gender_code")).alias("gender"), ORDER_COL
+    ).where(F.col("inventor_id").isNotNull() & F.col("gender").isin("M", "F"))
+    gender = keep_first(coded, ["inventor_id"], ["gender"]).drop(ORDER_COL)
+    per_patent = (
+        data.inventor_links.join(gender, "inventor_id", "left")
+        .groupBy("patent_id")
+        .agg(
+            F.count(F.lit(1)).alias("links"),
+            F.count_if(F.col("gender") == "F").alias("female"),
+            F.count_if(F.col("gender") == "M").alias("male"),
+        )
+    )
+    years = data.patents.where(F.col("year").between(y0, y1)).select("patent_id", "year")
+    per_year = per_patent.join(years, "patent_id").groupBy("year").agg(
+        F.sum("links").alias("links"),
+        F.sum("female").alias("female_links"),
+        F.sum("male").alias("male_links"),
+    )
+    known = F.col("female_links") + F.col("male_links")
+    return per_year.select(
+        F.col("year").cast("int").alias("year"),
+        "links",
+        "female_links",
+        "male_links",
+        (F.col("links") - known).alias("unknown_links"),
+        F.when(known > 0, round_half_even(F.col("female_links") / known * 100, 2)).alias("female_share_pct"),
+    ).transform(sort_bounded, "year")
+
+
+INVENTOR_GENDER_SHARE_SQL = CLEAN_TABLES_SQL + f""",
+gender_src AS (
+  SELECT {sql_null_token("inventor_id")}, {sql_null_token("gender_code")}, row_number() OVER () AS _ord
+  FROM inventor_raw),
+gender AS (
+  SELECT inventor_id, gender FROM (
+    SELECT inventor_id, upper({sql_strip("gender_code")}) AS gender,
+           row_number() OVER (PARTITION BY inventor_id ORDER BY _ord) AS rn
+    FROM gender_src
+    WHERE inventor_id IS NOT NULL AND upper({sql_strip("gender_code")}) IN ('M', 'F')) WHERE rn = 1),
+per_year AS (
+  SELECT p.year, count(*) AS links, count(*) FILTER (WHERE g.gender = 'F') AS female_links,
+         count(*) FILTER (WHERE g.gender = 'M') AS male_links
+  FROM inventor_links l JOIN patents p USING (patent_id) LEFT JOIN gender g USING (inventor_id)
+  WHERE p.year BETWEEN 1976 AND 2025 GROUP BY p.year)
+SELECT year, links, female_links, male_links, links - female_links - male_links AS unknown_links,
+       CASE WHEN female_links + male_links > 0
+            THEN round_even(female_links / (female_links + male_links) * 100 * 100, 0) / 100 END
+         AS female_share_pct
+FROM per_year ORDER BY year
+"""
+
+
+def run_inventor_gender_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventor_gender_share(PatentData.read(spark, source_dir))

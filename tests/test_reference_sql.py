@@ -47,6 +47,8 @@ ANALYSES = {
     "shortened_company_labels": (
         categories.shortened_company_labels, categories.SHORTENED_COMPANY_LABELS_SQL, False),
     "team_size_trends": (trends.team_size_trends, trends.TEAM_SIZE_TRENDS_SQL, True),
+    "claims_per_year": (trends.claims_per_year, trends.CLAIMS_PER_YEAR_SQL, True),
+    "inventor_gender_share": (trends.inventor_gender_share, trends.INVENTOR_GENDER_SHARE_SQL, True),
 }
 
 TABLES = ("patents", "inventors", "companies", "relationships", "categories", "inventor_links", "company_links")
