@@ -1,4 +1,5 @@
-"""Inventor-country analyses: counts, shares, dashboard views, decade matrix.
+"""Country analyses: inventor-country counts, shares, dashboard views and
+decade matrix, and the owner (assignee) geography.
 
 A patent counts once per country of any of its inventors. Country counts come
 from the distinct (country, patent) pairs, aggregated with a map-side partial
@@ -12,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantlens.functions import decade, half_up_percent, iso2_of, iso3_of, round_half_even
+from grantlens.functions import decade, half_up_percent, iso2_of, iso3_of, round_half_even, strip_text
 from grantlens.operators import running_sum, share_of_total, top_k, with_position
-from grantlens.plans.clean import CLEAN_TABLES_SQL
+from grantlens.plans import clean
+from grantlens.plans.clean import CLEAN_TABLES_SQL, sql_null_token, sql_strip, stripped_patent_id
 from grantlens.operators.topk import sort_bounded
 from grantlens.plans.model import PatentData
 from grantlens.plans.trends import corpus_summary
@@ -303,3 +305,61 @@ def run_country_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_country_decade_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return country_decade_matrix(PatentData.read(spark, source_dir))
+
+
+def assignee_country_counts(data: PatentData) -> DataFrame:
+    """Owner geography: per country, distinct patents with an owner located
+    there and distinct owners, most patents first (ties by country).
+
+    An owner row's country is the trimmed, upper-cased country of the first
+    location row of its location id; owner rows without a location, or whose
+    location has no country, are left out, as are rows without a patent or
+    owner id. The location table has a fixed size, so the adaptive planner
+    broadcasts it when small and splits a location that holds a large share of
+    owner rows otherwise; the distinct counts aggregate (country, id) pairs
+    map-side first, so a large country is not funnelled through one task.
+    """
+    owners = (
+        data.raw_extended("assignee_raw", ("location_id",))
+        .select(
+            stripped_patent_id("patent_id").alias("patent_id"),
+            F.col("assignee_id").alias("company_id"),
+            "location_id",
+        )
+        .where(
+            F.col("patent_id").isNotNull() & F.col("company_id").isNotNull() & F.col("location_id").isNotNull()
+        )
+        .distinct()
+    )
+    places = clean.first_locations(data.raw("location_raw")).select(
+        "location_id", F.nullif(F.upper(strip_text("disambig_country")), F.lit("")).alias("country")
+    ).where(F.col("country").isNotNull())
+    located = owners.join(places, "location_id")
+    return located.groupBy("country").agg(
+        F.count_distinct("patent_id").alias("patents"),
+        F.count_distinct("company_id").alias("companies"),
+    ).transform(sort_bounded, F.desc("patents"), F.asc("country"))
+
+
+ASSIGNEE_COUNTRY_COUNTS_SQL = f"""WITH owner_src AS (
+  SELECT {sql_null_token("patent_id")}, {sql_null_token("assignee_id")}, {sql_null_token("location_id")}
+  FROM assignee_raw),
+place_src AS (
+  SELECT {sql_null_token("location_id")}, {sql_null_token("disambig_country")}, row_number() OVER () AS _ord
+  FROM location_raw),
+place AS (
+  SELECT location_id, upper({sql_strip("disambig_country")}) AS country FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY _ord) AS rn
+    FROM place_src WHERE location_id IS NOT NULL) WHERE rn = 1),
+owner AS (
+  SELECT DISTINCT {sql_strip("patent_id")} AS patent_id, assignee_id AS company_id, location_id
+  FROM owner_src)
+SELECT p.country, count(DISTINCT o.patent_id) AS patents, count(DISTINCT o.company_id) AS companies
+FROM owner o JOIN place p USING (location_id)
+WHERE o.patent_id IS NOT NULL AND o.company_id IS NOT NULL AND p.country IS NOT NULL
+GROUP BY p.country ORDER BY patents DESC, p.country
+"""
+
+
+def run_assignee_country_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assignee_country_counts(PatentData.read(spark, source_dir))

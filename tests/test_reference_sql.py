@@ -36,6 +36,7 @@ ANALYSES = {
     "country_concentration": (geography.country_concentration, geography.COUNTRY_CONCENTRATION_SQL, True),
     "country_shares": (geography.country_shares, geography.COUNTRY_SHARES_SQL, True),
     "country_decade_matrix": (geography.country_decade_matrix, geography.COUNTRY_DECADE_MATRIX_SQL, True),
+    "assignee_country_counts": (geography.assignee_country_counts, geography.ASSIGNEE_COUNTRY_COUNTS_SQL, True),
     "category_breakdown": (categories.category_breakdown, categories.CATEGORY_BREAKDOWN_SQL, True),
     "category_trends": (categories.category_trends, categories.CATEGORY_TRENDS_SQL, True),
     "top_companies_by_category": (
