@@ -84,3 +84,33 @@ FROM sizes s ORDER BY s.inventors DESC, s.component
 
 def run_largest_collaboration_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return largest_collaboration_clusters(PatentData.read(spark, source_dir))
+
+
+def collaboration_cluster_sizes(data: PatentData) -> DataFrame:
+    """Size distribution of collaboration clusters: for each cluster size (in
+    inventors), the number of clusters of that size and the inventors they
+    hold, smallest size first. Solo inventors are clusters of size 1. The
+    result has one row per distinct size, far fewer rows than clusters."""
+    sizes = coinventor_components(data).groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (
+        sizes.groupBy("size")
+        .agg(F.count(F.lit(1)).alias("clusters"))
+        .select(
+            F.col("size").alias("cluster_size"),
+            "clusters",
+            (F.col("size") * F.col("clusters")).alias("inventors"),
+        )
+        .transform(sort_bounded, "cluster_size")
+    )
+
+
+COLLABORATION_CLUSTER_SIZES_SQL = COINVENTOR_COMPONENTS_SQL.rsplit("SELECT id AS inventor_id", 1)[0] + """,
+comps AS (SELECT id AS inventor_id, min(other) AS component FROM reach GROUP BY id),
+sizes AS (SELECT component, count(*) AS size FROM comps GROUP BY component)
+SELECT size AS cluster_size, count(*) AS clusters, size * count(*) AS inventors
+FROM sizes GROUP BY size ORDER BY cluster_size
+"""
+
+
+def run_collaboration_cluster_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return collaboration_cluster_sizes(PatentData.read(spark, source_dir))

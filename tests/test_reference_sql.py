@@ -128,6 +128,8 @@ def _job_cases():
         "coinventor_components": (network.run_coinventor_components, network.COINVENTOR_COMPONENTS_SQL),
         "largest_collaboration_clusters": (
             network.run_largest_collaboration_clusters, network.LARGEST_COLLABORATION_CLUSTERS_SQL),
+        "collaboration_cluster_sizes": (
+            network.run_collaboration_cluster_sizes, network.COLLABORATION_CLUSTER_SIZES_SQL),
     }
 
 
