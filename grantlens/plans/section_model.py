@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +30,20 @@ def is_held_out(patent_id: Column) -> Column:
     return patent_id.endswith("0")
 
 
+def section_label(section: Column) -> Column:
+    """The section's position in ``SECTIONS`` as the classifier's label,
+    tagged with the class names so fitting needs no pass to find them."""
+    position = F.array_position(F.array(*[F.lit(s) for s in SECTIONS]), section) - 1
+    meta = {"ml_attr": {"type": "nominal", "name": "label", "vals": list(SECTIONS)}}
+    return position.cast("double").alias("label", metadata=meta)
+
+
 def labelled_patents(data: PatentData) -> DataFrame:
-    """(patent_id, text, section) for patents whose primary section is a
-    known letter."""
+    """(patent_id, text, section, label) for patents whose primary section is
+    a known letter."""
     sections = data.categories.where(F.col("section").isin(list(SECTIONS))).select("patent_id", "section")
     return data.patents.join(sections, "patent_id").select(
-        "patent_id", patent_text(data.patents).alias("text"), "section"
+        "patent_id", patent_text(data.patents).alias("text"), "section", section_label(F.col("section"))
     )
 
 
@@ -45,7 +53,6 @@ def section_pipeline(num_features: int = 1 << 16, smoothing: float = 1.0) -> Pip
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
             StopWordsRemover(inputCol="tokens", outputCol="terms"),
             HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features),
-            StringIndexer(inputCol="section", outputCol="label", handleInvalid="error"),
             NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing),
         ]
     )
@@ -65,10 +72,9 @@ def train_section_model(data: PatentData) -> PipelineModel:
 def predict_section_from_text(data: PatentData, model: PipelineModel | None = None) -> DataFrame:
     """(patent_id, predicted_section) for every clean patent; never null."""
     model = model or train_section_model(data)
-    indexer = model.stages[3]
     patents = data.patents.select("patent_id", patent_text(data.patents).alias("text"))
-    scored = model.transform(patents.withColumn("section", F.lit(None).cast("string")))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=indexer.labels)
+    scored = model.transform(patents)
+    names = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=list(SECTIONS))
     return names.transform(scored).select("patent_id", "predicted_section")
 
 
