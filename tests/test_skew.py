@@ -54,6 +54,7 @@ def skewed():
         "disambig_assignee_individual_name_first": [None] * len(asg_rows),
         "disambig_assignee_individual_name_last": [None] * len(asg_rows),
         "assignee_type": ["2"] * len(asg_rows),
+        "location_id": ["L-HOT" if random.random() < 0.5 else f"L{random.randint(0, 9)}" for _ in asg_rows],
     }
     for name, cols in tables.items():
         pq.write_table(pa.table(cols), os.path.join(folder, f"{name}.parquet"))
@@ -101,3 +102,20 @@ def test_hot_keys_rank_and_tile(spark, skewed):
     assert {r.inventor_id: r.quartile for r in ranked} == expected
     leader = max(ranked, key=lambda r: r.patent_count)
     assert leader.inventor_id == "HOT-INVENTOR" and leader.global_rank == 1 and leader.quartile == 1
+
+
+def test_hot_owner_location_gives_exact_country_counts(spark, skewed):
+    folder, _, _, tables = skewed
+    data = PatentData.read(spark, folder)
+    country_of = dict(zip(tables["location_raw"]["location_id"], tables["location_raw"]["disambig_country"]))
+    asg = tables["assignee_raw"]
+    patents, owners = {}, {}
+    for p, c, loc in zip(asg["patent_id"], asg["assignee_id"], asg["location_id"]):
+        patents.setdefault(country_of[loc], set()).add(p)
+        owners.setdefault(country_of[loc], set()).add(c)
+    expected = sorted(
+        ((k, len(patents[k]), len(owners[k])) for k in patents), key=lambda r: (-r[1], r[0])
+    )
+    got = [tuple(r) for r in geography.assignee_country_counts(data).collect()]
+    assert got == expected
+
