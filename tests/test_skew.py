@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from grantlens.plans import geography, rankings
+from grantlens.plans import geography, rankings, trends
 from grantlens.plans.model import PatentData
 
 
@@ -41,6 +41,7 @@ def skewed():
         "disambig_inventor_name_first": ["Ann"] * len(inv_rows),
         "disambig_inventor_name_last": [r[1] for r in inv_rows],
         "location_id": ["L-HOT" if random.random() < 0.5 else f"L{random.randint(0, 9)}" for _ in inv_rows],
+        "gender_code": [random.choice(["M", "F", None, " f "]) for _ in inv_rows],
     }
     tables["location_raw"] = {
         "location_id": ["L-HOT"] + [f"L{i}" for i in range(10)],
@@ -119,3 +120,22 @@ def test_hot_owner_location_gives_exact_country_counts(spark, skewed):
     got = [tuple(r) for r in geography.assignee_country_counts(data).collect()]
     assert got == expected
 
+
+
+def test_hot_inventor_gives_exact_gender_shares(spark, skewed):
+    folder, inv_rows, _, tables = skewed
+    data = PatentData.read(spark, folder)
+    inv = tables["inventor_raw"]
+    gender = {}
+    for i, code in zip(inv["inventor_id"], inv["gender_code"]):
+        if code is not None and i not in gender:
+            gender[i] = code.strip().upper()
+    year_of = dict(zip(tables["patent_raw"]["patent_id"], (int(d[:4]) for d in tables["patent_raw"]["patent_date"])))
+    per_year = {}
+    for p, i in set(inv_rows):
+        counts = per_year.setdefault(year_of[p], [0, 0, 0])
+        counts[0] += 1
+        counts[1] += gender.get(i) == "F"
+        counts[2] += gender.get(i) == "M"
+    got = {r.year: (r.links, r.female_links, r.male_links, r.unknown_links) for r in trends.inventor_gender_share(data).collect()}
+    assert got == {y: (n, f, m, n - f - m) for y, (n, f, m) in per_year.items()}
