@@ -121,7 +121,6 @@ def test_hot_owner_location_gives_exact_country_counts(spark, skewed):
     assert got == expected
 
 
-
 def test_hot_inventor_gives_exact_gender_shares(spark, skewed):
     folder, inv_rows, _, tables = skewed
     data = PatentData.read(spark, folder)
