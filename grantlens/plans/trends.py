@@ -225,6 +225,19 @@ def run_team_size_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return team_size_trends(PatentData.read(spark, source_dir))
 
 
+def first_grant_fields(data: PatentData, fields: tuple[str, ...]) -> DataFrame:
+    """(patent_id, year, *fields) from each patent's first raw grant row, the
+    row the patents table keeps, for grant columns the clean table does not
+    carry. One aggregation on the stripped id, with a map-side partial step."""
+    raw = data.raw_extended("patent_raw", fields).select(
+        stripped_patent_id("patent_id").alias("patent_id"), "patent_date", *fields, ORDER_COL
+    ).where(F.col("patent_id").isNotNull())
+    first = keep_first(raw, ["patent_id"], ["patent_date", *fields])
+    return first.select(
+        "patent_id", F.year(F.try_to_date(F.col("patent_date"), "yyyy-M-d")).cast("int").alias("year"), *fields
+    )
+
+
 def claims_per_year(data: PatentData, y0: int = 1976, y1: int = 2025) -> DataFrame:
     """Per grant year in [y0, y1]: patents, patents whose claim count is a
     whole number, and the mean and exact median claim count of those.
@@ -233,13 +246,8 @@ def claims_per_year(data: PatentData, y0: int = 1976, y1: int = 2025) -> DataFra
     patents table keeps. The median is Spark's exact percentile, whose buffer
     holds one entry per distinct claim count, so it stays small at any size.
     """
-    raw = data.raw_extended("patent_raw", ("num_claims",)).select(
-        stripped_patent_id("patent_id").alias("patent_id"), "patent_date", "num_claims", ORDER_COL
-    ).where(F.col("patent_id").isNotNull())
-    first = keep_first(raw, ["patent_id"], ["patent_date", "num_claims"])
-    claims = first.select(
-        F.year(F.try_to_date(F.col("patent_date"), "yyyy-M-d")).cast("int").alias("year"),
-        strip_text("num_claims").try_cast("int").alias("claims"),
+    claims = first_grant_fields(data, ("num_claims",)).select(
+        "year", strip_text("num_claims").try_cast("int").alias("claims")
     ).where(F.col("year").between(y0, y1))
     return claims.groupBy("year").agg(
         F.count(F.lit(1)).alias("patents"),
@@ -338,3 +346,48 @@ FROM per_year ORDER BY year
 
 def run_inventor_gender_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventor_gender_share(PatentData.read(spark, source_dir))
+
+
+def withdrawn_share(data: PatentData, y0: int = 1976, y1: int = 2025) -> DataFrame:
+    """Per grant year in [y0, y1]: patents, withdrawn grants (flag ``1`` on the
+    first grant row, after trimming), grants whose flag is neither ``0`` nor
+    ``1``, and the withdrawn percent of all patents (2 decimals, halves to
+    even)."""
+    flags = first_grant_fields(data, ("withdrawn",)).select(
+        "year", strip_text("withdrawn").alias("flag")
+    ).where(F.col("year").between(y0, y1))
+    per_year = flags.groupBy("year").agg(
+        F.count(F.lit(1)).alias("patents"),
+        F.count_if(F.col("flag") == "1").alias("withdrawn"),
+        F.count_if(~F.coalesce(F.col("flag").isin("0", "1"), F.lit(False))).alias("unknown_flag"),
+    )
+    return per_year.select(
+        "year",
+        "patents",
+        "withdrawn",
+        "unknown_flag",
+        round_half_even(F.col("withdrawn") / F.col("patents") * 100, 2).alias("withdrawn_share_pct"),
+    ).transform(sort_bounded, "year")
+
+
+WITHDRAWN_SHARE_SQL = f"""WITH flag_src AS (
+  SELECT {sql_null_token("patent_id")}, {sql_null_token("patent_date")}, {sql_null_token("withdrawn")},
+         row_number() OVER () AS _ord FROM patent_raw),
+first_row AS (
+  SELECT * FROM (
+    SELECT {sql_strip("patent_id")} AS patent_id, patent_date, withdrawn,
+           row_number() OVER (PARTITION BY {sql_strip("patent_id")} ORDER BY _ord) AS rn
+    FROM flag_src WHERE {sql_strip("patent_id")} IS NOT NULL) WHERE rn = 1),
+flags AS (
+  SELECT CAST(year(CAST(try_strptime(patent_date, '%Y-%m-%d') AS DATE)) AS INTEGER) AS year,
+         {sql_strip("withdrawn")} AS flag
+  FROM first_row)
+SELECT year, count(*) AS patents, count(*) FILTER (WHERE flag = '1') AS withdrawn,
+       count(*) FILTER (WHERE flag IS NULL OR flag NOT IN ('0', '1')) AS unknown_flag,
+       round_even(count(*) FILTER (WHERE flag = '1') / count(*) * 100 * 100, 0) / 100 AS withdrawn_share_pct
+FROM flags WHERE year BETWEEN 1976 AND 2025 GROUP BY year ORDER BY year
+"""
+
+
+def run_withdrawn_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return withdrawn_share(PatentData.read(spark, source_dir))

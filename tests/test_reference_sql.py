@@ -50,6 +50,7 @@ ANALYSES = {
     "team_size_trends": (trends.team_size_trends, trends.TEAM_SIZE_TRENDS_SQL, True),
     "claims_per_year": (trends.claims_per_year, trends.CLAIMS_PER_YEAR_SQL, True),
     "inventor_gender_share": (trends.inventor_gender_share, trends.INVENTOR_GENDER_SHARE_SQL, True),
+    "withdrawn_share": (trends.withdrawn_share, trends.WITHDRAWN_SHARE_SQL, True),
 }
 
 TABLES = ("patents", "inventors", "companies", "relationships", "categories", "inventor_links", "company_links")
