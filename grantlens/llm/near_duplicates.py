@@ -11,8 +11,8 @@ full shingle sets.
 
 Documents with equal sets are one class. Within a band's bucket each class is
 compared with the bucket's most central class, and only classes that this leaves
-in another component are compared with the rest, so a large group of copies costs
-a comparison for each member instead of one for each pair."""
+in another component are compared with the rest, in blocks of bounded size, so a
+large group of copies never turns into a row for each pair."""
 
 from __future__ import annotations
 
@@ -32,6 +32,8 @@ from grantlens.sources.fs import work_dir
 
 #: 34 bands of 5 coordinates miss a pair of similarity 0.8 once in a million.
 BANDS, ROWS = 34, 5
+#: Shingles on either side of a block of comparisons.
+BLOCK_ITEMS = 1_000_000
 
 
 def similarity_sketch(items: np.ndarray, size: int) -> np.ndarray:
@@ -101,6 +103,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.where(100 * shared >= threshold * (F.size("a") + F.size("b") - shared)).select("src", "dst")
 
 
+def _block_links(threshold: int) -> Callable[[pa.Table], pa.Table]:
+    """Links of a block's ``apart`` rows with its other rows in other components."""
+
+    def run(block: pa.Table) -> pa.Table:
+        apart = block["apart"].to_numpy()
+        items = block["items"].combine_chunks()
+        starts = items.offsets.to_numpy()[:-1] - items.offsets[0].as_py()
+        sizes = np.diff(items.offsets.to_numpy())
+        values, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
+        component, links = np.unique(block["component"].to_numpy(zero_copy_only=False), return_inverse=True)[1], []
+        for i in np.flatnonzero(apart):
+            own = np.zeros(len(values), bool)
+            own[codes[starts[i] : starts[i] + sizes[i]]] = True
+            shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
+            near = 100 * shared >= threshold * (sizes + sizes[i] - shared)
+            links += [(i, j) for j in np.flatnonzero(near & ~apart & (component != component[i]))]
+        ids, pairs = block["id"], np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"src": ids.take(pairs[:, 0]), "dst": ids.take(pairs[:, 1])})
+
+    return run
+
+
+def _links_apart(stars: DataFrame, groups: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Links between classes that share a leader but not yet a component.
+
+    Classes outside their leader's component are compared with all classes of that
+    leader, in blocks of bounded size, each a task's group of its own."""
+    placed = stars.join(groups, "id").join(
+        groups.select(F.col("id").alias("leader"), F.col("component").alias("main")), "leader"
+    )
+    placed = placed.withColumn("apart", F.col("component") != F.col("main"))
+    placed = placed.join(sets.select("id", F.size("items").alias("n")), "id")
+    blocks = placed.groupBy("leader").agg(
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("n"))) / BLOCK_ITEMS).alias("a_blocks"),
+        F.ceil(F.sum("n") / BLOCK_ITEMS).alias("b_blocks"),
+    )
+    dealt = placed.join(blocks.where("a_blocks IS NOT NULL"), "leader").select("leader", "id", "component", "apart", "a_blocks", "b_blocks")
+    all_of = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+    one_of = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
+    tested = dealt.where("apart").withColumn("a", one_of("a_blocks")).withColumn("b", F.explode(all_of("b_blocks")))
+    others = dealt.withColumn("apart", F.lit(False)).withColumn("b", one_of("b_blocks"))
+    others = others.withColumn("a", F.explode(all_of("a_blocks"))).select(tested.columns)
+    rows = tested.unionByName(others).join(sets, "id").select("leader", "a", "b", "id", "component", "apart", "items")
+    kind = sets.schema["id"].dataType.simpleString()
+    return rows.groupBy("leader", "a", "b").applyInArrow(_block_links(threshold), f"src {kind}, dst {kind}").distinct()
+
+
 def near_duplicates(
     documents: DataFrame,
     shingle: int = 5,
@@ -133,31 +182,16 @@ def near_duplicates(
     members = classes.select("id", F.explode("bands").alias("bucket")).repartition("bucket")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = members.join(sizes, "bucket").checkpoint()
-    central = shared.groupBy("id").agg(F.sum("size").alias("weight"))
-    shared = shared.select("id", "bucket").join(central, "id")
-    leaders = shared.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("leader"))
-    shared = shared.select("id", "bucket").join(leaders, "bucket").checkpoint()
     near = shared.select("id").distinct().checkpoint()
     sets = keep_ids(texts, near, "id").mapInArrow(_shingle_sets(shingle), f"id {id_type}, items array<long>")
     sets = sets.dropDuplicates(["id"]).checkpoint()
-
-    stars = shared.where("id != leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
-    groups = connected_components(near, _confirmed(stars, sets, threshold)).checkpoint()
-
-    placed = shared.join(groups, "id").join(
-        groups.select(F.col("id").alias("leader"), F.col("component").alias("main")), "leader"
-    )
-    apart = placed.where("component != main").select(
-        "bucket", F.col("id").alias("src"), F.col("component").alias("own")
-    )
-    rest = (
-        placed.where("id != leader")
-        .join(apart, "bucket")
-        .where("component != own AND (component = main OR id < src)")
-        .select("src", F.col("id").alias("dst"), F.col("own"), "component")
-        .distinct()
-    )
-    late = _confirmed(rest.select("src", "dst"), sets, threshold)
+    central = shared.groupBy("id").agg(F.sum("size").alias("weight"))
+    shared = shared.select("id", "bucket").join(central, "id")
+    leaders = shared.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("leader"))
+    stars = shared.join(leaders, "bucket").select("id", "leader").distinct().checkpoint()
+    compared = stars.where("id != leader").select(F.col("id").alias("src"), F.col("leader").alias("dst"))
+    groups = connected_components(near, _confirmed(compared, sets, threshold)).checkpoint()
+    late = _links_apart(stars, groups, sets, threshold)
     ends = [groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group")) for end in ("src", "dst")]
     links = reduce(lambda a, b: a.join(b, b.columns[0]), ends, late)
     joined = connected_components(
