@@ -27,8 +27,8 @@ from grantlens.sources.fs import work_dir
 OWN, ENDINGS = 64, 64
 CLASSES = OWN + ENDINGS
 #: Rows of the hashed feature table; each holds a weight for every class.
-FEATURES = 8192
-STEPS = 20
+FEATURES = 4096
+STEPS = 10
 #: Frequent words that every task holds, at most.
 HEAD_WORDS = 1 << 19
 #: The token that ends each text.
@@ -124,7 +124,7 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary, steps: int = STEPS)
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts[codes])], ["code", "n"])
 
     counted = texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    counted = counted.repartition(8, F.floor(F.col("code") / CLASSES)).checkpoint()
+    counted = counted.repartition(4, F.floor(F.col("code") / CLASSES)).checkpoint()
 
     def terms(weights) -> tuple[np.ndarray, np.ndarray]:
         """Observed and expected sums of every weight's feature."""
@@ -142,11 +142,11 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary, steps: int = STEPS)
             for column in rows.T:
                 np.add.at(sums[0], column, seen[contexts])
                 np.add.at(sums[1], column, share * seen[contexts].sum(1, keepdims=True))
-            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
+            yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()])], ["sums"])
 
-        parts = [np.frombuffer(r.sums).reshape(2, FEATURES, CLASSES) for r in counted.mapInArrow(run, "sums binary").toLocalIterator()]
+        parts = [np.frombuffer(r.sums, np.float32).reshape(2, FEATURES, CLASSES) for r in counted.mapInArrow(run, "sums binary").collect()]
         now.unpersist()
-        return sum(parts)
+        return np.sum(parts, axis=0, dtype=np.float64)
 
     weights = np.zeros((FEATURES, CLASSES))
     for _ in range(steps):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -31,8 +32,8 @@ def test_word_frequencies(spark, head_words):
         assert abs(r.base_score - base) < 1e-6 * len(words) and r.score < 0
 
 
-def test_beats_word_frequencies_on_held_out_text(spark, sf001):
-    rows = run_scores(spark, sf001).where("held_out").collect()
+def test_beats_word_frequencies_on_held_out_text(spark):
+    rows = run_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("held_out").collect()
     assert sum(r.score for r in rows) > 0.97 * sum(r.base_score for r in rows)
 
 
