@@ -142,11 +142,16 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary, steps: int = STEPS)
             for column in rows.T:
                 np.add.at(sums[0], column, seen[contexts])
                 np.add.at(sums[1], column, share * seen[contexts].sum(1, keepdims=True))
-            yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()])], ["sums"])
-
-        parts = [np.frombuffer(r.sums, np.float32).reshape(2, FEATURES, CLASSES) for r in counted.mapInArrow(run, "sums binary").collect()]
+            used = sums[1].sum(1).nonzero()[0]  # few, however many tasks share the contexts
+            part = sums[:, used].astype(np.float32).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([used.tobytes()]), pa.array([part])], ["used", "sums"])
+
+        total = np.zeros((2, FEATURES, CLASSES))
+        for r in counted.mapInArrow(run, "used binary, sums binary").collect():
+            used = np.frombuffer(r.used, np.int64)
+            total[:, used] += np.frombuffer(r.sums, np.float32).reshape(2, len(used), CLASSES)
         now.unpersist()
-        return np.sum(parts, axis=0, dtype=np.float64)
+        return total
 
     weights = np.zeros((FEATURES, CLASSES))
     for _ in range(steps):
