@@ -1,9 +1,9 @@
 """Incremental loads: weekly grant batches and link extract batches applied
 as insert-only merges with one commit per batch.
 
-Each batch is applied at most once (its commit marker makes a second
-application a no-op) and a stopped load resumes at the first batch without a
-marker. Merged tables are the union of the committed batch parts.
+A run merges what the tables do not hold yet, so applying a batch again is a
+no-op, a stopped load resumes where it stopped, and rows that arrive later are
+picked up by the next run. Merged tables are the union of the committed parts.
 """
 
 from __future__ import annotations
@@ -38,8 +38,6 @@ def merge_grant_batches(
     """Insert-only merge of the grant batches ``keys`` (consecutive in apply
     order) into the patents log: within them the first row per stripped id by
     (batch order, file order) is kept, and ids already present keep their row."""
-    if log.is_applied(label):
-        return
     dated = [k for k in keys if k is not None]
     in_batches = F.lit(False)
     if dated:
@@ -73,14 +71,16 @@ def merge_weekly_grants(
     by one job (a backlog replay); 1 merges week by week."""
     data = PatentData.read(spark, source_dir)
     raw, abstracts = data.raw("patent_raw"), data.raw("abstract_raw")
-    keys = grant_batch_keys(raw)
     log = AppendLog(spark, f"{target}/grants")
+    present = log.read("patents", PATENTS).select("patent_id")
+    own_id = clean.stripped_patent_id("patent_id").alias("patent_id")
+    absent = raw.select(own_id, "patent_date").where("patent_id IS NOT NULL").join(present, "patent_id", "left_anti")
+    keys = grant_batch_keys(absent)
     dated = [k for k in keys if k is not None]
-    for start in range(0, len(dated), batches_per_commit):
-        chunk = dated[start : start + batches_per_commit]
-        merge_grant_batches(log, raw, abstracts, chunk, f"{start:08d}")
-    if None in keys:
-        merge_grant_batches(log, raw, abstracts, [None], f"{len(dated):08d}")
+    chunks = [dated[i : i + batches_per_commit] for i in range(0, len(dated), batches_per_commit)]
+    done = len(log.applied())
+    for number, chunk in enumerate([*chunks, *([[None]] if None in keys else [])], done):
+        merge_grant_batches(log, raw, abstracts, chunk, f"{number:08d}")
     return log.read("patents", PATENTS)
 
 
@@ -156,10 +156,20 @@ def merged_bridge(log: AppendLog) -> DataFrame:
     return rows.select(clean.stripped_patent_id().alias("patent_id"), "inventor_id", "company_id")
 
 
+def _content_key(*frames: DataFrame) -> str:
+    """A short text that changes with the rows of the frames."""
+    found = [df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first() for df in frames]
+    return "-".join(f"{n:x}.{(digest or 0) & 0xFFFFFFFFFFFFFFFF:x}" for n, digest in found)
+
+
 def merge_link_batches(spark: SparkSession, source_dir: str, target: str, batches: int = 10) -> DataFrame:
     """Apply inventor and assignee extracts in ``batches`` position batches
-    (batch k of both before batch k+1); returns the bridge afterwards."""
+    (batch k of both before batch k+1); returns the bridge afterwards.
+
+    Batches are labelled by the extracts' content: a run over the same extracts
+    skips what is applied, and a run over changed ones adds what is new in them."""
     data = PatentData.read(spark, source_dir)
+    content = _content_key(data.raw("inventor_raw"), data.raw("assignee_raw"))
     inv = position_batches(data.raw("inventor_raw"), batches)
     asg = position_batches(data.raw("assignee_raw"), batches)
     log = AppendLog(spark, f"{target}/links")
@@ -169,7 +179,7 @@ def merge_link_batches(spark: SparkSession, source_dir: str, target: str, batche
             inv.where(F.col("_batch") == k).drop("_batch"),
             asg.where(F.col("_batch") == k).drop("_batch"),
             data.raw("location_raw"),
-            f"{k:06d}",
+            f"{content}-{batches}-{k:06d}",
         )
     return merged_bridge(log)
 

@@ -111,9 +111,9 @@ def check_keys(data: PatentData) -> DataFrame:
     return key_violations(clean_tables(data))
 
 
-def _fail_on_repeated_keys(tables: dict[str, DataFrame]) -> None:
-    report = key_violations(tables).where(F.col("check") == "duplicate_key").where(F.col("violations") > 0)
-    bad = report.collect()  # at most four rows
+def _fail_on_repeated_keys(tables: dict[str, DataFrame], report: DataFrame | None = None) -> None:
+    report = key_violations(tables) if report is None else report
+    bad = report.where((F.col("check") == "duplicate_key") & (F.col("violations") > 0)).collect()  # at most four rows
     if bad:
         detail = ", ".join(f"{r.table_name}: {r.violations}" for r in bad)
         raise KeyViolation(f"repeated primary keys ({detail})")
@@ -313,13 +313,13 @@ def _csv_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Load the clean tables, check keys (a repeated key stops the run), then
-    write both reports from the loaded tables. Returns (artifact, row_count)."""
+    """Load the clean tables, check keys (the full report is stored as
+    ``key_report`` beside the tables; a repeated key stops the run), then write both reports from the loaded tables. Returns (artifact, row_count)."""
     store = TableStore(spark, f"{target}/tables")
     data = PatentData.read(spark, source_dir)
     run = store.new_run()
     written = _write_tables(run, clean_tables(data))
-    _fail_on_repeated_keys(written)
+    _fail_on_repeated_keys(written, run.write_parquet("key_report", key_violations(written)))
     run.commit()
     loaded = PatentData.from_tables(spark, written)
     reports = TableStore(spark, f"{target}/reports").new_run()

@@ -30,24 +30,16 @@ def is_held_out(patent_id: Column) -> Column:
     return patent_id.endswith("0")
 
 
-def section_label(section: Column) -> Column:
-    """The section's position in ``SECTIONS`` as the classifier's label,
-    tagged with the class names so fitting needs no pass to find them."""
-    position = F.array_position(F.array(*[F.lit(s) for s in SECTIONS]), section) - 1
-    meta = {"ml_attr": {"type": "nominal", "name": "label", "vals": list(SECTIONS)}}
-    return position.cast("double").alias("label", metadata=meta)
-
-
 def labelled_patents(data: PatentData) -> DataFrame:
-    """(patent_id, text, section, label) for patents whose primary section is
+    """(patent_id, text, section) for patents whose primary section is
     a known letter."""
     sections = data.categories.where(F.col("section").isin(list(SECTIONS))).select("patent_id", "section")
     return data.patents.join(sections, "patent_id").select(
-        "patent_id", patent_text(data.patents).alias("text"), "section", section_label(F.col("section"))
+        "patent_id", patent_text(data.patents).alias("text"), "section"
     )
 
 
-def section_pipeline(num_features: int = 1 << 16, smoothing: float = 1.0) -> Pipeline:
+def section_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
@@ -59,23 +51,28 @@ def section_pipeline(num_features: int = 1 << 16, smoothing: float = 1.0) -> Pip
 
 
 def train_section_model(data: PatentData) -> PipelineModel:
-    """Fit on labelled patents that are not held out. The training rows are
+    """Fit on labelled patents that are not held out; predictions are named by the
+    sections that these hold, which may be fewer than all. The training rows are
     kept in executor storage while the stages fit (each stage makes a pass);
     lost blocks are recomputed from the plan."""
     training = labelled_patents(data).where(~is_held_out(F.col("patent_id"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return section_pipeline().fit(training)
+        present = sorted(r.section for r in training.select("section").distinct().collect())  # nine at most
+        position = F.array_position(F.array(*[F.lit(s) for s in present]), F.col("section")) - 1
+        meta = {"ml_attr": {"type": "nominal", "name": "label", "vals": present}}
+        labelled = training.withColumn("label", position.cast("double")).withMetadata("label", meta)
+        fitted = section_pipeline().fit(labelled)
     finally:
         training.unpersist()
+    names = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=present)
+    return PipelineModel([*fitted.stages, names])
 
 
 def predict_section_from_text(data: PatentData, model: PipelineModel | None = None) -> DataFrame:
     """(patent_id, predicted_section) for every clean patent; never null."""
     model = model or train_section_model(data)
     patents = data.patents.select("patent_id", patent_text(data.patents).alias("text"))
-    scored = model.transform(patents)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=list(SECTIONS))
-    return names.transform(scored).select("patent_id", "predicted_section")
+    return model.transform(patents).select("patent_id", "predicted_section")
 
 
 def held_out_accuracy(data: PatentData, predictions: DataFrame) -> DataFrame:

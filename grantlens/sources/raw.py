@@ -12,7 +12,6 @@ extract's files in path order (upper bits) and the row's position in that file
 from __future__ import annotations
 
 import re
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +21,6 @@ from grantlens.schemas import OPTIONAL_EXTRACTS, ORDER_COL, RAW_COLUMNS, RAW_EXT
 from grantlens.sources.fs import path_exists
 
 _ROW_BITS = 40
-# Above this many files the file-rank lookup is a broadcast join instead of a
-# literal map inside the plan.
-_LITERAL_MAP_MAX_FILES = 2000
 
 
 # Scheme and authority of a file URI ("file:", "file://", "hdfs://host:port").
@@ -41,17 +37,12 @@ def _file_rank(df: DataFrame, path_col: Column) -> tuple[DataFrame, Column]:
     files = sorted(_plain_path(f) for f in df.inputFiles())
     if len(files) <= 1:
         return df, F.lit(0).cast("long")
+    # The file list is planning metadata the driver already holds; its size is
+    # the file count, not the data size.
+    lookup = df.sparkSession.createDataFrame([(f, i) for i, f in enumerate(files)], "_plain string, _file_rank long")
     plain = F.regexp_replace(path_col, _URI_PREFIX, "")
-    if len(files) <= _LITERAL_MAP_MAX_FILES:
-        ranks = F.create_map(*[F.lit(v) for v in chain.from_iterable((f, i) for i, f in enumerate(files))])
-        rank = F.element_at(ranks, plain).cast("long")
-    else:
-        # The file list is planning metadata the driver already holds; its
-        # size is the file count, not the data size.
-        spark = df.sparkSession
-        lookup = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_plain string, _file_rank long")
-        df = df.withColumn("_plain", plain).join(F.broadcast(lookup), "_plain", "left").drop("_plain")
-        rank = F.col("_file_rank")
+    df = df.withColumn("_plain", plain).join(F.broadcast(lookup), "_plain", "left").drop("_plain")
+    rank = F.col("_file_rank")
     return df, F.when(rank.isNull(), F.raise_error(F.lit("input file missing from the file listing"))).otherwise(
         rank
     )
@@ -105,12 +96,15 @@ def read_extract(
             .option("encoding", "UTF-8")
             .csv(path)
         )
-        # Rows of one file are read in order by one task, so the id grows with
-        # the position in the file; its low bits are the position in the task.
-        row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        # The id's low bits are the position in the task. A file read in several
+        # splits adds where the split starts: a row takes a byte or more, so rows
+        # of a later split always get larger numbers.
+        row = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     if keep_extra:
         present = set(df.columns)
         columns += tuple(c for c in RAW_EXTRA_COLUMNS.get(name, ()) if c in present and c not in columns)
+    if fmt == "parquet" and ORDER_COL in df.columns:  # a landed copy keeps the order of its source
+        return df.select(*[null_tokens_to_null(F.col(f"`{c}`").cast("string")).alias(c) for c in columns], ORDER_COL)
     df = df.select(
         *[F.col(f"`{c}`").cast("string").alias(c) for c in columns],
         F.col("_metadata.file_path").alias("_file"),
