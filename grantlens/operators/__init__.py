@@ -1,7 +1,16 @@
 """Table-agnostic DataFrame operators used by the cleaning jobs and analyses."""
 
 from grantlens.operators.dedup import keep_first
-from grantlens.operators.ranking import dense_rank_of, global_position, ntile_of_position, rank_within
+from grantlens.operators.ranking import (
+    dense_rank_of,
+    global_position,
+    group_ranks,
+    histogram,
+    ntile_of_position,
+    rank_within,
+    tie_positions,
+    value_ranks,
+)
 from grantlens.operators.rolling import centred_mean
 from grantlens.operators.shares import running_sum, share_of_total
 from grantlens.operators.topk import keep_top_groups, top_k, top_k_per_group, with_position
@@ -10,13 +19,17 @@ __all__ = [
     "centred_mean",
     "dense_rank_of",
     "global_position",
+    "group_ranks",
+    "histogram",
     "keep_first",
     "keep_top_groups",
     "ntile_of_position",
     "rank_within",
     "running_sum",
     "share_of_total",
+    "tie_positions",
     "top_k",
     "top_k_per_group",
+    "value_ranks",
     "with_position",
 ]

@@ -8,13 +8,14 @@ picked up by the next run. Merged tables are the union of the committed parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.operators import global_position, keep_first
 from grantlens.plans import clean
 from grantlens.plans.model import PatentData
 from grantlens.schemas import COMPANIES, INVENTORS, ORDER_COL, PATENTS
+from grantlens.sources.fs import work_dir
 from grantlens.sources.tables import AppendLog
 
 # Grant dates are weekly, so this many batches span about ten years.
@@ -28,6 +29,30 @@ def grant_batch_keys(patent_raw: DataFrame) -> list[str | None]:
     return sorted(k for k in keys if k is not None) + ([None] if None in keys else [])
 
 
+def new_grants(log: AppendLog, patent_raw: DataFrame, order: Column) -> DataFrame:
+    """The first row by ``order`` of every stripped id that the log's patents lack,
+    fixed by a checkpoint so that all parts of a commit agree."""
+    work_dir(log.spark)
+    rows = patent_raw.select(
+        F.col("patent_id").alias("raw_id"),
+        clean.stripped_patent_id("patent_id").alias("patent_id"),
+        "patent_type",
+        "patent_date",
+        "patent_title",
+        order.alias("_merge_ord"),
+    ).where(F.col("patent_id").isNotNull())
+    first = keep_first(rows, ["patent_id"], ["raw_id", "patent_type", "patent_date", "patent_title"], "_merge_ord")
+    present = log.read("patents", PATENTS).select("patent_id")
+    return first.join(present, "patent_id", "left_anti").checkpoint()
+
+
+def with_abstracts(grants: DataFrame, abstract_raw: DataFrame) -> DataFrame:
+    """Clean patents of new grants; only their abstracts are reduced to first rows."""
+    own = abstract_raw.join(grants.select(F.col("raw_id").alias("patent_id")), "patent_id", "left_semi")
+    abstracts = clean.first_abstracts(own).withColumnRenamed("patent_id", "raw_id")
+    return clean.finish_patents(grants.join(abstracts, "raw_id", "left"))
+
+
 def merge_grant_batches(
     log: AppendLog,
     patent_raw: DataFrame,
@@ -44,20 +69,9 @@ def merge_grant_batches(
         in_batches = F.col("patent_date").between(dated[0], dated[-1])
     if None in keys:
         in_batches = in_batches | F.col("patent_date").isNull()
-    rows = patent_raw.where(in_batches).select(
-        F.col("patent_id").alias("raw_id"),
-        clean.stripped_patent_id("patent_id").alias("patent_id"),
-        "patent_type",
-        "patent_date",
-        "patent_title",
-        F.struct(F.col("patent_date").isNull(), F.col("patent_date"), F.col(ORDER_COL)).alias("_merge_ord"),
-    ).where(F.col("patent_id").isNotNull())
-    first = keep_first(rows, ["patent_id"], ["raw_id", "patent_type", "patent_date", "patent_title"], "_merge_ord")
-    present = log.read("patents", PATENTS).select("patent_id")
-    new = first.join(present, "patent_id", "left_anti")
-    abstracts = clean.first_abstracts(abstract_raw).withColumnRenamed("patent_id", "raw_id")
-    cleaned = clean.finish_patents(new.join(abstracts, "raw_id", "left"))
-    log.append(label, {"patents": cleaned}, meta={"batches": len(keys)})
+    order = F.struct(F.col("patent_date").isNull(), F.col("patent_date"), F.col(ORDER_COL))
+    new = new_grants(log, patent_raw.where(in_batches), order)
+    log.append(label, {"patents": with_abstracts(new, abstract_raw)}, meta={"batches": len(keys)})
 
 
 def merge_weekly_grants(
@@ -106,6 +120,21 @@ def _null_safe_anti(new: DataFrame, old: DataFrame, cols: list[str]) -> DataFram
     return new.join(old, cond, "left_anti")
 
 
+def new_links(log: AppendLog, inventor_pairs: DataFrame, assignee_pairs: DataFrame) -> dict[str, DataFrame]:
+    """The pairs the log lacks, and the bridge rows they create against every pair
+    seen so far."""
+    inv_old = log.read("inventor_pairs", _INV_PAIRS)
+    asg_old = log.read("assignee_pairs", _ASG_PAIRS)
+    inv_new = _null_safe_anti(inventor_pairs, inv_old, ["raw_id", "inventor_id"])
+    asg_new = _null_safe_anti(assignee_pairs, asg_old, ["raw_id", "company_id"])
+    matched = inv_new.join(asg_old.unionByName(asg_new), "raw_id").unionByName(inv_old.join(asg_new, "raw_id"))
+    return {
+        "inventor_pairs": inv_new,
+        "assignee_pairs": asg_new,
+        "matched": matched.select("raw_id", "inventor_id", "company_id"),
+    }
+
+
 def apply_link_batch(
     log: AppendLog,
     inventor_rows: DataFrame,
@@ -122,22 +151,8 @@ def apply_link_batch(
     companies_old = log.read("companies", COMPANIES).select("company_id")
     new_inventors = clean.clean_inventors(inventor_rows, location_raw).join(inventors_old, "inventor_id", "left_anti")
     new_companies = clean.clean_companies(assignee_rows).join(companies_old, "company_id", "left_anti")
-
-    inv_old = log.read("inventor_pairs", _INV_PAIRS)
-    asg_old = log.read("assignee_pairs", _ASG_PAIRS)
-    inv_new = _null_safe_anti(clean.inventor_pairs(inventor_rows), inv_old, ["raw_id", "inventor_id"])
-    asg_new = _null_safe_anti(clean.assignee_pairs(assignee_rows), asg_old, ["raw_id", "company_id"])
-    matched = inv_new.join(asg_old.unionByName(asg_new), "raw_id").unionByName(inv_old.join(asg_new, "raw_id"))
-    log.append(
-        label,
-        {
-            "inventors": new_inventors,
-            "companies": new_companies,
-            "inventor_pairs": inv_new,
-            "assignee_pairs": asg_new,
-            "matched": matched.select("raw_id", "inventor_id", "company_id"),
-        },
-    )
+    links = new_links(log, clean.inventor_pairs(inventor_rows), clean.assignee_pairs(assignee_rows))
+    log.append(label, {"inventors": new_inventors, "companies": new_companies, **links})
 
 
 def merged_bridge(log: AppendLog) -> DataFrame:

@@ -175,13 +175,12 @@ def clean_relationships(inventor_raw: DataFrame, assignee_raw: DataFrame) -> Dat
 
 
 def inventor_links(inventor_raw: DataFrame) -> DataFrame:
-    """Distinct (patent_id, inventor_id), both non-null: exactly the pairs of
-    the bridge rows that have an inventor, without the assignee fan-out."""
+    """(patent_id, inventor_id) of every raw row with both: made distinct, exactly
+    the pairs of the bridge rows that have an inventor, without the assignee fan-out."""
     return (
         inventor_raw.where(F.col("patent_id").isNotNull() & F.col("inventor_id").isNotNull())
         .select(stripped_patent_id("patent_id").alias("patent_id"), "inventor_id")
         .where(F.col("patent_id").isNotNull())
-        .distinct()
     )
 
 

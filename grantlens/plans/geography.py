@@ -69,9 +69,10 @@ def top_countries_known(data: PatentData, limit: int = 20) -> DataFrame:
 
 
 def approx_country_counts(data: PatentData, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patents for every country (HyperLogLog++ sketches
-    merged map-side: no shuffle of patent ids)."""
-    links = data.inventor_links.join(data.inventors.select("inventor_id", "country"), "inventor_id")
+    """Approximate distinct patents for every country. Repeated links don't change a
+    HyperLogLog++ sketch, so they are not made distinct first."""
+    rows = clean.inventor_links(data.raw("inventor_raw")) if data.is_raw else data.inventor_links
+    links = rows.join(data.inventors.select("inventor_id", "country"), "inventor_id")
     return (
         links.where(~F.col("country").isin(list(_PLACEHOLDERS)))
         .groupBy("country")
@@ -169,7 +170,7 @@ def country_decade_matrix(data: PatentData, top: int = 12, decades: tuple[int, .
         data.patents.where(F.col("year").isNotNull()).select("patent_id", decade(F.col("year")).alias("decade")),
         "patent_id",
     )
-    cells = dated.groupBy("country", "decade").agg(F.count_distinct("patent_id").alias("cell"))
+    cells = dated.groupBy("country", "decade").agg(F.count(F.lit(1)).alias("cell"))
     chosen = top_k(
         cells.groupBy("country").agg(F.sum("cell").alias("_sum")), [F.desc("_sum"), F.asc("country")], top
     )

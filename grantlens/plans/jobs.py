@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.operators import global_position, with_position
@@ -167,26 +167,34 @@ def capped_tables(data: PatentData, n: int = 500_000) -> dict[str, DataFrame]:
 
     Entities keep the rows whose source raw row came first; the bridge keeps
     the first rows by raw patent id, inventor pair position, assignee pair
-    position. Positions are numbered without a single-task window.
+    position. The cut-offs are found on the order columns alone, and only rows
+    before them are built; a raw patent id has a bridge row at least, so the first
+    ``n`` ids hold the first ``n`` rows.
     """
     patents = clean.clean_patents(data.raw("patent_raw"), data.raw("abstract_raw"), keep_order=True)
     inventors = clean.clean_inventors(data.raw("inventor_raw"), data.raw("location_raw"), keep_order=True)
     companies = clean.clean_companies(data.raw("assignee_raw"), keep_order=True)
     inv = clean.inventor_pairs(data.raw("inventor_raw"), with_order=True)
     asg = clean.assignee_pairs(data.raw("assignee_raw"), with_order=True)
-    bridge = inv.join(asg, "raw_id", "full_outer")
     bridge_order = [F.asc("raw_id"), F.asc_nulls_first("inventor_id_ord"), F.asc_nulls_first("company_id_ord")]
 
-    def cap(df: DataFrame, order: list[Column]) -> DataFrame:
-        return global_position(df, order, "_pos").where(F.col("_pos") <= n).drop("_pos")
+    def last_kept(df: DataFrame, column: str) -> DataFrame:
+        placed = global_position(df.select(column), [F.asc(column)], "_pos")
+        return F.broadcast(placed.where(F.col("_pos") <= n).agg(F.max(column).alias("_last")))
 
-    relationships = cap(bridge, bridge_order).select(
+    def cap(df: DataFrame) -> DataFrame:
+        return df.crossJoin(last_kept(df, ORDER_COL)).where(F.col(ORDER_COL) <= F.col("_last"))
+
+    last_id = last_kept(inv.select("raw_id").union(asg.select("raw_id")).distinct(), "raw_id")
+    sides = [side.crossJoin(last_id).where(F.col("raw_id") <= F.col("_last")).drop("_last") for side in (inv, asg)]
+    bridge = global_position(sides[0].join(sides[1], "raw_id", "full_outer"), bridge_order, "_pos")
+    relationships = bridge.where(F.col("_pos") <= n).select(
         clean.stripped_patent_id().alias("patent_id"), "inventor_id", "company_id"
     )
     return {
-        "patents": _conform(cap(patents, [F.asc(ORDER_COL)]), "patents"),
-        "inventors": _conform(cap(inventors, [F.asc(ORDER_COL)]), "inventors"),
-        "companies": _conform(cap(companies, [F.asc(ORDER_COL)]), "companies"),
+        "patents": _conform(cap(patents), "patents"),
+        "inventors": _conform(cap(inventors), "inventors"),
+        "companies": _conform(cap(companies), "companies"),
         "relationships": _conform(relationships, "relationships"),
         "categories": _conform(data.categories, "categories"),
     }

@@ -30,22 +30,25 @@ class PatentData:
         extracts: dict[str, DataFrame | None] | None = None,
         tables: dict[str, DataFrame] | None = None,
         source_dir: str | None = None,
+        files: dict[str, str] | None = None,
     ):
         if sum(x is not None for x in (extracts, tables, source_dir)) != 1:
             raise ValueError("give raw extracts, a source folder or clean tables")
         self.spark = spark
         self.source_dir = source_dir
+        self.files = files or {}
         self.extracts = dict(extracts or {})
         self.tables = tables or {}
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str) -> PatentData:
+    def read(cls, spark: SparkSession, source_dir: str, files: dict[str, str] | None = None) -> PatentData:
         """Derive everything from the raw extracts under ``source_dir``; each
         extract is opened when a table first needs it. Required extracts must
-        exist."""
-        data = cls(spark, source_dir=source_dir)
+        exist. ``files`` gives the paths of extracts stored under other names, as
+        ``{"patent_raw": "g_patent.tsv"}``; relative ones are under ``source_dir``."""
+        data = cls(spark, source_dir=source_dir, files=files)
         for name in ("patent_raw", "abstract_raw", "inventor_raw", "location_raw", "assignee_raw"):
-            if locate_extract(spark, source_dir, name) is None:
+            if locate_extract(spark, source_dir, name, data.files) is None:
                 raise FileNotFoundError(f"raw extract {name!r} not found under {source_dir}")
         return data
 
@@ -61,7 +64,7 @@ class PatentData:
 
     def raw(self, name: str) -> DataFrame | None:
         if name not in self.extracts and self.source_dir is not None and name in RAW_COLUMNS:
-            self.extracts[name] = read_extract(self.spark, self.source_dir, name)
+            self.extracts[name] = read_extract(self.spark, self.source_dir, name, files=self.files)
         return self.extracts.get(name)
 
     def raw_extended(self, name: str, needed: tuple[str, ...]) -> DataFrame:
@@ -69,7 +72,7 @@ class PatentData:
         counts, gender codes, ...). Analyses of those columns need the raw
         extracts: the clean tables do not carry them."""
         if self.source_dir is not None:
-            df = read_extract(self.spark, self.source_dir, name, keep_extra=True)
+            df = read_extract(self.spark, self.source_dir, name, keep_extra=True, files=self.files)
         else:
             df = self.extracts.get(name)
         if df is None or any(c not in df.columns for c in needed):
@@ -88,6 +91,14 @@ class PatentData:
             return self.tables["patents"]
         return clean.clean_patents(self.raw("patent_raw"), self.raw("abstract_raw"))
 
+    def patents_for(self, ids: DataFrame) -> DataFrame:
+        """Clean patent rows of a bounded list of ids."""
+        ids = F.broadcast(ids.select(F.col("patent_id").alias("_wanted")))
+        if not self.is_raw:
+            return self.patents.join(ids, F.col("patent_id") == F.col("_wanted"), "left_semi")
+        raw = self.raw("patent_raw").join(ids, clean.stripped_patent_id("patent_id") == F.col("_wanted"), "left_semi")
+        return clean.clean_patents(raw, self.raw("abstract_raw"))
+
     @cached_property
     def inventors(self) -> DataFrame:
         if not self.is_raw:
@@ -150,7 +161,7 @@ class PatentData:
         """Distinct (patent_id, inventor_id) of bridge rows with an inventor."""
         if not self.is_raw:
             return self._distinct_links("inventor_id")
-        return clean.inventor_links(self.raw("inventor_raw"))
+        return clean.inventor_links(self.raw("inventor_raw")).distinct()
 
     @cached_property
     def company_links(self) -> DataFrame:
@@ -179,15 +190,40 @@ class PatentData:
             )
         return clean.weighted_company_rows(self.raw("inventor_raw"), self.raw("assignee_raw"))
 
+    def with_entity(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` whose inventor or company id has an entity. Raw extracts give one
+        to every linked id; stored tables, such as a capped load's, may lack some."""
+        if self.is_raw:
+            return rows
+        entities = self.inventors if key == "inventor_id" else self.companies
+        return rows.join(entities.select(key), key, "left_semi")
+
     @cached_property
-    def full_bridge_rows(self) -> DataFrame:
-        """Bridge rows with both an inventor and a company (repeats kept)."""
+    def fully_linked_patents(self) -> DataFrame:
+        """Ids of patents that have a bridge row with an inventor and a company."""
+        if not self.is_raw:
+            return self.full_bridge_rows().select("patent_id").distinct()
+        inv = self.raw("inventor_raw").where("patent_id IS NOT NULL AND inventor_id IS NOT NULL")
+        asg = self.raw("assignee_raw").where("patent_id IS NOT NULL AND assignee_id IS NOT NULL")
+        both = inv.select("patent_id").distinct().join(asg.select("patent_id").distinct(), "patent_id", "left_semi")
+        return both.select(clean.stripped_patent_id("patent_id").alias("patent_id"))
+
+    def full_bridge_rows(self, patents: DataFrame | None = None) -> DataFrame:
+        """Bridge rows with both an inventor and a company (repeats kept), of a
+        bounded list of ``patents`` if given."""
+        ids = None if patents is None else F.broadcast(patents.select(F.col("patent_id").alias("_wanted")))
+
+        def of_patents(rows: DataFrame) -> DataFrame:
+            own = clean.stripped_patent_id("patent_id") if self.is_raw else F.col("patent_id")
+            return rows if ids is None else rows.join(ids, own == F.col("_wanted"), "left_semi")
+
         if not self.is_raw:
-            return self.relationships.where(
-                F.col("inventor_id").isNotNull() & F.col("company_id").isNotNull()
+            rows = of_patents(self.relationships)
+            return self.with_entity(self.with_entity(rows, "inventor_id"), "company_id").select(
+                "patent_id", "inventor_id", "company_id"
             )
-        inv = clean.inventor_pairs(self.raw("inventor_raw")).where(F.col("inventor_id").isNotNull())
-        asg = clean.assignee_pairs(self.raw("assignee_raw")).where(F.col("company_id").isNotNull())
+        inv = clean.inventor_pairs(of_patents(self.raw("inventor_raw"))).where(F.col("inventor_id").isNotNull())
+        asg = clean.assignee_pairs(of_patents(self.raw("assignee_raw"))).where(F.col("company_id").isNotNull())
         return inv.join(asg, "raw_id").select(
             clean.stripped_patent_id().alias("patent_id"), "inventor_id", "company_id"
         )

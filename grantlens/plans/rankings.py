@@ -16,10 +16,14 @@ from grantlens.operators.ranking import int_div
 from grantlens.operators import (
     dense_rank_of,
     global_position,
+    group_ranks,
+    histogram,
     ntile_of_position,
     rank_within,
     share_of_total,
+    tie_positions,
     top_k,
+    value_ranks,
     with_position,
 )
 from grantlens.plans.clean import CLEAN_TABLES_SQL
@@ -35,7 +39,7 @@ def _by_count(id_col: str) -> list:
 def top_inventor_rows(data: PatentData, limit: int = 20) -> DataFrame:
     """The ``limit`` inventors with most distinct patents (ties by id) as
     (inventor_id, name, country, patent_count)."""
-    top = top_k(data.inventor_counts, _by_count("inventor_id"), limit)
+    top = top_k(data.with_entity(data.inventor_counts, "inventor_id"), _by_count("inventor_id"), limit)
     names = data.inventors_for(top)
     return names.join(F.broadcast(top), "inventor_id").select(
         "inventor_id", "name", "country", "patent_count"
@@ -53,7 +57,7 @@ def top_inventors(data: PatentData, limit: int = 20) -> DataFrame:
 def top_company_rows(data: PatentData, limit: int = 20) -> DataFrame:
     """The ``limit`` company ids with most distinct patents (ties by id) as
     (company_id, name, patent_count)."""
-    top = top_k(data.company_counts, _by_count("company_id"), limit)
+    top = top_k(data.with_entity(data.company_counts, "company_id"), _by_count("company_id"), limit)
     names = data.companies_for(top)
     return names.join(F.broadcast(top), "company_id").select("company_id", "name", "patent_count")
 
@@ -67,21 +71,23 @@ def patent_details(data: PatentData, limit: int = 100) -> DataFrame:
     """Bridge rows with both an inventor and a company, joined to patents,
     inventors and companies; newest year first (null years last), then ids.
 
-    Every bridge id exists in its entity table, so only the patents join can
-    drop rows: the limit is applied after that join and the names are looked
-    up for the kept rows only.
+    Every patent with both kinds of link has a row, so the newest ``limit`` of them
+    hold the answer: only their links are combined, and titles and names are looked
+    up for the rows that stay.
     """
-    rows = data.full_bridge_rows
-    order = [F.desc_nulls_last("year"), F.asc("patent_id"), F.asc("inventor_id"), F.asc("company_id")]
-    top = top_k(
-        rows.join(data.patents.select("patent_id", "title", "year"), "patent_id"), order, limit
-    )
+    newest_first = [F.desc_nulls_last("year"), F.asc("patent_id")]
+    linked = data.patents.select("patent_id", "year").join(data.fully_linked_patents, "patent_id", "left_semi")
+    newest = top_k(linked, newest_first, limit)
+    order = [*newest_first, F.asc("inventor_id"), F.asc("company_id")]
+    top = top_k(data.full_bridge_rows(newest).join(F.broadcast(newest), "patent_id"), order, limit)
+    titles = data.patents_for(newest).select("patent_id", "title")
     inventors = data.inventors_for(top).select(
         "inventor_id", F.col("name").alias("inventor_name"), F.col("country").alias("inventor_country")
     )
     companies = data.companies_for(top).select("company_id", F.col("name").alias("company_name"))
     return (
         F.broadcast(top)
+        .join(titles, "patent_id")
         .join(inventors, "inventor_id")
         .join(companies, "company_id")
         .transform(sort_bounded, *order)
@@ -101,7 +107,7 @@ def above_average_inventors(data: PatentData, limit: int = 50) -> DataFrame:
     above = counts.crossJoin(F.broadcast(stats)).where(
         F.col("patent_count") * F.col("_inventors") > F.col("_total")
     )
-    top = top_k(above, _by_count("inventor_id"), limit)
+    top = top_k(data.with_entity(above, "inventor_id"), _by_count("inventor_id"), limit)
     names = data.inventors_for(top)
     return (
         names.join(F.broadcast(top), "inventor_id")
@@ -115,15 +121,19 @@ def above_average_inventors(data: PatentData, limit: int = 50) -> DataFrame:
     )
 
 
-def _ranked_inventors(data: PatentData) -> DataFrame:
-    ranked = (
-        data.inventor_counts.join(data.inventors, "inventor_id")
-        .where(F.col("country") != UNKNOWN)
-        .select("inventor_id", "country", "name", "patent_count")
-    )
+def _placed_inventors(data: PatentData, *columns: str) -> DataFrame:
+    """(inventor_id, country, patent_count, *columns) of inventors whose country is
+    not exactly 'Unknown'."""
+    inventors = data.inventors.where(F.col("country") != UNKNOWN).select("inventor_id", "country", *columns)
+    return data.inventor_counts.join(inventors, "inventor_id")
+
+
+def inventor_rankings_all(data: PatentData) -> DataFrame:
+    """Every inventor (country not exactly 'Unknown') with rank in country,
+    global dense rank and quartile by patent count."""
+    ranked = global_position(_placed_inventors(data, "name"), _by_count("inventor_id"), "_position")
     ranked = rank_within(ranked, "country", "patent_count", "country_rank")
     ranked = dense_rank_of(ranked, "patent_count", "global_rank")
-    ranked = global_position(ranked, _by_count("inventor_id"), "_position")
     total = ranked.agg(F.count(F.lit(1)).alias("_n"))
     return ranked.crossJoin(F.broadcast(total)).select(
         "inventor_id",
@@ -136,20 +146,26 @@ def _ranked_inventors(data: PatentData) -> DataFrame:
     )
 
 
-def inventor_rankings_all(data: PatentData) -> DataFrame:
-    """Every inventor (country not exactly 'Unknown') with rank in country,
-    global dense rank and quartile by patent count."""
-    return _ranked_inventors(data)
-
-
 def inventor_rankings(data: PatentData, limit: int = 200) -> DataFrame:
     """The ranked inventors ordered by country, country rank and id, cut to
-    ``limit`` rows, so only the alphabetically first countries appear."""
-    return top_k(
-        _ranked_inventors(data),
-        [F.asc("country"), F.asc("country_rank"), F.asc("inventor_id")],
-        limit,
-    ).select("country", "name", "patent_count", "country_rank", "global_rank", "quartile")
+    ``limit`` rows, so only the alphabetically first countries appear.
+
+    The rows are chosen first; their ranks come from a histogram of patent counts,
+    so no other inventor is sorted or named."""
+    placed = _placed_inventors(data)
+    chosen = top_k(placed, [F.asc("country"), F.desc("patent_count"), F.asc("inventor_id")], limit)
+    cells = histogram(placed, "country", "patent_count")
+    position = F.col("_above") + F.col("_tie")
+    return (
+        F.broadcast(chosen)
+        .join(group_ranks(cells, "country", "patent_count", "country_rank"), ["country", "patent_count"])
+        .join(value_ranks(cells, "patent_count", "global_rank"), "patent_count")
+        .join(tie_positions(chosen, placed, "patent_count", "inventor_id", "_tie"), "inventor_id")
+        .join(data.inventors_for(chosen).select("inventor_id", "name"), "inventor_id")
+        .withColumn("quartile", ntile_of_position(position, F.col("_total"), 4))
+        .transform(sort_bounded, "country", "country_rank", "inventor_id")
+        .select("country", "name", "patent_count", "country_rank", "global_rank", "quartile")
+    )
 
 
 def top_companies_by_name(data: PatentData, limit: int = 5) -> DataFrame:

@@ -48,8 +48,17 @@ def _file_rank(df: DataFrame, path_col: Column) -> tuple[DataFrame, Column]:
     )
 
 
-def locate_extract(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str] | None:
+def locate_extract(
+    spark: SparkSession, source_dir: str, name: str, files: dict[str, str] | None = None
+) -> tuple[str, str] | None:
+    """Path and format of an extract, or ``None``. A path given in ``files`` must exist."""
     base = source_dir.rstrip("/")
+    if files and name in files:
+        given = files[name]
+        path = given if given.startswith("/") or re.match(_URI_PREFIX, given) else f"{base}/{given}"
+        if not path_exists(spark, path):
+            raise FileNotFoundError(path)
+        return path, "tsv" if re.search(r"\.(tsv|txt)(\.\w+)?$", path) else "parquet"
     for suffix, fmt in ((".parquet", "parquet"), (".tsv", "tsv"), ("", "parquet")):
         path = f"{base}/{name}{suffix}"
         if path_exists(spark, path):
@@ -65,16 +74,18 @@ def read_extract(
     optional: bool | None = None,
     multiline: bool = True,
     keep_extra: bool = False,
+    files: dict[str, str] | None = None,
 ) -> DataFrame | None:
     """Read one raw extract as text with null tokens mapped to null and ``_ord``.
 
     A missing required extract raises ``FileNotFoundError``; a missing optional
     one (``cpc_raw`` by default) returns ``None``. ``keep_extra`` adds the
-    further documented columns the extract has.
+    further documented columns the extract has. ``files`` maps extract names to
+    paths where they differ from ``<name>.parquet`` and ``<name>.tsv``.
     """
     columns = tuple(columns or RAW_COLUMNS[name])
     optional = name in OPTIONAL_EXTRACTS if optional is None else optional
-    found = locate_extract(spark, source_dir, name)
+    found = locate_extract(spark, source_dir, name, files)
     if found is None:
         if optional:
             return None

@@ -106,9 +106,11 @@ class AppendLog:
     def is_applied(self, key: str) -> bool:
         return path_exists(self.spark, f"{self.root}/_log/{key}")
 
-    def parts(self, table: str) -> list[str]:
+    def parts(self, table: str, after: str = "") -> list[str]:
         found = []
         for key in self._markers():
+            if key <= after:
+                continue
             text = read_text_file(self.spark, f"{self.root}/_log/{key}")
             entry = json.loads(text) if text else {}
             if table in entry.get("parts", {}):
@@ -126,8 +128,9 @@ class AppendLog:
             self.spark, f"{self.root}/_log/{key}", json.dumps({"parts": written, "meta": meta or {}}, sort_keys=True)
         )
 
-    def read(self, table: str, schema) -> DataFrame:
-        paths = self.parts(table)
+    def read(self, table: str, schema, after: str = "") -> DataFrame:
+        """The union of the parts of ``table``, of batches with keys beyond ``after``."""
+        paths = self.parts(table, after)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

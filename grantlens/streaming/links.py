@@ -3,26 +3,17 @@ patent-inventor-company bridge."""
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-from itertools import product
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from grantlens.plans.batches import merged_bridge, new_links
 from grantlens.plans.clean import CLEAN_TABLES_SQL, stripped_patent_id
-from grantlens.sources.tables import AppendLog
-from grantlens.streaming.patents import _run
+from grantlens.sources.tables import AppendLog, TableStore
+from grantlens.streaming.patents import commit_batches
 from grantlens.streaming.source import stream_extract
 
+_COUNTS = "inventor_id string, patent_count long, _batch string"
 
-# The per-key state functions run in Python workers; ship this module's code
-# with them so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def stream_inventor_counts(
     spark: SparkSession, source_dir: str, target: str, max_files_per_trigger: int | None = None
@@ -31,8 +22,8 @@ def stream_inventor_counts(
 
     Distinct (inventor, patent) pairs are kept by streaming deduplication and
     counted by a streaming aggregation (both in the state store). Each
-    micro-batch's updated counts are committed as one batch of an append log;
-    the result keeps each inventor's count from its latest batch."""
+    micro-batch commits its updated counts; after a run the new updates are merged
+    into a table with one row for each inventor, which readers use."""
     raw = stream_extract(spark, source_dir, "inventor_raw", max_files_per_trigger)
     pairs = (
         raw.where(F.col("inventor_id").isNotNull() & F.col("patent_id").isNotNull())
@@ -41,105 +32,41 @@ def stream_inventor_counts(
         .dropDuplicates(["inventor_id", "patent_id"])
     )
     counts = pairs.groupBy("inventor_id").agg(F.count(F.lit(1)).alias("patent_count"))
-    log = AppendLog(spark, f"{target}/updates")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        if not log.is_applied(key):
-            log.append(key, {"counts": batch.withColumn("_batch", F.lit(batch_id).cast("long"))})
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{target}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    updates = log.read("counts", "inventor_id string, patent_count long, _batch long")
-    return updates.groupBy("inventor_id").agg(
-        F.max_by("patent_count", "_batch").cast("long").alias("patent_count")
-    )
-
-
-_BRIDGE_ROWS = "raw_id string, inventor_id string, company_id string, version long"
-
-
-def _bridge_for_patent(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the distinct inventor and company ids of one raw patent id in
-    state; when new ones arrive, emit the patent's complete set of bridge rows
-    with a higher version (a missing side is one null)."""
-    if state.exists:
-        inventors, companies, version = json.loads(state.get[0]), json.loads(state.get[1]), state.get[2]
-    else:
-        inventors, companies, version = [], [], 0
-    changed = False
-    for rows in batches:
-        for side, value in zip(rows["side"], rows["id"]):
-            value = None if pd.isna(value) else value
-            seen = inventors if side == "i" else companies
-            if value not in seen:
-                seen.append(value)
-                changed = True
-    if not changed:
-        return
-    version += 1
-    state.update((json.dumps(inventors), json.dumps(companies), version))
-    pairs = list(product(inventors or [None], companies or [None]))
-    yield pd.DataFrame(
-        {
-            "raw_id": [key[0]] * len(pairs),
-            "inventor_id": [p[0] for p in pairs],
-            "company_id": [p[1] for p in pairs],
-            "version": [version] * len(pairs),
-        }
-    )
+    log, store = AppendLog(spark, f"{target}/updates"), TableStore(spark, f"{target}/current")
+    commit_batches(counts, log, target, lambda batch: {"counts": batch}, mode="update")
+
+    current = store.read_parquet("counts") if store.current_run() else spark.createDataFrame([], _COUNTS)
+    merged = current.agg(F.max("_batch")).first()[0] or ""
+    latest = log.applied()[-1:]
+    if latest and latest[0] > merged:
+        new = log.read("counts", "inventor_id string, patent_count long", after=merged)
+        # Counts only grow, so an inventor's largest count is the latest one.
+        rows = current.select("inventor_id", "patent_count").unionByName(new)
+        rows = rows.groupBy("inventor_id").agg(F.max("patent_count").alias("patent_count"))
+        run = store.new_run()
+        current = run.write_parquet("counts", rows.withColumn("_batch", F.lit(latest[0])))
+        run.commit()
+    return current.select("inventor_id", "patent_count")
 
 
 def stream_relationships(
     spark: SparkSession, source_dir: str, target: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The bridge, maintained as inventor and assignee rows arrive on two
-    streams. State is per raw patent id; each change re-emits that patent's
-    rows with a new version, committed per micro-batch; the result keeps each
-    patent's latest version, so a null-side row disappears once the other
-    side arrives."""
+    """The bridge, maintained as inventor and assignee rows arrive on two streams.
+    Each micro-batch commits its new pairs and the rows they create against all
+    pairs seen so far; a patent with pairs on one side only has null on the other."""
     inv = stream_extract(spark, source_dir, "inventor_raw", max_files_per_trigger)
     asg = stream_extract(spark, source_dir, "assignee_raw", max_files_per_trigger)
-    sides = inv.where(F.col("patent_id").isNotNull()).select(
-        F.col("patent_id").alias("raw_id"), F.lit("i").alias("side"), F.col("inventor_id").alias("id")
-    ).unionByName(
-        asg.where(F.col("patent_id").isNotNull()).select(
-            F.col("patent_id").alias("raw_id"), F.lit("a").alias("side"), F.col("assignee_id").alias("id")
-        )
-    )
-    rows = sides.groupBy("raw_id").applyInPandasWithState(
-        _bridge_for_patent,
-        _BRIDGE_ROWS,
-        "inventors string, companies string, version long",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    log = AppendLog(spark, f"{target}/versions")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        if not log.is_applied(key):
-            log.append(key, {"rows": batch})
-
-    query = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{target}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    versions = log.read("rows", _BRIDGE_ROWS)
-    latest = versions.groupBy("raw_id").agg(F.max("version").alias("version"))
-    return versions.join(latest, ["raw_id", "version"]).select(
-        stripped_patent_id().alias("patent_id"), "inventor_id", "company_id"
-    )
+    inv = inv.select(F.col("patent_id").alias("raw_id"), F.lit("inventor").alias("side"), F.col("inventor_id").alias("id"))
+    asg = asg.select(F.col("patent_id").alias("raw_id"), F.lit("company").alias("side"), F.col("assignee_id").alias("id"))
+    log = AppendLog(spark, f"{target}/links")
+
+    def parts(batch: DataFrame) -> dict[str, DataFrame]:
+        pairs = lambda side: batch.where(F.col("side") == side).select("raw_id", F.col("id").alias(f"{side}_id")).distinct()
+        return new_links(log, pairs("inventor"), pairs("company"))
+
+    commit_batches(inv.unionByName(asg).where("raw_id IS NOT NULL"), log, target, parts)
+    return merged_bridge(log)
 
 
 def run_stream_inventor_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,68 +1,44 @@
 """Streaming grant records: first-arrival deduplication, clean patents and
 per-year counts.
 
-Deduplication is a keyed stateful operator: its state is one flag per patent
-id in the state store (partitioned by id, checkpointed with the query), and
-within one micro-batch the earliest row (file path, then position) wins. The
-per-key function only sees the rows of one patent in one micro-batch.
+Each micro-batch keeps the earliest row (file path, then position) of every patent
+id that earlier ones did not bring, and commits the result once.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from grantlens.plans.clean import CLEAN_TABLES_SQL, finish_patents, first_abstracts, stripped_patent_id
+from grantlens.plans.batches import new_grants, with_abstracts
+from grantlens.plans.clean import CLEAN_TABLES_SQL
+from grantlens.schemas import PATENTS
 from grantlens.sources.raw import read_extract
 from grantlens.sources.tables import AppendLog
 from grantlens.streaming.source import stream_extract
 
-# The per-key state functions run in Python workers; ship this module's code
-# with them so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_GRANT_SCHEMA = (
-    "patent_id string, raw_id string, patent_type string, patent_date string, "
-    "patent_title string, _file string, _row long"
-)
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of a patent id the first time the id is seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    state.update((True,))
-    yield rows.sort_values(["_file", "_row"], kind="stable").head(1)
+def commit_batches(
+    stream: DataFrame, log: AppendLog, target: str, parts: Callable[[DataFrame], dict[str, DataFrame]], mode: str = "append"
+) -> None:
+    """Process what is available and stop. Each micro-batch is one commit of ``log``
+    that holds ``parts(batch)``; a repeated one is skipped."""
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        key = f"{batch_id:012d}"
+        if not log.is_applied(key):
+            log.append(key, parts(batch))
 
-def first_grants(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the first grant row of every stripped patent id."""
-    raw = stream_extract(spark, source_dir, "patent_raw", max_files_per_trigger)
-    prepared = raw.select(
-        stripped_patent_id("patent_id").alias("patent_id"),
-        F.col("patent_id").alias("raw_id"),
-        "patent_type",
-        "patent_date",
-        "patent_title",
-        "_file",
-        "_row",
-    ).where(F.col("patent_id").isNotNull())
-    return prepared.groupBy("patent_id").applyInPandasWithState(
-        _first_arrival, _GRANT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    query = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{target}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-
-
-def _run(query) -> None:
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def stream_clean_patents(
@@ -71,26 +47,18 @@ def stream_clean_patents(
     target: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Clean grant records as they arrive into an append-only patents table
-    (Parquet sink, exactly once with the query checkpoint). Processes what is
-    available, stops, and returns the table; rerunning resumes from the
-    checkpoint."""
-    abstracts = first_abstracts(read_extract(spark, source_dir, "abstract_raw")).withColumnRenamed(
-        "patent_id", "raw_id"
-    )
-    grants = first_grants(spark, source_dir, max_files_per_trigger)
-    cleaned = finish_patents(grants.join(abstracts, "raw_id", "left"))
-    out = f"{target}/patents"
-    query = (
-        cleaned.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{target}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(out)
+    """Clean grant records as they arrive into an insert-only patents table.
+    Processes what is available, stops, and returns the table; rerunning resumes
+    from the checkpoint."""
+    raw = stream_extract(spark, source_dir, "patent_raw", max_files_per_trigger)
+    abstracts = read_extract(spark, source_dir, "abstract_raw")
+    log = AppendLog(spark, f"{target}/grants")
+
+    def parts(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"patents": with_abstracts(new_grants(log, batch, F.struct("_file", "_row")), abstracts)}
+
+    commit_batches(raw, log, target, parts)
+    return log.read("patents", PATENTS)
 
 
 def stream_yearly_counts(
@@ -103,26 +71,18 @@ def stream_yearly_counts(
 ) -> DataFrame:
     """Patents per grant year, maintained as grant records arrive.
 
-    Each micro-batch adds the per-year counts of its newly seen patents as one
-    committed batch of an append log (a retried batch is skipped once
-    committed); the result table sums the committed deltas."""
-    grants = first_grants(spark, source_dir, max_files_per_trigger)
-    year = F.year(F.try_to_date(F.col("patent_date"), "yyyy-M-d")).cast("int")
-    deltas = grants.select(year.alias("year")).where(F.col("year").isNotNull())
+    Each micro-batch commits its new patent ids and their per-year counts; the
+    result sums the counts."""
+    raw = stream_extract(spark, source_dir, "patent_raw", max_files_per_trigger)
     log = AppendLog(spark, f"{target}/deltas")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        if not log.is_applied(key):
-            log.append(key, {"yearly": batch.groupBy("year").agg(F.count(F.lit(1)).alias("patent_count"))})
+    def parts(batch: DataFrame) -> dict[str, DataFrame]:
+        new = new_grants(log, batch, F.struct("_file", "_row"))
+        years = new.select(F.year(F.try_to_date("patent_date", "yyyy-M-d")).cast("int").alias("year"))
+        yearly = years.where("year IS NOT NULL").groupBy("year").agg(F.count(F.lit(1)).alias("patent_count"))
+        return {"patents": new.select("patent_id"), "yearly": yearly}
 
-    query = (
-        deltas.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{target}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    commit_batches(raw, log, target, parts)
     yearly = log.read("yearly", "year int, patent_count long")
     return (
         yearly.where(F.col("year").between(y0, y1))

@@ -71,7 +71,8 @@ def test_held_out_labels_are_not_used_for_training(spark, sf001):
     labelled = section_model.labelled_patents(data)
     trained_on = labelled.where(~section_model.is_held_out(F.col("patent_id"))).count()
     assert trained_on < labelled.count()
-    assert model.stages[-1].numClasses <= len(section_model.SECTIONS)
+    classifier = next(stage for stage in model.stages if hasattr(stage, "numClasses"))
+    assert classifier.numClasses <= len(section_model.SECTIONS)
 
 
 def test_approx_country_counts_within_tolerance(spark, sf001):
