@@ -104,7 +104,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
 
 def _block_links(threshold: int) -> Callable[[pa.Table], pa.Table]:
-    """Links of a block's ``apart`` rows with its other rows in other components."""
+    """Links of a block's ``apart`` rows with its other rows, one for each other
+    component, which is enough to join them."""
 
     def run(block: pa.Table) -> pa.Table:
         apart = block["apart"].to_numpy()
@@ -118,7 +119,8 @@ def _block_links(threshold: int) -> Callable[[pa.Table], pa.Table]:
             own[codes[starts[i] : starts[i] + sizes[i]]] = True
             shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
             near = 100 * shared >= threshold * (sizes + sizes[i] - shared)
-            links += [(i, j) for j in np.flatnonzero(near & ~apart & (component != component[i]))]
+            others = np.flatnonzero(near & ~apart & (component != component[i]))
+            links += [(i, j) for j in others[np.unique(component[others], return_index=True)[1]]]
         ids, pairs = block["id"], np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"src": ids.take(pairs[:, 0]), "dst": ids.take(pairs[:, 1])})
 
