@@ -24,6 +24,8 @@ WINDOW = 2048
 #: Open windows of a task; their token ids are held in memory.
 MOST_OPEN = 4096
 END_ID = 1
+#: Tokens outside the ranks; a text that spells one out gets its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 Piece = tuple[int, int, np.ndarray]  # document's number in the batch store, first token, ids
@@ -106,14 +108,15 @@ def pack_documents(
     (unsigned 32-bit little-endian).
 
     A document is its byte-level BPE tokens, then ``end_id``; null and empty texts
-    are ``end_id`` alone. Repeated rows are documents of their own. Other columns
+    are ``end_id`` alone. Special tokens spelled out in a text count as one token each,
+    as tokenizers read them by default. Repeated rows are documents of their own. Other columns
     are not read."""
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sent = rows.sparkSession.sparkContext.broadcast(ranks)
     id_type = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens={})
+        encoder = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens=SPECIAL_TOKENS)
         packer, sequence = WindowPacker(window), TaskContext.get().partitionId() << 40
         id_arrow = None
 
@@ -137,7 +140,7 @@ def pack_documents(
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 for doc, text in zip(part[0].to_pylist(), part[1].to_pylist(), strict=True):
-                    ids = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4")
+                    ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
                     packer.add((doc, len(ids)), ids)
                 yield closed()
         packer.finish()

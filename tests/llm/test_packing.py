@@ -14,11 +14,10 @@ from grantlens.llm.packing import WindowPacker, pack_documents, read_ranks
 
 def test_round_trip(spark):
     rng = random.Random(1)
-    texts = [None, "", " ", "It's 12\n\n  é😀", "<|endoftext|>", "one", "one", "very long " * 20_000]
+    texts = [None, "", " ", "It's 12\n\n  é😀", "<|endoftext|>", "a  <|endoftext|> b<|endoftext|><|endoftext|>\n<|endoftext", "one", "one", "very long " * 20_000]
     texts += [" ".join(rng.choice(("alpha", "be's", "7", "\n")) for _ in range(rng.randrange(1500))) for _ in range(300)]
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int")
     pieces = pack_documents(docs, read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))).collect()
     found, windows = defaultdict(list), defaultdict(list)
