@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grantlens.llm.maxent import run_scores, score_texts
+from grantlens.llm.maxent import pair_model, run_scores, score_texts
 
 
 def split(text):
@@ -32,9 +32,32 @@ def test_word_frequencies(spark, head_words):
         assert abs(r.base_score - base) < 1e-6 * len(words) and r.score < 0
 
 
-def test_beats_word_frequencies_on_held_out_text(spark):
-    rows = run_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("held_out").collect()
-    assert sum(r.score for r in rows) > 0.97 * sum(r.base_score for r in rows)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_beats_word_frequencies_on_held_out_text(spark, size):
+    rows = run_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], size)).where("held_out").collect()
+    score, base = sum(r.score for r in rows), sum(r.base_score for r in rows)
+    print(f"{size}: {100 * (1 - score / base):.2f} % better")
+    assert score > 0.97 * base
+
+
+def test_rare_words_depend_on_the_words_before(spark):
+    """Words of one class and one frequency, each seen after another word only."""
+    pairs = [(f"left{i}x", f"right{i}x") for i in range(200)]
+    texts = [(0, f"{a} {b}") for a, b in pairs * 3] + [(1, "left7x right7x"), (2, "left7x right8x"), (3, "left7x so right7x"), (4, "left7x so right8x")]
+    texts += [(0, f"{a} so {b}") for a, b in pairs * 3]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") == 0).where("doc_id > 0").collect()}
+    assert score[1] > score[2] + 1 and score[3] > score[4] + 0.5
+
+
+def test_pair_model_is_a_distribution():
+    rng = np.random.default_rng(1)
+    before, words = rng.integers(0, 9, 500), rng.integers(0, 40, 500)
+    prior = np.full(51, 1 / 51)
+    every = np.arange(51)
+    for b in range(10):  # the last was never seen
+        found, _ = pair_model(np.append(before, np.full(51, b)), np.append(words, every), np.repeat([1, 0], [500, 51]), prior)
+        assert abs(found[500:].sum() - 1) < 1e-9
 
 
 def test_first_words_sum_to_one(spark):
