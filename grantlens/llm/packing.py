@@ -4,13 +4,14 @@ Each task keeps a level array: how many partially filled windows stand at each
 fill level. A document goes to the level, or into a new window, that leaves the
 sum of the squared counts smallest, which keeps all levels rare and so a fitting
 gap likely. Documents longer than a window first fill whole windows. When too many
-windows stand open, and at the end of a task, the documents in open windows are
-laid end to end and cut at the window borders, so a task pads one window at most."""
+windows stand open, and at the end of a task, the gaps of the fullest are filled with
+documents of the emptiest, which alone are cut, so a task pads one window at most."""
 
 from __future__ import annotations
 
 import base64
 import os
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,21 +69,24 @@ class WindowPacker:
             self.counts[level] += 1
 
     def level(self) -> None:
-        """Lay the documents of open windows end to end; one window stays open."""
-        left = [piece for level in reversed(self.open) for pieces in level for piece in pieces]
+        """Fill the fullest open windows from the emptiest; one window stays open."""
+        left = deque((filled, pieces) for filled in range(self.window - 1, 0, -1) for pieces in self.open[filled])
         self.counts[:] = 0
         self.open = [[] for _ in range(self.window)]
-        pieces, filled = [], 0
-        for doc, start, ids in left:
-            while len(ids):
-                part, ids = ids[: self.window - filled], ids[self.window - filled :]
+        spare: list[Piece] = []
+        while left:
+            filled, pieces = left.popleft()
+            while filled < self.window and (spare or left):
+                spare = spare or left.pop()[1]
+                doc, start, ids = spare.pop()
+                part, rest = ids[: self.window - filled], ids[self.window - filled :]
                 pieces.append((doc, start, part))
-                start, filled = start + len(part), filled + len(part)
-                if filled == self.window:
-                    self.closed.append(pieces)
-                    pieces, filled = [], 0
-        if pieces:
+                filled += len(part)
+                if len(rest):
+                    spare.append((doc, start + len(part), rest))
             self._stand(pieces, filled)
+        if spare:
+            self._stand(spare, sum(len(ids) for *_, ids in spare))
 
     def finish(self) -> None:
         self.level()

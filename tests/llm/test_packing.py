@@ -61,3 +61,12 @@ def test_open_windows_are_bounded():
     packer.finish()
     assert sum(len(ids) for w in packer.closed for *_, ids in w) == 60_000
     assert len(packer.closed) == 600
+
+
+def test_last_step_keeps_placed_documents():
+    packer = WindowPacker(window=10)
+    for doc, size in enumerate((9, 9, 9, 2)):
+        packer.add(doc, np.zeros(size, "<u4"))
+    packer.finish()
+    windows = [[(doc, start, len(ids)) for doc, start, ids in w] for w in packer.closed]
+    assert windows == [[(0, 0, 9), (3, 0, 1)], [(1, 0, 9), (3, 1, 1)], [(2, 0, 9)]]
