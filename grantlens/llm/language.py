@@ -22,6 +22,8 @@ DISCOUNT = 0.75
 ALPHABET = 1000
 #: Labelled texts of a language that its model is learned from (in expectation).
 MOST_TEXTS = 2500
+#: Texts that a language keeps for its model before others are set aside.
+LEAST_TEXTS = 10
 UNKNOWN = "und"
 _OTHER = re.compile(r"[\W\d_]+")
 
@@ -124,13 +126,16 @@ class LanguageModels:
 
 def train_languages(labelled: DataFrame, most_texts: int = MOST_TEXTS) -> LanguageModels:
     """Models from rows of id, text and lang, none of them null. A hash of the id
-    picks about ``most_texts`` of each language; a tenth of them calibrates."""
+    picks about ``most_texts`` of each language; a tenth of them calibrates, unless
+    that leaves fewer than LEAST_TEXTS to learn from."""
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModels({})
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, most_texts / n))])
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.withColumn("place", draw / shares[F.col("lang")]).where("place < 1")
+    kept = sample.groupBy("lang").agg(F.count_if(F.col("place") < 0.9).alias("n")).collect()
+    aside = (F.col("place") >= 0.9) & F.col("lang").isin([r.lang for r in kept if r.n >= LEAST_TEXTS])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +146,7 @@ def train_languages(labelled: DataFrame, most_texts: int = MOST_TEXTS) -> Langua
                 found, counts = np.unique(np.concatenate(runs), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(counts)], ["lang", "run", "n"])
 
-    counted = sample.where("place < 0.9 OR place IS NULL").select("lang", "text").mapInArrow(count, "lang string, run long, n long")
+    counted = sample.where(~aside).select("lang", "text").mapInArrow(count, "lang string, run long, n long")
     table = counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
     models = {}
     for lang, part in table.groupby("lang"):
@@ -155,8 +160,8 @@ def train_languages(labelled: DataFrame, most_texts: int = MOST_TEXTS) -> Langua
     def entropies(texts: pa.Array) -> pa.Array:
         return pa.array([sent.value.entropies(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
 
-    aside = sample.where("place >= 0.9").select("lang", entropies("text").alias("bits")).collect()
-    trained.calibrate([(r.lang, np.array(r.bits)) for r in aside if r.bits])
+    measured = sample.where(aside).select("lang", entropies("text").alias("bits")).collect()
+    trained.calibrate([(r.lang, np.array(r.bits)) for r in measured if r.bits])
     return trained
 
 

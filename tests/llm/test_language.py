@@ -36,3 +36,8 @@ def test_odd_texts_and_rejection(spark):
     assert [found[i].language for i in range(5)] == ["und", "und", "und", "b", "a"]
     assert found[3].accepted and found[6].language == "b" and not found[5].accepted and not found[0].accepted
     assert train_languages(spark.createDataFrame([], "id long, text string, lang string")).predict("abc")[0] == "und"
+
+
+def test_languages_with_one_text_have_models(spark):
+    labelled = spark.createDataFrame([(i, f"some words {i}", f"l{i:02}") for i in range(60)], "id long, text string, lang string")
+    assert train_languages(labelled).languages == [f"l{i:02}" for i in range(60)]
