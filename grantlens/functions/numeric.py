@@ -46,9 +46,9 @@ def decade_label(year: Column) -> Column:
 
 
 def signed_percent_label(x: Column) -> Column:
-    """Explicit sign, one decimal and a percent sign: '+12.5%', '-3.0%'. What rounds
-    to zero is '+0.0%'."""
-    return F.format_string("%+.1f%%", F.when(F.round(x, 1) == 0, F.lit(0.0)).otherwise(x))
+    """Explicit sign, one decimal and a percent sign: '+12.5%', '-3.0%'. Zero is
+    '+0.0%'; a decline that rounds to zero keeps its sign, '-0.0%'."""
+    return F.format_string("%+.1f%%", x)
 
 
 def count_label(x: Column) -> Column:

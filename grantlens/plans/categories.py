@@ -207,7 +207,7 @@ SELECT * FROM g ORDER BY growth_pct DESC, category
 
 GROWTH_LABELS_SQL = CLEAN_TABLES_SQL + _GROWTH + """
 SELECT category, growth_pct,
-       CASE WHEN growth_pct >= 0 THEN '+' ELSE '' END || printf('%.1f', growth_pct) || '%' AS label,
+       printf('%+.1f%%', growth_pct) AS label,
        CASE WHEN growth_pct > 0 THEN '▲' ELSE '▼' END AS arrow
 FROM g
 """

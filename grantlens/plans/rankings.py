@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions import half_up_ratio, round_half_even
-from grantlens.operators.ranking import int_div
 from grantlens.operators import (
     dense_rank_of,
     global_position,
@@ -181,12 +180,13 @@ def top_companies_by_name(data: PatentData, limit: int = 5) -> DataFrame:
 
 def inventor_profiles(data: PatentData, n: int = 15, show: int = 12) -> DataFrame:
     """Leaderboard cards: the first ``show`` of the top ``n`` inventors with
-    position and percent of the leader (floored)."""
+    position and the whole part of their percent of the leader, worked out in floating
+    point: 29 of 100 are 28.999... percent, shown as 28."""
     top = top_inventor_rows(data, n)
     ranked = with_position(top, _by_count("inventor_id"), "rank")
     # A bounded frame of n rows: the leader is a window maximum over all of it.
     leader = F.max("patent_count").over(Window.partitionBy())
-    pct = int_div(F.col("patent_count") * 100, leader).cast("int")
+    pct = F.floor(F.col("patent_count") / leader * 100).cast("int")
     return (
         ranked.withColumn("pct_of_leader", pct)
         .where(F.col("rank") <= show)
@@ -287,7 +287,7 @@ top15 AS (
 
 INVENTOR_PROFILES_SQL = CLEAN_TABLES_SQL + _TOP15_SQL + """
 SELECT CAST(pos AS INTEGER) AS rank, name, country, patent_count AS patents,
-       CAST((100 * patent_count) // max(patent_count) OVER () AS INTEGER) AS pct_of_leader
+       CAST(floor(patent_count / max(patent_count) OVER () * 100) AS INTEGER) AS pct_of_leader
 FROM top15 QUALIFY pos <= 12 ORDER BY pos
 """
 

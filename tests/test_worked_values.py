@@ -110,9 +110,18 @@ def test_claims_and_withdrawn_grants(spark):
     assert rows_of(trends.withdrawn_share(data)) == [(2001, 4, 1, 0, 25.0), (2003, 1, 0, 0, 0.0)]
 
 
-def test_growth_that_rounds_to_zero_has_no_minus(spark):
-    labels = spark.createDataFrame([(-0.04,), (0.0,), (-0.06,)], "g double").select(signed_percent_label(F.col("g")))
-    assert rows_of(labels) == [("+0.0%",), ("+0.0%",), ("-0.1%",)]
+def test_decline_that_rounds_to_zero_keeps_its_minus(spark):
+    labels = spark.createDataFrame([(-0.04,), (-0.0,), (0.0,), (-0.06,)], "g double").select(signed_percent_label(F.col("g")))
+    assert rows_of(labels) == [("-0.0%",), ("-0.0%",), ("+0.0%",), ("-0.1%",)]
+
+
+def test_percent_of_leader_is_cut_in_floating_point(spark):
+    rows = [(f"p{i}", who) for who, n in (("a", 100), ("b", 29), ("c", 57)) for i in range(n)]
+    inventors = spark.createDataFrame([(i, i, "DE") for i in "abc"], "inventor_id string, name string, country string")
+    links = spark.createDataFrame(rows, "patent_id string, inventor_id string").withColumn("company_id", F.lit(None).cast("string"))
+    data = PatentData.from_tables(spark, {"inventors": inventors, "relationships": links})
+    found = [(r.name, r.pct_of_leader) for r in rankings.inventor_profiles(data).collect()]
+    assert found == [("a", 100), ("c", int(57 / 100 * 100)), ("b", 28)]
 
 
 def test_extracts_under_other_names(spark, tmp_path):
