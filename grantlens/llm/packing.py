@@ -9,25 +9,22 @@ documents of the emptiest, which alone are cut, so a task pads one window at mos
 
 from __future__ import annotations
 
-import base64
 import os
 from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.llm.tokens import ByteEncoder, read_tokenizer
+
 WINDOW = 2048
 #: Open windows of a task; their token ids are held in memory.
 MOST_OPEN = 4096
 END_ID = 1
-#: Tokens outside the ranks; a text that spells one out gets its id.
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 Piece = tuple[int, int, np.ndarray]  # document's number in the batch store, first token, ids
 
@@ -93,15 +90,9 @@ class WindowPacker:
         self.closed += [pieces for level in self.open for pieces in level]
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token ranks from a file of base64 tokens and ids."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
 def pack_documents(
     documents: DataFrame,
-    ranks: dict[bytes, int],
+    tokenizer: str,
     window: int = WINDOW,
     end_id: int = END_ID,
     id_column: str = "doc_id",
@@ -111,16 +102,16 @@ def pack_documents(
     length, doc_tokens, sequence_id, offset (in the sequence) and token_ids
     (unsigned 32-bit little-endian).
 
-    A document is its byte-level BPE tokens, then ``end_id``; null and empty texts
+    ``tokenizer`` is the JSON text of a byte-level BPE. A document is its tokens, then ``end_id``; null and empty texts
     are ``end_id`` alone. Special tokens spelled out in a text count as one token each,
     as tokenizers read them by default. Repeated rows are documents of their own. Other columns
     are not read."""
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sent = rows.sparkSession.sparkContext.broadcast(ranks)
+    sent = rows.sparkSession.sparkContext.broadcast(tokenizer)
     id_type = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens=SPECIAL_TOKENS)
+        encoder = ByteEncoder(sent.value)
         packer, sequence = WindowPacker(window), TaskContext.get().partitionId() << 40
         id_arrow = None
 
@@ -144,7 +135,7 @@ def pack_documents(
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 for doc, text in zip(part[0].to_pylist(), part[1].to_pylist(), strict=True):
-                    ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encoder.encode(text or ""), end_id], "<u4")
                     packer.add((doc, len(ids)), ids)
                 yield closed()
         packer.finish()
@@ -157,8 +148,8 @@ def pack_documents(
 
 def run_packing(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of all documents in windows of 2048 tokens, with a checksum of their ids."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    packed = pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), ranks)
+    tokenizer = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer)
     return packed.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
