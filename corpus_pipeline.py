@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.llm.decontaminate import drop_contaminated
 from grantlens.llm.near_duplicates import drop_near_duplicates
-from grantlens.llm.packing import pack_documents, read_ranks
+from grantlens.llm.packing import pack_documents
 from grantlens.llm.quality import drop_rejected
 from grantlens.llm.secrets import mask_secrets
+from grantlens.llm.tokens import read_tokenizer
 from grantlens.sources.fs import work_dir
 
 
@@ -41,7 +42,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids in windows of equal length."""
-    return pack_documents(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    return pack_documents(docs, read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 STAGES = [
