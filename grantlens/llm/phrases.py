@@ -26,9 +26,9 @@ from grantlens.llm.words import WordHashes, mix
 from grantlens.sources.fs import work_dir
 
 #: Words in a graph; a task with more text builds further graphs.
-GRAPH_WORDS = 4_000_000
+GRAPH_WORDS = 1_500_000
 #: Bytes of paths that are counted together before the counts are shuffled.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 12_000_000
 #: Bits of the map of frequent pairs, whatever the size of the text. When it fills up,
 #: more rare pairs pass, which costs time but changes no result.
 MAP_BITS = 1 << 26

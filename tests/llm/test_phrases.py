@@ -53,7 +53,7 @@ def texts() -> list[tuple]:
 
 def test_equals_plain_counting(spark):
     rows = texts()
-    for words in (4_000_000, 300):  # one graph a task, and many
+    for words in (1_500_000, 300):  # one graph a task, and many
         found = top_phrases(spark.createDataFrame(rows, SCHEMA).repartition(3), limit=60, graph_words=words)
         assert sorted(map(tuple, found.collect())) == expected(rows, 30, 60)
 
