@@ -3,10 +3,11 @@
 The graph is a weighted de Bruijn graph: an edge is a run of ``longest`` words and joins
 its first ``longest - 1`` words to its last. Each task builds the graph of its texts and
 writes it as paths: edges that always follow each other are one path, so a passage that
-repeats is written once with its count. The paths then answer in two scans. The first
-finds pairs of words that are too rare to stand in a phrase; the graph is cut there. The
-second adds up what flows through each node: a shorter phrase occurs as often as the edges
-that leave it, plus the runs that end with it."""
+repeats is written once with its count. The paths then answer in three scans. The first two
+count runs of words by short hashes and mark the frequent ones, first pairs, then longer
+runs of such pairs; the graph is cut where a pair is too rare to stand in a phrase. The last
+adds up what flows through each node that is left: a shorter phrase occurs as often as the
+edges that leave it, plus the runs that end with it."""
 
 from __future__ import annotations
 
@@ -29,9 +30,12 @@ from grantlens.sources.fs import work_dir
 GRAPH_WORDS = 1_500_000
 #: Bytes of paths that are counted together before the counts are shuffled.
 BLOCK_BYTES = 12_000_000
-#: Bits of the map of frequent pairs, whatever the size of the text. When it fills up,
-#: more rare pairs pass, which costs time but changes no result.
+#: Bits of the map of frequent runs, whatever the size of the text. When it fills up,
+#: more rare runs pass, which costs time but changes no result.
 MAP_BITS = 1 << 26
+#: Bits of a run's hash when runs are counted, few so that the counts are small.
+KEY_BITS = 40
+_A = np.uint64(0x9E3779B97F4A7C15)
 #: Most phrases sent to every executor for a join.
 BROADCAST_PHRASES = 1_000_000
 
@@ -147,69 +151,98 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
                 yield lang, words.flatten(), pc.list_value_length(words).to_numpy(), own["edges"].to_numpy(), own["times"].to_numpy()
 
 
-def _pair_hashes(lang: str, words: pa.DictionaryArray) -> np.ndarray:
-    """A hash of each word with the one behind it; the last is of no meaning."""
-    hashes = WordHashes()
-    own = hashes.of(words.dictionary.cast(pa.binary()).to_pylist())[words.indices.to_numpy()]
-    return mix(own * np.uint64(3) + np.roll(own, -1) + np.uint64(hashes[lang.encode()]))
-
-
 def _begins_edge(sizes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Whether each word of the paths begins an edge."""
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     return place < np.repeat(edges, sizes)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, words, sizes, edges, times in _lines(batches):
-        counted = _begins_edge(sizes, edges)
-        counted[np.cumsum(sizes) - 1] = False
-        pairs, which = np.unique(_pair_hashes(lang, words.dictionary_encode())[counted], return_inverse=True)
-        sums = np.bincount(which, np.repeat(times, sizes)[counted], len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(sums)], ["pair", "n"])
+class Walk:
+    """Runs of words along paths, longer by a word with each step. They don't go on over
+    a pair of words that is missing in ``known``, a map of frequent runs."""
+
+    def __init__(self, lang: str, words: pa.DictionaryArray, sizes, edges, times, known: np.ndarray | None):
+        hashes = WordHashes()
+        self.own = hashes.of(words.dictionary.cast(pa.binary()).to_pylist())[words.indices.to_numpy()]
+        self.known = known
+        seed = np.uint64(hashes[lang.encode()])
+        self.at = np.flatnonzero(_begins_edge(sizes, edges))
+        self.flow = np.repeat(times, sizes)[self.at]
+        self.keys = self.own[self.at] + seed
+        self.goes_on = np.ones(len(self.own), bool)
+        if known is not None:
+            self.goes_on = self.frequent(self._longer(self.own + seed, np.roll(self.own, -1)))
+        self.goes_on[np.cumsum(sizes) - 1] = False
+        self.length = 1
+
+    @staticmethod
+    def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return mix(keys * _A + words) >> np.uint64(64 - KEY_BITS)
+
+    def frequent(self, keys: np.ndarray) -> np.ndarray:
+        bits = keys % np.uint64(64 * len(self.known))
+        return (self.known[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
+
+    def step(self) -> np.ndarray:
+        """Add a word; returns which runs went on."""
+        on = self.goes_on[self.at + self.length - 1]
+        self.at, self.flow = self.at[on], self.flow[on]
+        self.keys = self._longer(self.keys[on], self.own[self.at + self.length])
+        self.length += 1
+        return on
+
+
+def _count_runs(lengths: range, known: Broadcast | None):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, *paths in _lines(batches):
+            walk = Walk(lang, words.dictionary_encode(), *paths, known and known.value)
+            while walk.length < lengths[-1]:
+                walk.step()
+                if walk.length in lengths:
+                    keys, which = np.unique(walk.keys, return_inverse=True)
+                    sums = np.bincount(which, walk.flow, len(keys)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], ["key", "n"])
+
+    return run
 
 
-def _frequent_pairs(paths: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A map of ``bits`` bits, in 64-bit numbers, with the place of each frequent pair set."""
-    counts = paths.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.pmod(F.col("pair"), F.lit(bits))
+def _frequent_runs(paths: DataFrame, lengths: range, least: int, bits: int, known: Broadcast | None = None) -> Broadcast:
+    """``known`` with the places of all frequent runs of these ``lengths`` set: a map of
+    ``bits`` bits in 64-bit numbers."""
+    counts = paths.mapInArrow(_count_runs(lengths, known), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    place = F.col("key") % bits
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
     marked = counts.where(F.col("n") >= least).groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("marks"))
     found = marked.toArrow()  # bits / 64 rows at most
-    packed = np.zeros(bits // 64, np.int64)
-    packed[found["at"].to_numpy()] = found["marks"].to_numpy()
-    return packed.view(np.uint64)
+    packed = np.zeros(bits // 64, np.uint64) if known is None else known.value.copy()
+    packed[found["at"].to_numpy()] |= found["marks"].to_numpy().view(np.uint64)
+    return paths.sparkSession.sparkContext.broadcast(packed)
 
 
-def _count_phrases(longest: int, frequent: Broadcast):
+def _count_phrases(longest: int, known: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, *paths in _lines(batches):
             for phrases, n in flows(lang, words.dictionary_encode(), *paths):
                 columns = [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
 
-    def flows(lang, words, sizes, edges, times) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        bits = _pair_hashes(lang, words) % np.uint64(64 * len(frequent.value))
-        goes_on = (frequent.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
-        goes_on[np.cumsum(sizes) - 1] = False
+    def flows(lang: str, words: pa.DictionaryArray, *paths) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        walk = Walk(lang, words, *paths, known.value)
         numbers, texts = words.indices.to_numpy(), words.dictionary
-        at = np.flatnonzero(_begins_edge(sizes, edges))
-        flow = np.repeat(times, sizes)[at]
-        yield pa.array([""]), flow.sum(keepdims=True)
+        yield pa.array([""]), walk.flow.sum(keepdims=True)
         # What flows through a node is the sum over the edges that leave it and the runs
         # that end there, whatever the length of its phrase.
-        node, phrases = np.zeros(len(at), np.int64), None
-        for i in range(longest):
-            if i:
-                on = goes_on[at + i - 1]
-                at, flow, node = at[on], flow[on], node[on]
-            if not len(at):
+        node, phrases = np.zeros(len(walk.at), np.int64), pa.array([""])
+        while True:
+            last = numbers[walk.at + walk.length - 1]
+            steps, first, following = np.unique(node * len(texts) + last, return_index=True, return_inverse=True)
+            word = texts.take(pa.array(last[first]))
+            phrases = word if walk.length == 1 else pc.binary_join_element_wise(phrases.take(pa.array(node[first])), word, " ")
+            shown = pa.array(walk.frequent(walk.keys[first]) | (walk.length < 3))
+            yield phrases.filter(shown), np.bincount(following, walk.flow, len(steps)).astype(np.int64)[shown]
+            if walk.length == longest:
                 return
-            steps, first, following = np.unique(node * len(texts) + numbers[at + i], return_index=True, return_inverse=True)
-            last = texts.take(pa.array(numbers[at + i][first]))
-            phrases = last if phrases is None else pc.binary_join_element_wise(phrases.take(pa.array(node[first])), last, " ")
-            node = following
-            yield phrases, np.bincount(node, flow, len(steps)).astype(np.int64)
+            node = following[walk.step()]
 
     return run
 
@@ -217,8 +250,10 @@ def _count_phrases(longest: int, frequent: Broadcast):
 def phrase_counts(paths: DataFrame, least: int = 30, longest: int = 4, map_bits: int = MAP_BITS) -> DataFrame:
     """(lang, phrase, f): phrases of up to ``longest`` words that occur ``least`` times or
     more, and '' with the number of all words of a language."""
-    frequent = paths.sparkSession.sparkContext.broadcast(_frequent_pairs(paths, least, map_bits))
-    flows = paths.mapInArrow(_count_phrases(longest, frequent), "lang string, phrase string, f long")
+    known = _frequent_runs(paths, range(2, 3), least, map_bits)
+    if longest > 2:
+        known = _frequent_runs(paths, range(3, longest + 1), least, map_bits, known)
+    flows = paths.mapInArrow(_count_phrases(longest, known), "lang string, phrase string, f long")
     return flows.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == ""))
 
 
@@ -227,7 +262,7 @@ def _part(words: Column, start, length) -> Column:
 
 
 def score_phrases(counts: DataFrame, longest: int = 4, held_share: int = 80) -> DataFrame:
-    """(lang, phrase, a, l, r, n, score) of the phrases of two words or more that stand for
+    """(lang, phrase, a, l, r, score) of the phrases of two words or more that stand for
     themselves, from a checkpointed frame of ``phrase_counts``.
 
     A cut divides a phrase into parts that occur l and r times; its score is the whole part
@@ -257,9 +292,8 @@ def score_phrases(counts: DataFrame, longest: int = 4, held_share: int = 80) ->
     held = held.join(sized(counts), ["lang", "phrase"]).where(
         F.col("longer").cast("decimal(19,0)") * 100 >= F.col("f").cast("decimal(19,0)") * held_share
     )
-    totals = counts.where("phrase = ''").select("lang", F.col("f").alias("n"))  # one row a language
-    kept = lowest.join(held.select("lang", "phrase"), ["lang", "phrase"], "left_anti").join(totals, "lang")
-    return kept.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    kept = lowest.join(held.select("lang", "phrase"), ["lang", "phrase"], "left_anti")
+    return kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
 def top_phrases(documents: DataFrame, limit: int = 2000, least: int = 30, longest: int = 4, **options) -> DataFrame:
@@ -271,11 +305,12 @@ def top_phrases(documents: DataFrame, limit: int = 2000, least: int = 30, longes
     repeated rows count each time, and columns other than text and language are not read."""
     spark = documents.sparkSession
     path = f"{work_dir(spark)}/phrases-{uuid.uuid4().hex}"
-    word_paths(documents, longest, **options).write.parquet(path)
+    word_paths(documents, longest, **options).write.option("compression", "zstd").parquet(path)
     counts = phrase_counts(spark.read.parquet(path), least, longest).checkpoint()
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
     ranked = score_phrases(counts, longest).withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= limit)
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    totals = counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def run_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
