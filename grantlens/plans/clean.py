@@ -59,10 +59,15 @@ def clean_patents(patent_raw: DataFrame, abstract_raw: DataFrame, keep_order: bo
     return finish_patents(joined, [ORDER_COL] if keep_order else [])
 
 
+def grant_date():
+    """The grant date of a raw row, null where the text is none."""
+    return F.try_to_date(F.col("patent_date"), "yyyy-M-d")
+
+
 def finish_patents(kept: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Final projection of kept grant rows (patent_id stripped, raw title,
     date and type, joined abstract) into the patents schema."""
-    filing_date = F.try_to_date(F.col("patent_date"), "yyyy-M-d")
+    filing_date = grant_date()
     return kept.select(
         "patent_id",
         _nonempty(strip_text(F.coalesce(F.col("patent_title"), F.lit(UNKNOWN)))).alias("title"),
@@ -108,9 +113,10 @@ def clean_inventors(
     )
 
 
-def clean_companies(assignee_raw: DataFrame, keep_order: bool = False) -> DataFrame:
+def clean_companies(assignee_raw: DataFrame, keep_order: bool = False, keep_kind: bool = False) -> DataFrame:
     """One row per assignee id, from its first raw row: the organisation name,
-    else the individual's full name, else 'Unknown'."""
+    else the individual's full name, else 'Unknown'. ``keep_kind`` adds
+    ``is_organisation``, whether the name is that of an organisation."""
     companies = keep_first(
         assignee_raw.where(F.col("assignee_id").isNotNull()),
         ["assignee_id"],
@@ -123,13 +129,13 @@ def clean_companies(assignee_raw: DataFrame, keep_order: bool = False) -> DataFr
     person = full_name(
         "disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last"
     )
-    name = F.coalesce(
-        _nonempty(strip_text("disambig_assignee_organization")), _nonempty(person), F.lit(UNKNOWN)
-    )
+    organisation = _nonempty(strip_text("disambig_assignee_organization"))
+    name = F.coalesce(organisation, _nonempty(person), F.lit(UNKNOWN))
     return companies.select(
         F.col("assignee_id").alias("company_id"),
         name.alias("name"),
         *([ORDER_COL] if keep_order else []),
+        *([organisation.isNotNull().alias("is_organisation")] if keep_kind else []),
     )
 
 

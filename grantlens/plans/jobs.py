@@ -22,7 +22,7 @@ from grantlens.operators import global_position, with_position
 from grantlens.plans import categories as cat
 from grantlens.plans import clean, geography, rankings, trends
 from grantlens.plans.model import PatentData
-from grantlens.schemas import CLEAN_SCHEMAS, ORDER_COL, PRIMARY_KEYS, RAW_COLUMNS
+from grantlens.schemas import CLEAN_SCHEMAS, OPTIONAL_EXTRACTS, ORDER_COL, PRIMARY_KEYS, RAW_COLUMNS
 from grantlens.sources.fs import work_dir
 from grantlens.sources.raw import read_extract
 from grantlens.sources.sinks import read_table_csv, write_json_document, write_result_csv, write_table_csv
@@ -147,6 +147,28 @@ def load_clean_tables(spark: SparkSession, source_dir: str, target: str) -> Data
     return _row_counts(spark, written)
 
 
+def load_published_files(spark: SparkSession, files: dict[str, str], target: str) -> DataFrame:
+    """Build the five clean tables from files where they lie, under any names: ``files`` maps
+    extract names to paths (``schemas.published_files`` gives the usual ones). A missing
+    required file fails the job by name; without ``cpc_raw`` the grant types classify.
+
+    A tab-separated file is read by one task, since a quoted field may hold line breaks, so
+    each file is read once, all at the same time, and landed as Parquet for the tables to be
+    built from. Returns (table_name, row_count)."""
+    for name in RAW_COLUMNS:
+        if name not in OPTIONAL_EXTRACTS and name not in files:
+            raise FileNotFoundError(f"no file is given for {name!r}")
+    extracts = {name: read_extract(spark, "", name, files=files) for name in RAW_COLUMNS}
+    run = TableStore(spark, target).new_run()
+    landed = concurrently(
+        {n: (lambda n=n, df=df: run.write_parquet(n, df)) for n, df in extracts.items() if df is not None}
+    )
+    written = _write_tables(run, clean_tables(PatentData(spark, extracts={**extracts, **landed})))
+    _fail_on_repeated_keys(written)
+    run.commit()
+    return _row_counts(spark, written)
+
+
 def stored_data(spark: SparkSession, target: str) -> PatentData:
     """The committed clean tables of a load as ``PatentData``."""
     store = TableStore(spark, target)

@@ -41,6 +41,22 @@ RAW_EXTRA_COLUMNS: dict[str, tuple[str, ...]] = {
 # Extracts that may be absent; every other one is required.
 OPTIONAL_EXTRACTS = frozenset({"cpc_raw"})
 
+# Names under which the extracts are published.
+PUBLISHED_FILES: dict[str, str] = {
+    "patent_raw": "g_patent.tsv",
+    "abstract_raw": "g_patent_abstract.tsv",
+    "inventor_raw": "g_inventor_disambiguated.tsv",
+    "location_raw": "g_location_disambiguated.tsv",
+    "assignee_raw": "g_assignee_disambiguated.tsv",
+    "cpc_raw": "g_cpc_current.tsv",
+}
+
+
+def published_files(folder: str) -> dict[str, str]:
+    """Paths of the extracts in a folder of files under their published names."""
+    return {name: f"{folder.rstrip('/')}/{file}" for name, file in PUBLISHED_FILES.items()}
+
+
 # Name of the column that carries a raw row's position in its extract.
 ORDER_COL = "_ord"
 

@@ -11,6 +11,7 @@ extract's files in path order (upper bits) and the row's position in that file
 
 from __future__ import annotations
 
+import posixpath
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,14 +52,20 @@ def _file_rank(df: DataFrame, path_col: Column) -> tuple[DataFrame, Column]:
 def locate_extract(
     spark: SparkSession, source_dir: str, name: str, files: dict[str, str] | None = None
 ) -> tuple[str, str] | None:
-    """Path and format of an extract, or ``None``. A path given in ``files`` must exist."""
-    base = source_dir.rstrip("/")
+    """Path and format of an extract, or ``None``. A path given in ``files`` must exist,
+    except that of an optional extract. Relative ones are under ``source_dir``; without
+    it only the extracts in ``files`` exist."""
     if files and name in files:
         given = files[name]
-        path = given if given.startswith("/") or re.match(_URI_PREFIX, given) else f"{base}/{given}"
+        path = given if re.match(_URI_PREFIX, given) else posixpath.join(source_dir, given)
         if not path_exists(spark, path):
+            if name in OPTIONAL_EXTRACTS:
+                return None
             raise FileNotFoundError(path)
         return path, "tsv" if re.search(r"\.(tsv|txt)(\.\w+)?$", path) else "parquet"
+    if not source_dir:
+        return None
+    base = source_dir.rstrip("/")
     for suffix, fmt in ((".parquet", "parquet"), (".tsv", "tsv"), ("", "parquet")):
         path = f"{base}/{name}{suffix}"
         if path_exists(spark, path):
@@ -74,13 +81,14 @@ def read_extract(
     optional: bool | None = None,
     multiline: bool = True,
     keep_extra: bool = False,
+    keep_all: bool = False,
     files: dict[str, str] | None = None,
 ) -> DataFrame | None:
     """Read one raw extract as text with null tokens mapped to null and ``_ord``.
 
     A missing required extract raises ``FileNotFoundError``; a missing optional
     one (``cpc_raw`` by default) returns ``None``. ``keep_extra`` adds the
-    further documented columns the extract has. ``files`` maps extract names to
+    further documented columns the extract has, ``keep_all`` all others too. ``files`` maps extract names to
     paths where they differ from ``<name>.parquet`` and ``<name>.tsv``.
     """
     columns = tuple(columns or RAW_COLUMNS[name])
@@ -114,6 +122,8 @@ def read_extract(
     if keep_extra:
         present = set(df.columns)
         columns += tuple(c for c in RAW_EXTRA_COLUMNS.get(name, ()) if c in present and c not in columns)
+    if keep_all:
+        columns += tuple(c for c in df.columns if c not in columns and c != ORDER_COL)
     if fmt == "parquet" and ORDER_COL in df.columns:  # a landed copy keeps the order of its source
         return df.select(*[null_tokens_to_null(F.col(f"`{c}`").cast("string")).alias(c) for c in columns], ORDER_COL)
     df = df.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from grantlens.plans import categories, clean, geography, rankings, trends
+from grantlens.plans import categories, clean, geography, international, owners, rankings, technology, trends
 from grantlens.plans.model import PatentData
 
 from .conftest import duck_views, rows_of, same_rows
@@ -51,6 +51,13 @@ ANALYSES = {
     "claims_per_year": (trends.claims_per_year, trends.CLAIMS_PER_YEAR_SQL, True),
     "inventor_gender_share": (trends.inventor_gender_share, trends.INVENTOR_GENDER_SHARE_SQL, True),
     "withdrawn_share": (trends.withdrawn_share, trends.WITHDRAWN_SHARE_SQL, True),
+    "country_collaboration": (international.country_collaboration, international.COUNTRY_COLLABORATION_SQL, False),
+    "inventor_mobility": (international.inventor_mobility, international.INVENTOR_MOBILITY_SQL, False),
+    "country_specialisation": (international.country_specialisation, international.COUNTRY_SPECIALISATION_SQL, False),
+    "cpc_class_trends": (technology.cpc_class_trends, technology.CPC_CLASS_TRENDS_SQL, False),
+    "technology_convergence": (technology.technology_convergence, technology.TECHNOLOGY_CONVERGENCE_SQL, False),
+    "unify_company_owners": (owners.unify_company_owners, owners.UNIFY_COMPANY_OWNERS_SQL, False),
+    "inventor_moves": (owners.inventor_moves, owners.INVENTOR_MOVES_SQL, False),
 }
 
 TABLES = ("patents", "inventors", "companies", "relationships", "categories", "inventor_links", "company_links")
@@ -102,7 +109,7 @@ def test_stored_tables_give_the_same_answers(spark, sf001, tmp_path):
 
 
 def _job_cases():
-    from grantlens.plans import batches, jobs, network
+    from grantlens.plans import batches, jobs, network, quarantine
     from grantlens.streaming import links, patents
 
     return {
@@ -126,6 +133,7 @@ def _job_cases():
         "stream_yearly_counts": (patents.run_stream_yearly_counts, patents.STREAM_YEARLY_COUNTS_SQL),
         "stream_inventor_counts": (links.run_stream_inventor_counts, links.STREAM_INVENTOR_COUNTS_SQL),
         "stream_relationships": (links.run_stream_relationships, links.STREAM_RELATIONSHIPS_SQL),
+        "quarantine_raw_rows": (quarantine.run_quarantine_raw_rows, quarantine.QUARANTINE_RAW_ROWS_SQL),
         "coinventor_components": (network.run_coinventor_components, network.COINVENTOR_COMPONENTS_SQL),
         "largest_collaboration_clusters": (
             network.run_largest_collaboration_clusters, network.LARGEST_COLLABORATION_CLUSTERS_SQL),
