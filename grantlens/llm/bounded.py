@@ -1,8 +1,8 @@
-"""Joins that broadcast only what was counted first."""
+"""Joins that broadcast only what was counted first, and samples of a bounded size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Most ids sent to every executor; beyond it the same join shuffles.
@@ -15,3 +15,9 @@ def keep_ids(rows: DataFrame, ids: DataFrame, key: str, drop: bool = False) -> D
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return rows.join(ids, key, "left_anti" if drop else "left_semi")
+
+
+def draw(column: str) -> Column:
+    """A number from 0 to below 1, the same for equal values. Its 53 bits pick the right
+    share of a table of any size."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / F.lit(2.0**53)

@@ -8,6 +8,7 @@ beyond which a text is like none of the languages."""
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.llm.bounded import draw
+
 ORDER = 4
 DISCOUNT = 0.75
 #: Characters that an unseen one is taken to be drawn from.
@@ -25,13 +28,15 @@ MOST_TEXTS = 2500
 #: Texts that a language keeps for its model before others are set aside.
 LEAST_TEXTS = 10
 UNKNOWN = "und"
-_OTHER = re.compile(r"[\W\d_]+")
+#: Letters, and the marks that some scripts write vowels with, up to the last plane with letters.
+_LETTERS = "".join(c for c in map(chr, range(0x32400)) if unicodedata.category(c)[0] in "LM")
+_OTHER = re.compile(f"[^{_LETTERS}]+")
 
 
 def letter_runs(text: str | None) -> np.ndarray:
     """All runs of four characters, packed into 64 bits; none without letters."""
     clean = _OTHER.sub(" ", (text or "").lower()).strip()
-    if not clean:
+    if not any(map(str.isalpha, clean)):
         return np.zeros(0, np.uint64)
     codes = np.frombuffer(f"   {clean} ".encode("utf-16-le"), "<u2").astype(np.uint64)
     runs = codes[: len(codes) - ORDER + 1]
@@ -132,8 +137,7 @@ def train_languages(labelled: DataFrame, most_texts: int = MOST_TEXTS) -> Langua
     if not sizes:
         return LanguageModels({})
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, most_texts / n))])
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.withColumn("place", draw / shares[F.col("lang")]).where("place < 1")
+    sample = labelled.withColumn("place", draw("id") / shares[F.col("lang")]).where("place < 1")
     kept = sample.groupBy("lang").agg(F.count_if(F.col("place") < 0.9).alias("n")).collect()
     aside = (F.col("place") >= 0.9) & F.col("lang").isin([r.lang for r in kept if r.n >= LEAST_TEXTS])
 

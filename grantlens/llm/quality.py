@@ -3,8 +3,9 @@
 For each target, low quality and toxic, a classifier weighs the words and the shape
 of a text as a log-likelihood ratio. Grouped sums of its verdicts give each host and
 each path of a host a rate. The rates are shrunk, hosts toward the global rate and
-paths toward their host, by as much as the spread between hosts suggests, so a site
-with few documents has little say. A document's posterior joins both."""
+paths toward their host, by as much as sites of that level differ beyond chance, so a
+site with few documents has little say. A document's posterior joins its own evidence
+with the rate of the others of its site."""
 
 from __future__ import annotations
 
@@ -16,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.llm.bounded import draw
 from grantlens.llm.words import WordHashes, split_words
+from grantlens.sources.fs import work_dir
 
 TARGETS = ("low_quality", "toxic")
 #: Labelled documents that the classifier is fitted to (in expectation).
@@ -25,6 +28,8 @@ FEATURES = 1 << 18
 #: Standard errors that a word's weight must exceed to count.
 LEAST_Z = 3.0
 STEPS, PENALTY = 200, 1e-5
+#: Documents that a site's prior is worth, at least and at most.
+LEAST_STRENGTH, MOST_STRENGTH = 2.0, 1000.0
 #: Evidence from one text is held within so many nats.
 MOST_EVIDENCE = 12.0
 
@@ -111,19 +116,51 @@ def _sigmoid(x: Column) -> Column:
     return 1 / (1 + F.exp(-x))
 
 
-def site_rates(scored: DataFrame, base: dict[str, float]) -> DataFrame:
-    """(host, path, one rate for each target) from rows of host, path and evidence."""
-    verdict = lambda t: _sigmoid(F.col("evidence")[t] + math.log(base[t] / (1 - base[t])))
-    paths = scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), *[F.sum(verdict(t)).alias(t) for t in TARGETS]).checkpoint()
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), *[F.sum(t).alias(f"host_{t}") for t in TARGETS])
-    spread = [F.sum(F.col("host_n") * (F.col(f"host_{t}") / F.col("host_n") - base[t]) ** 2) / F.sum("host_n") for t in TARGETS]
-    found = hosts.agg(*spread).first()
+def _strength(cells: DataFrame, n: str, total: str, squares: str, prior: Column, base: float) -> float:
+    """How many documents the prior of a level is worth: the spread of its rates around
+    ``prior``, less what chance alone gives, compared with that of single documents."""
+    rate = F.col(total) / F.col(n)
+    seen = F.sum(F.col(n) * (rate - prior) ** 2)
+    within = F.sum(F.col(squares) - F.col(total) * rate)
+    row = cells.agg(seen.alias("seen"), within.alias("within"), F.sum(n).alias("n"), F.count(F.lit(1)).alias("cells")).first()
+    if not row.n:
+        return MOST_STRENGTH
+    chance = row.within / max(1, row.n - row.cells)
+    between = (row.seen - row.cells * chance) / row.n
+    return min(MOST_STRENGTH, max(LEAST_STRENGTH, base * (1 - base) / max(between, 1e-9) - 1))
+
+
+def site_records(scored: DataFrame, base: dict[str, float]) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
+    """Verdicts summed over sites, from rows of host, path and evidence: (host, path, n,
+    host_n and sums for each target), and each target's strengths of hosts and paths."""
+    found = {t: _verdict(F.col("evidence")[t], base[t]) for t in TARGETS}
+    sums = [F.sum(v).alias(t) for t, v in found.items()] + [F.sum(v * v).alias(f"{t}_squares") for t, v in found.items()]
+    paths = scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), *sums).checkpoint()
+    whole = [F.sum(c).alias(f"host_{c}") for c in ("n", *TARGETS, *[f"{t}_squares" for t in TARGETS])]
+    hosts = paths.groupBy("host").agg(*whole).checkpoint()
     sites = paths.join(hosts, "host")
-    for t, variance in zip(TARGETS, found, strict=True):
-        strength = min(1000.0, max(2.0, base[t] * (1 - base[t]) / max(variance or 0, 1e-9) - 1))
-        host = (F.col(f"host_{t}") + strength * base[t]) / (F.col("host_n") + strength)
-        sites = sites.withColumn(t, (F.col(t) + strength * host) / (F.col("n") + strength))
-    return sites.select("host", "path", *[F.least(F.greatest(t, F.lit(1e-4)), F.lit(1 - 1e-4)).alias(t) for t in TARGETS])
+    strengths = {
+        t: (
+            _strength(hosts, "host_n", f"host_{t}", f"host_{t}_squares", F.lit(base[t]), base[t]),
+            _strength(sites, "n", t, f"{t}_squares", F.col(f"host_{t}") / F.col("host_n"), base[t]),
+        )
+        for t in TARGETS
+    }
+    return sites.select("host", "path", "n", "host_n", *[c for t in TARGETS for c in (t, f"host_{t}")]), strengths
+
+
+def _verdict(evidence: Column, base: float) -> Column:
+    """Probability of a target by the text alone."""
+    return _sigmoid(evidence + math.log(base / (1 - base)))
+
+
+def site_rate(record: Column, target: str, own: Column, base: float, strengths: tuple[float, float]) -> Column:
+    """Rate of a document's site by its other documents: the path's, shrunk toward the
+    host's, which is shrunk toward ``base``. ``own`` is the document's verdict."""
+    of_hosts, of_paths = strengths
+    host = (record[f"host_{target}"] - own + of_hosts * base) / (record["host_n"] - 1 + of_hosts)
+    rate = (record[target] - own + of_paths * host) / (record["n"] - 1 + of_paths)
+    return F.least(F.greatest(rate, F.lit(1e-4)), F.lit(1 - 1e-4))
 
 
 def with_quality(documents: DataFrame, labels: DataFrame, name: str, host: str = "source", path: str = "lang") -> DataFrame:
@@ -135,7 +172,7 @@ def with_quality(documents: DataFrame, labels: DataFrame, name: str, host: str =
     levels of sites; null is a site of its own. Without labels nothing is rejected."""
     spark = documents.sparkSession
     share = min(1.0, MOST_LABELS / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labels.where(draw("doc_id") < share)
     chosen = chosen.select("doc_id", (F.col("quality") == 0).cast("int").alias("low_quality"), F.col("toxic").cast("int").alias("toxic"))
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", *TARGETS)
     weights = train_weights(labelled)
@@ -144,11 +181,15 @@ def with_quality(documents: DataFrame, labels: DataFrame, name: str, host: str =
 
     sites = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (host, path)]
     evidence = text_evidence(weights, F.col("text"), spark)
-    rated = site_rates(documents.select(sites[0].alias("host"), sites[1].alias("path"), evidence), base)
-    rated = rated.select(F.struct("host", "path").alias(f"{name}_site"), F.struct(*TARGETS).alias(f"{name}_rates"))
+    work_dir(spark)
+    records, strengths = site_records(documents.select(sites[0].alias("host"), sites[1].alias("path"), evidence), base)
+    record = F.struct(*[c for c in records.columns if c not in ("host", "path")]).alias(f"{name}_record")
+    records = records.select(F.struct("host", "path").alias(f"{name}_site"), record)
     scored = documents.withColumns({f"{name}_site": F.struct(sites[0].alias("host"), sites[1].alias("path")), name: evidence})
-    joined = scored.join(rated, f"{name}_site", "left")
-    posterior = {t: _sigmoid(F.col(name)[t] + _logit(F.col(f"{name}_rates")[t])) for t in TARGETS}
+    joined = scored.join(records, f"{name}_site", "left")
+    own = {t: _verdict(F.col(name)[t], base[t]) for t in TARGETS}
+    rate = {t: site_rate(F.col(f"{name}_record"), t, own[t], base[t], strengths[t]) for t in TARGETS}
+    posterior = {t: _sigmoid(F.col(name)[t] + _logit(rate[t])) for t in TARGETS}
     rejected = (posterior["low_quality"] > 0.5) | (posterior["toxic"] > 0.5)
     result = F.struct(*[posterior[t].alias(t) for t in TARGETS], rejected.alias("rejected"))
     return joined.withColumn(name, result).select(*[F.col(f"`{c}`") for c in documents.columns], name)

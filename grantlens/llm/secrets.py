@@ -8,10 +8,12 @@ DataFrame functions; the models are one array of ratios, at most 128 x 128."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.llm.bounded import draw
 from grantlens.llm.spans import as_text, labelled, masked, matches, overlaps, with_spans
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -23,31 +25,64 @@ WORD = "(?<![A-Za-z0-9_])[A-Za-z_]{5,}+"
 SAMPLE_ROWS = 20_000
 #: Least log-likelihood ratio (nats) of a secret.
 LEAST_RATIO = 12.0
+#: Weight of the transitions between kinds of characters.
+BY_KIND = 0.1
 _CODES = 128
 
 
+def _identifiers(words: Column) -> Column:
+    """Ordinary names with digits, made of a text's first word and a hash of the text: with
+    dates, times, versions and numbers, and UUIDs."""
+    word, number = F.coalesce(F.get(words, F.lit(0)), F.lit("item")), F.pmod(F.xxhash64("text"), F.lit(1_900_000_000))
+    time = lambda form: F.date_format(F.timestamp_seconds(number), form)
+    uuid = F.regexp_replace(F.md5(F.col("text").cast("binary")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    small = lambda n: F.pmod(number, F.lit(n)).cast("string")
+    return F.array(
+        uuid,
+        F.concat_ws("_", word, time("yyyy-MM-dd_HH-mm-ss")),
+        F.concat_ws("_", word, time("yyyyMMdd_HHmmss"), F.upper(F.left(word, F.lit(3)))),
+        F.concat(word, F.lit("-v"), small(30), F.lit("-build-"), time("yyyyMMdd")),
+        F.concat_ws("-", word, F.concat(F.upper(F.left(word, F.lit(2))), small(9973)), time("yyyyMMdd"), F.upper(F.left(word, F.lit(3)))),
+    )
+
+
 def labelled_samples(texts: DataFrame, most_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(value, random) from a uniform sample of ``texts`` (column ``text``): distinct
-    secrets of known formats are random, distinct words are ordinary."""
+    secrets of known formats are random if they hold letters and digits; distinct words are
+    ordinary, and so are names with dates, versions and numbers made from them."""
     share = min(1.0, most_rows / max(1, texts.count()))
-    part = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = [F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(1))]
+    part = texts.where(draw("text") < share)
+    assigned = F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(1))
+    found = [F.filter(assigned, lambda v: (F.length(v) >= 6) & v.rlike("[0-9]") & v.rlike("[A-Za-z]"))]
     found += [matches(F.col("text"), FORMATS[kind]) for kind in ("access", "hex")]
-    groups = F.array(F.struct(F.concat(*found).alias("values"), F.lit(True).alias("random")), F.struct(matches(F.col("text"), WORD).alias("values"), F.lit(False).alias("random")))
+    words = matches(F.col("text"), WORD)
+    ordinary = F.concat(words, _identifiers(words))
+    groups = F.array(*[F.struct(v.alias("values"), F.lit(flag).alias("random")) for v, flag in ((F.concat(*found), True), (ordinary, False))])
     return part.select(F.explode(groups).alias("g")).select(F.explode("g.values").alias("value"), "g.random").distinct()
 
 
 def train_ratios(samples: DataFrame) -> list[float]:
     """log P(next character | character) under random minus ordinary, by code pair.
-    Characters beyond ASCII are left out; add-half smoothing over 64 characters."""
+    Characters beyond ASCII are left out. Add-half smoothing over 64 characters, mixed with
+    the transitions between digits, small letters, capitals and signs, so that a rare pair
+    of letters, as in a foreign word, tells less than a change of kind."""
     pairs = samples.select("random", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"), "value").where("i > 0 AND i < length(value)")
     code = lambda at: F.ascii(F.substring("value", at, F.lit(1)))
     counts = pairs.groupBy("random", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b")).count()
     counts = {(r.random, r.a, r.b): r["count"] for r in counts.where(f"a < {_CODES} AND b < {_CODES}").collect()}
-    totals: dict[tuple[bool, int], int] = {}
-    for (random, a, _), n in counts.items():
-        totals[random, a] = totals.get((random, a), 0) + n
-    log = lambda random, a, b: math.log((counts.get((random, a, b), 0) + 0.5) / (totals.get((random, a), 0) + 32))
+    kinds = ["digit" if chr(c).isdigit() else "small" if chr(c).islower() else "capital" if chr(c).isupper() else "sign" for c in range(_CODES)]
+    sizes = {"digit": 10, "small": 26, "capital": 26, "sign": 4}
+    totals, between, leaving = Counter(), Counter(), Counter()
+    for (random, a, b), n in counts.items():
+        totals[random, a] += n
+        between[random, kinds[a], kinds[b]] += n
+        leaving[random, kinds[a]] += n
+
+    def log(random: bool, a: int, b: int) -> float:
+        own = (counts.get((random, a, b), 0) + 0.5) / (totals[random, a] + 32)
+        kind = (between[random, kinds[a], kinds[b]] + 0.5) / (leaving[random, kinds[a]] + 2) / sizes[kinds[b]]
+        return math.log((1 - BY_KIND) * own + BY_KIND * kind)
+
     return [log(True, a, b) - log(False, a, b) for a in range(_CODES) for b in range(_CODES)]
 
 

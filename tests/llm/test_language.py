@@ -38,6 +38,11 @@ def test_odd_texts_and_rejection(spark):
     assert train_languages(spark.createDataFrame([], "id long, text string, lang string")).predict("abc")[0] == "und"
 
 
+def test_only_letters_count():
+    assert not any(len(letter_runs(t)) for t in ("½ ² ①", "²", "Ⅷ", "٣ 1_2", "\u0301", "😀"))
+    assert len(letter_runs("हिन्दी")) == len("हिन्दी") + 1  # vowel signs stay inside the word
+
+
 def test_languages_with_one_text_have_models(spark):
     labelled = spark.createDataFrame([(i, f"some words {i}", f"l{i:02}") for i in range(60)], "id long, text string, lang string")
     assert train_languages(labelled).languages == [f"l{i:02}" for i in range(60)]

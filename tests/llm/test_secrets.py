@@ -30,6 +30,26 @@ def test_known_formats_equal_plain_search(spark):
         assert [tuple(s) for s in r.found] == expected(texts[r.doc_id]), texts[r.doc_id]
 
 
+def test_identifiers_are_no_secrets_and_keys_are(spark, sf001):
+    """Both rates, on names and keys that the models have not seen."""
+    rng = random.Random(9)
+    plain = [
+        "550e8400-e29b-41d4-a716-446655440000", "backup_2021-03-15_10-22-05", "img_20230614_183012_HDR",
+        "flight-LH2034-20240511-FRA", "release-v12-build-20240511",
+    ]
+    words = ["report", "invoice", "Summary", "node", "cluster", "photo", "draft", "eu_west", "server", "Ticket"]
+    for _ in range(200):
+        a, b, day = rng.choice(words), rng.choice(words), f"20{rng.randrange(10, 30)}{rng.randrange(1, 13):02}{rng.randrange(1, 29):02}"
+        plain.append(rng.choice((f"{a}-{b}-{day}-v{rng.randrange(40)}", f"{a}_{b}_{rng.randrange(10**6)}_final", f"{day}_{a}_{b}_copy2")))
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=rng.randrange(28, 44))) + "a7" for _ in range(200)]
+    ratios = train_ratios(labelled_samples(spark.read.parquet(f"{sf001}/documents.parquet").select("text")))
+    docs = spark.createDataFrame([(i, f"see {v} now") for i, v in enumerate(plain + keys)], "doc_id long, text string")
+    flagged = {r.doc_id for r in with_secrets(docs, ratios, "found").collect() if r.found}
+    assert not flagged & set(range(5))
+    assert len([i for i in flagged if i < len(plain)]) <= 0.02 * len(plain)
+    assert len([i for i in flagged if i >= len(plain)]) >= 0.95 * len(keys)
+
+
 def test_random_strings_stand_out_and_are_masked(spark):
     rng = random.Random(4)
     syllables = ["con", "fig", "ur", "ation", "men", "_", "en", "vi", "ron", "ment", "doc", "man", "age", "in", "ter", "pret"]
