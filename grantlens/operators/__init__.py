@@ -9,6 +9,7 @@ from grantlens.operators.ranking import (
     ntile_of_position,
     rank_within,
     tie_positions,
+    tile_by,
     value_ranks,
 )
 from grantlens.operators.rolling import centred_mean
@@ -28,6 +29,7 @@ __all__ = [
     "running_sum",
     "share_of_total",
     "tie_positions",
+    "tile_by",
     "top_k",
     "top_k_per_group",
     "value_ranks",

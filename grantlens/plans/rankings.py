@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from grantlens.functions import half_up_ratio, round_half_even
 from grantlens.operators import (
     dense_rank_of,
-    global_position,
     group_ranks,
     histogram,
     ntile_of_position,
     rank_within,
     share_of_total,
     tie_positions,
+    tile_by,
     top_k,
     value_ranks,
     with_position,
@@ -29,6 +29,7 @@ from grantlens.plans.clean import CLEAN_TABLES_SQL
 from grantlens.operators.topk import sort_bounded
 from grantlens.plans.model import PatentData
 from grantlens.schemas import UNKNOWN
+from grantlens.sources.fs import work_dir
 
 def _by_count(id_col: str) -> list:
     """Patent count descending, ties by id ascending."""
@@ -76,9 +77,11 @@ def patent_details(data: PatentData, limit: int = 100) -> DataFrame:
     """
     newest_first = [F.desc_nulls_last("year"), F.asc("patent_id")]
     linked = data.patents.select("patent_id", "year").join(data.fully_linked_patents, "patent_id", "left_semi")
-    newest = top_k(linked, newest_first, limit)
+    work_dir(data.spark)
+    # Both choices hold a few rows and are used several times.
+    newest = top_k(linked, newest_first, limit).checkpoint()
     order = [*newest_first, F.asc("inventor_id"), F.asc("company_id")]
-    top = top_k(data.full_bridge_rows(newest).join(F.broadcast(newest), "patent_id"), order, limit)
+    top = top_k(data.full_bridge_rows(newest).join(F.broadcast(newest), "patent_id"), order, limit).checkpoint()
     titles = data.patents_for(newest).select("patent_id", "title")
     inventors = data.inventors_for(top).select(
         "inventor_id", F.col("name").alias("inventor_name"), F.col("country").alias("inventor_country")
@@ -130,18 +133,19 @@ def _placed_inventors(data: PatentData, *columns: str) -> DataFrame:
 def inventor_rankings_all(data: PatentData) -> DataFrame:
     """Every inventor (country not exactly 'Unknown') with rank in country,
     global dense rank and quartile by patent count."""
-    ranked = global_position(_placed_inventors(data, "name"), _by_count("inventor_id"), "_position")
+    work_dir(data.spark)
+    placed = _placed_inventors(data, "name").checkpoint()
+    ranked = tile_by(placed, "patent_count", "inventor_id", 4, "quartile")
     ranked = rank_within(ranked, "country", "patent_count", "country_rank")
     ranked = dense_rank_of(ranked, "patent_count", "global_rank")
-    total = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return ranked.select(
         "inventor_id",
         "country",
         "name",
         "patent_count",
         "country_rank",
         "global_rank",
-        ntile_of_position(F.col("_position"), F.col("_n"), 4).alias("quartile"),
+        "quartile",
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from grantlens.plans import categories, clean, geography, international, owners, rankings, technology, trends
+from grantlens.plans import categories, clean, cube, geography, hubs, international, owners, rankings, technology, trends
 from grantlens.plans.model import PatentData
 
 from .conftest import duck_views, rows_of, same_rows
@@ -57,6 +57,8 @@ ANALYSES = {
     "cpc_class_trends": (technology.cpc_class_trends, technology.CPC_CLASS_TRENDS_SQL, False),
     "technology_convergence": (technology.technology_convergence, technology.TECHNOLOGY_CONVERGENCE_SQL, False),
     "unify_company_owners": (owners.unify_company_owners, owners.UNIFY_COMPANY_OWNERS_SQL, False),
+    "dashboard_cube": (cube.dashboard_cube, cube.DASHBOARD_CUBE_SQL, False),
+    "innovation_hubs": (hubs.innovation_hubs, hubs.INNOVATION_HUBS_SQL, False),
     "inventor_moves": (owners.inventor_moves, owners.INVENTOR_MOVES_SQL, False),
 }
 
