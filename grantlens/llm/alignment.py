@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm.tokens import ByteEncoder, read_tokenizer
+from grantlens.llm.tokens import ByteEncoder, TokenizerFile, read_tokenizer
 from grantlens.sources.fs import work_dir
 
 #: Most id pairs sent to every executor at once; more take further passes over the links.
@@ -48,19 +48,20 @@ def overlapping(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Aligner:
-    """``tokenizer``: JSON text of a byte-level BPE (side A); ``pieces``: a sentencepiece
-    model (side B), which puts a space before the text. A gets that space, too."""
+    """``tokenizer``: a byte-level BPE (side A); ``pieces``: a sentencepiece model (side B),
+    which puts a space before the text. A gets that space, too."""
 
-    def __init__(self, tokenizer: str, pieces: bytes):
+    def __init__(self, tokenizer: TokenizerFile, pieces: bytes):
         self.a = ByteEncoder(tokenizer, special=False)
+        self.a_tokens = {i: token for token, i in tokenizer.ids.items()}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.size_b = self.b.get_piece_size()
         names = [self.b.id_to_piece(i) for i in range(self.size_b)]
         self.b_tokens = [
             bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)
         ]
-        self.a_sizes = np.zeros(max(self.a.tokens) + 1, np.int64)
-        self.a_sizes[list(self.a.tokens)] = [len(t) for t in self.a.tokens.values()]
+        self.a_sizes = np.zeros(max(self.a_tokens) + 1, np.int64)
+        self.a_sizes[list(self.a_tokens)] = [len(t) for t in self.a_tokens.values()]
         self.b_sizes = np.array([len(t) for t in self.b_tokens])
         self.digits = np.array([str(i) for i in range(max(len(self.a_sizes), self.size_b))], object)
 
@@ -69,7 +70,7 @@ class Aligner:
             return _NOTHING
         whole = b" " + text.encode()
         a, b = self.a.encode(" " + text), self.b.encode(text)
-        if b"".join(map(self.a.tokens.__getitem__, a)) != whole or b"".join(map(self.b_tokens.__getitem__, b)) != whole:
+        if b"".join(map(self.a_tokens.__getitem__, a)) != whole or b"".join(map(self.b_tokens.__getitem__, b)) != whole:
             return _NOTHING
         a, b = np.array(a), np.array(b)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
@@ -111,7 +112,7 @@ def _column(rows: list[dict]) -> pa.Array:
 
 
 def with_alignment(
-    documents: DataFrame, tokenizer: str, pieces: bytes, name: str = "aligned", text_column: str = "text"
+    documents: DataFrame, tokenizer: TokenizerFile, pieces: bytes, name: str = "aligned", text_column: str = "text"
 ) -> DataFrame:
     """``documents`` with a struct column ``name``: n_a, n_b (tokens), n_groups, n_links
     (overlapping token pairs), groups (ids as ``a1,a2|b1;a3|b2,b3``) and links (distinct
@@ -144,7 +145,7 @@ def pair_counts(links: DataFrame, size_b: int) -> DataFrame:
 
 def score_alignment(
     documents: DataFrame,
-    tokenizer: str,
+    tokenizer: TokenizerFile,
     pieces: bytes,
     id_column: str = "doc_id",
     text_column: str = "text",

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm.tokens import ByteEncoder, read_tokenizer
+from grantlens.llm.tokens import ByteEncoder, TokenizerFile, read_tokenizer
 
 WINDOW = 2048
 #: Open windows of a task; their token ids are held in memory.
@@ -92,7 +92,7 @@ class WindowPacker:
 
 def pack_documents(
     documents: DataFrame,
-    tokenizer: str,
+    tokenizer: TokenizerFile,
     window: int = WINDOW,
     end_id: int = END_ID,
     id_column: str = "doc_id",
@@ -102,7 +102,7 @@ def pack_documents(
     length, doc_tokens, sequence_id, offset (in the sequence) and token_ids
     (unsigned 32-bit little-endian).
 
-    ``tokenizer`` is the JSON text of a byte-level BPE. A document is its tokens, then ``end_id``; null and empty texts
+    A document is its tokens by ``tokenizer``, a byte-level BPE, then ``end_id``; null and empty texts
     are ``end_id`` alone. Special tokens spelled out in a text count as one token each,
     as tokenizers read them by default. Repeated rows are documents of their own. Other columns
     are not read."""

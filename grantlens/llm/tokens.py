@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cached_property
+from typing import NamedTuple
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -22,29 +24,39 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class TokenizerFile(NamedTuple):
+    """A byte-level BPE: the file's text, its tokens' ids, and those of special tokens."""
+
+    text: str
+    ids: dict[bytes, int]
+    special: dict[str, int]
+
+
+def read_tokenizer(path: str) -> TokenizerFile:
+    """Read a tokenizer's JSON file."""
+    with open(path, encoding="utf-8") as file:
+        text = file.read()
+    model, letters = json.loads(text), _byte_letters()
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    return TokenizerFile(text, {bytes(letters[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}, special)
+
+
 class ByteEncoder:
-    """Encodes texts by a byte-level vocabulary, given as the JSON text of its
-    tokenizer. With ``special``, a special token spelled out in a text is one id;
-    otherwise its letters are ordinary text."""
-
-    def __init__(self, tokenizer: str, special: bool = True):
-        model = json.loads(tokenizer)
-        added = {t["content"]: t["id"] for t in model["added_tokens"]}
-        letters = _byte_letters()
-        self.tokens = {i: bytes(letters[c] for c in t) for t, i in model["model"]["vocab"].items() if t not in added}
-        ranks = {token: i for i, token in self.tokens.items()}
-        self.fast = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        self.exact = Tokenizer.from_str(tokenizer)
-        self.exact.encode_special_tokens = not special
-        self.allowed = "all" if special else set()
+    """Encodes texts by a byte-level BPE. With ``special``, a special token spelled out in a
+    text is one id; otherwise its letters are ordinary text."""
+
+    def __init__(self, file: TokenizerFile, special: bool = True):
+        self.file, self.special = file, special
+        self.fast = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=file.ids, special_tokens=file.special)
+
+    @cached_property
+    def exact(self) -> Tokenizer:
+        """The slower encoder, built by the first text that needs it."""
+        tokenizer = Tokenizer.from_str(self.file.text)
+        tokenizer.encode_special_tokens = not self.special
+        return tokenizer
 
     def encode(self, text: str) -> list[int]:
         if len(text) >= LONG_BLANK and _BLANKS.search(text):
             return self.exact.encode(text, add_special_tokens=False).ids
-        return self.fast.encode(text, allowed_special=self.allowed, disallowed_special=())
-
-
-def read_tokenizer(path: str) -> str:
-    """The JSON text of a tokenizer file."""
-    with open(path, encoding="utf-8") as file:
-        return file.read()
+        return self.fast.encode(text, allowed_special="all" if self.special else set(), disallowed_special=())

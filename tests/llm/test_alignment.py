@@ -25,7 +25,7 @@ def files():
 
 def expected(texts, files):
     """Every result by comparing each A token with each B token."""
-    tokenizer, pieces = Tokenizer.from_str(files[0]), sentencepiece.SentencePieceProcessor(model_proto=files[1])
+    tokenizer, pieces = Tokenizer.from_str(files[0].text), sentencepiece.SentencePieceProcessor(model_proto=files[1])
     tokenizer.encode_special_tokens = True
     decode = {chr(i): i for i in [*range(33, 127), *range(161, 173), *range(174, 256)]}
     decode |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if chr(b) not in decode)}
