@@ -4,13 +4,16 @@ E-mail addresses, IP addresses, card and phone numbers are found by format. They
 seed a bootstrap: the words before a seed are a lexical pattern, patterns and
 identifiers form a graph, and confidence spreads over it for a few rounds. An
 identifier of no known format is personal when a pattern that many seeds share
-stands before it. All work is done by DataFrame functions."""
+stands before it. User names and short codes look like any other word, so they also
+need a score of their own: it falls with every place where the word stands outside the
+contexts of seeds. All work is done by DataFrame functions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.llm.bounded import BROADCAST_IDS, keep_ids
 from grantlens.llm.spans import as_text, labelled, overlaps, with_spans
 from grantlens.sources.fs import work_dir
 
@@ -23,14 +26,21 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Tokens with a digit; learned identifiers have this many digits at least.
+#: Tokens with so many digits are taken for identifiers wherever they stand. Others are
+#: names if they have a letter, and are looked for where seeds stand.
 TOKEN = "(?<![A-Za-z0-9._%+@-])[A-Za-z._%+@-]*+[0-9][A-Za-z0-9._%+@-]*+"
 LEAST_DIGITS = 4
 CONTEXT = r"((?:\p{L}++[^\p{L}]++)?\p{L}++)[^\p{L}]*$"
+#: A word that may be a name, and two words with the one that follows them.
+NAME = r"[\p{L}\p{N}]++(?:[._%+@-]++[\p{L}\p{N}]++)*+"
+NAME_IN_CONTEXT = rf"(?<!\p{{L}})\p{{L}}++(?=([^\p{{L}}]++)(\p{{L}}++)([^\p{{L}}\p{{N}}]++)({NAME}))"
+#: Names are looked for after patterns of so many different seeds.
+LEAST_SEEDS = 3
 ROUNDS = 3
 #: A pattern's confidence is its identifiers' mean score with so many doubtful ones added.
 DOUBT = 1.0
 LEAST_CONFIDENCE = 0.7
+LEAST_NAME_SCORE = 0.5
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -64,35 +74,78 @@ def with_known_formats(rows: DataFrame, text_column: str = "text") -> DataFrame:
     return rows.withColumn("mentions", F.concat(seeds, F.transform(other, mention(False)))).drop(*[f"raw_{k}" for k in patterns])
 
 
-def confident_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(pattern, confidence) from rows of pattern, value and seed.
+def _names(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(id, text_key, at, pattern, value, elsewhere): names after the patterns of seeds, by
+    their number ``at`` among the text's words in context, and how often each stands
+    elsewhere in all texts."""
+    shared = seeds.groupBy("pattern").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= LEAST_SEEDS)
+    group = lambda number: F.regexp_extract_all("text", F.lit(NAME_IN_CONTEXT), F.lit(number))
+    words = rows.select("id", "text_key", F.posexplode(F.arrays_zip(group(0).alias("a"), group(2).alias("b"), group(4).alias("value"))).alias("at", "w"))
+    words = words.select("id", "text_key", "at", F.lower(F.concat_ws(" ", "w.a", "w.b")).alias("pattern"), F.lower("w.value").alias("value"))
+    few_digits = F.length(F.regexp_replace("value", "[^0-9]", "")) < LEAST_DIGITS
+    after = keep_ids(words, shared.select("pattern").checkpoint(), "pattern")
+    after = after.where(few_digits & F.col("value").rlike(r"\p{L}") & ~F.contains("value", F.lit("@"))).checkpoint()
+    here = after.groupBy("value").agg(F.count(F.lit(1)).alias("here")).checkpoint()
+    every = rows.select(F.explode(F.regexp_extract_all("text", F.lit(NAME), F.lit(0))).alias("value")).select(F.lower("value").alias("value"))
+    total = keep_ids(every, here.select("value"), "value").groupBy("value").agg(F.count(F.lit(1)).alias("total"))
+    return after.join(here.join(total, "value").select("value", (F.col("total") - F.col("here")).alias("elsewhere")), "value").checkpoint()
+
+
+def _located_names(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """(id, text_key, start, end) of ``names``; only their texts are searched again."""
+    held = names.groupBy("id", "text_key").agg(F.collect_set("at").alias("held")).checkpoint()
+    held = held.select(F.col("id").alias("own_id"), F.col("text_key").alias("own_key"), "held")
+    if names.count() <= BROADCAST_IDS:
+        held = F.broadcast(held)
+    rows = rows.join(held, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
+    rows = with_spans(rows, F.col("text"), {"first": NAME_IN_CONTEXT}, "at_")
+    rows = rows.withColumns({f"part_{i}": F.regexp_extract_all("text", F.lit(NAME_IN_CONTEXT), F.lit(i)) for i in range(1, 5)})
+    size = lambda part, at: F.length(F.get(f"part_{part}", at))
+
+    def span(at: Column) -> Column:
+        start = F.get("at_first", at)["end"] + size(1, at) + size(2, at) + size(3, at)
+        return F.struct(start.alias("start"), (start + size(4, at)).alias("end"))
+
+    return rows.select("id", "text_key", F.inline(F.transform("held", span)))
+
+
+def confident_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, DataFrame]:
+    """(pattern, confidence) and (value, score) from rows of pattern, value, seed and
+    elsewhere, the value's places that have no row.
 
     Seeds score 1 throughout. Each round gives a pattern the mean score of its
     distinct identifiers, less some for rare patterns, and an unseen identifier the
-    mean confidence of its patterns."""
-    edges = mentions.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("seed").alias("seed")).checkpoint()
+    mean confidence of its patterns, where places elsewhere have none."""
+    edges = mentions.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.max("elsewhere").alias("elsewhere"))
+    edges = edges.checkpoint()
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
         trust = scored.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + DOUBT)).alias("confidence")).checkpoint()
-        values = edges.where("NOT seed").join(trust, "pattern").groupBy("value").agg(F.avg("confidence").alias("mean"))
+        mean = F.sum("confidence") / (F.count(F.lit(1)) + F.max("elsewhere"))
+        values = edges.where("NOT seed").join(trust, "pattern").groupBy("value").agg(mean.alias("mean"))
         scored = edges.join(values, "value", "left").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0))))
-    return trust
+    return trust, values.withColumnRenamed("mean", "score")
 
 
 def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id_column, base, learned) for every row: spans (start, number, end, kind) of
     known formats, and of identifiers in confident contexts, kind ``context``.
 
-    Null texts have none; repeated rows get equal results. Other columns are not read."""
+    Numbers of fewer than four digits are never learned. Null texts have no spans;
+    repeated rows get equal results. Other columns are not read."""
     work_dir(documents.sparkSession)
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = with_known_formats(rows).select("id", F.xxhash64("text").alias("text_key"), "base", "mentions").checkpoint()
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
+    found = with_known_formats(rows).select("id", "text_key", "base", "mentions").checkpoint()
     mentions = found.select("id", "text_key", F.explode("mentions").alias("m")).select("id", "text_key", "m.*")
-    trusted = confident_patterns(mentions).where(F.col("confidence") >= LEAST_CONFIDENCE).select("pattern")
+    names = _names(rows, mentions.where("seed AND pattern <> ''"))
+    edges = mentions.select("pattern", "value", "seed", F.lit(0).cast("long").alias("elsewhere"))
+    trust, scores = confident_patterns(edges.unionByName(names.select("pattern", "value", F.lit(False).alias("seed"), "elsewhere")))
+    trusted = trust.where(F.col("confidence") >= LEAST_CONFIDENCE).select("pattern")
+    names = names.join(trusted, "pattern").join(scores.where(F.col("score") >= LEAST_NAME_SCORE), "value").checkpoint()
+    spans = mentions.where("NOT seed").join(trusted, "pattern").select("id", "text_key", "start", "end")
     number = len(FORMATS)
     learned = (
-        mentions.where("NOT seed")
-        .join(trusted, "pattern")
+        spans.unionByName(_located_names(rows, names))
         .groupBy("id", "text_key")
         .agg(F.array_sort(F.collect_set(F.struct("start", F.lit(number).alias("number"), "end", F.lit("context").alias("kind")))).alias("learned"))
         .select(F.col("id").alias("own_id"), F.col("text_key").alias("own_key"), "learned")

@@ -55,3 +55,14 @@ def test_learns_identifiers_from_contexts(spark):
     assert [tuple(s) for s in found[60]] == [(19, 4, 31, "context")] and len(found[61]) == 1
     assert not any(found[i] for i in [*range(60), 62])
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_learns_names_without_digits(spark):
+    rows = [(i, f"You can reach me at user{i}@mail{i}.example or at home.") for i in range(30)]
+    rows += [(40, "Soon,\nreach ME  at: 😀 mia.walker_uk, please"), (41, "reach me at home"), (42, "reach me at qx7"), (43, "reach me at 12 today")]
+    rows += [(44, "they go home"), (44, None), (None, "so reach me at tomcat")]
+    rows.append((42, "reach me at qx7"))
+    found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("size(learned) > 0").collect()
+    texts = dict(rows)
+    values = [(r.doc_id, [texts[r.doc_id][s.start : s.end] for s in r.learned]) for r in found]
+    assert sorted(values, key=repr) == [(40, ["mia.walker_uk"]), (42, ["qx7"]), (42, ["qx7"]), (None, ["tomcat"])]
