@@ -32,15 +32,19 @@ def company_owners(data: PatentData) -> DataFrame:
     )
 
 
+def owned_patents(data: PatentData, owners: DataFrame) -> DataFrame:
+    """(owner_id, patent_id), once for each of the owner's companies on the patent."""
+    held = data.raw("assignee_raw").select(F.col("assignee_id").alias("company_id"), stripped_patent_id("patent_id").alias("patent_id"))
+    # Distinct before the join, so an id with many rows meets its owner once a patent.
+    return held.dropna().distinct().join(owners.select("company_id", "owner_id"), "company_id").select("owner_id", "patent_id")
+
+
 def unify_company_owners(data: PatentData) -> DataFrame:
     """(company_id, name, owner_id, owner_name, owner_patents): every company with its
     owner and the owner's distinct patents over all of its ids."""
     work_dir(data.spark)
     owners = company_owners(data).checkpoint()
-    held = data.raw("assignee_raw").select(F.col("assignee_id").alias("company_id"), stripped_patent_id("patent_id").alias("patent_id"))
-    # Distinct before the join, so an id with many rows meets its owner once a patent.
-    held = held.dropna().distinct().join(owners.select("company_id", "owner_id"), "company_id")
-    patents = held.groupBy("owner_id").agg(F.count_distinct("patent_id").alias("owner_patents"))
+    patents = owned_patents(data, owners).groupBy("owner_id").agg(F.count_distinct("patent_id").alias("owner_patents"))
     return owners.join(patents, "owner_id", "left").select(
         "company_id", "name", "owner_id", "owner_name", F.coalesce("owner_patents", F.lit(0)).cast("long").alias("owner_patents")
     )
@@ -76,7 +80,7 @@ def run_inventor_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventor_moves(PatentData.read(spark, source_dir))
 
 
-_OWNERS = f""",
+OWNERS_SQL = f""",
 named AS (
   SELECT c.company_id, c.name,
          CASE WHEN {sql_strip("a.disambig_assignee_organization")} IS NOT NULL AND c.name <> 'Unknown'
@@ -89,7 +93,7 @@ owners AS (
 owner_names AS (SELECT company_id AS owner_id, name AS owner_name FROM companies)
 """
 
-UNIFY_COMPANY_OWNERS_SQL = CLEAN_TABLES_SQL + _OWNERS + f""",
+UNIFY_COMPANY_OWNERS_SQL = CLEAN_TABLES_SQL + OWNERS_SQL + f""",
 held AS (
   SELECT o.owner_id, count(DISTINCT {sql_strip("a.patent_id")}) AS owner_patents
   FROM assignee_raw_src a JOIN owners o ON o.company_id = a.assignee_id GROUP BY o.owner_id)
@@ -97,7 +101,7 @@ SELECT company_id, name, owner_id, owner_name, coalesce(owner_patents, 0) AS own
 FROM owners JOIN owner_names USING (owner_id) LEFT JOIN held USING (owner_id)
 """
 
-INVENTOR_MOVES_SQL = CLEAN_TABLES_SQL + _OWNERS + """,
+INVENTOR_MOVES_SQL = CLEAN_TABLES_SQL + OWNERS_SQL + """,
 days AS (
   SELECT l.inventor_id, p.filing_date, list(DISTINCT o.owner_id) AS owned
   FROM inventor_links l JOIN patents p USING (patent_id) JOIN company_links c USING (patent_id)
