@@ -42,7 +42,7 @@ class WindowPacker:
         whole = len(ids) // self.window * self.window
         self.closed += [[(doc, at, ids[at : at + self.window])] for at in range(0, whole, self.window)]
         if whole < len(ids):
-            self._place((doc, whole, ids[whole:]))
+            self._place((doc, whole, ids[whole:].copy()))  # a view would keep all of a long document
         if self.counts.sum() > self.most_open:
             self.level()
 
@@ -134,8 +134,8 @@ def pack_documents(
             id_arrow = batch.schema.field(0).type
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                for doc, text in zip(part[0].to_pylist(), part[1].to_pylist(), strict=True):
-                    ids = np.array([*encoder.encode(text or ""), end_id], "<u4")
+                for doc, text in zip(part[0].to_pylist(), part[1], strict=True):
+                    ids = np.array([*encoder.encode(text.as_py() or ""), end_id], "<u4")
                     packer.add((doc, len(ids)), ids)
                 yield closed()
         packer.finish()
