@@ -28,14 +28,23 @@ MOST_TEXTS = 2500
 #: Texts that a language keeps for its model before others are set aside.
 LEAST_TEXTS = 10
 UNKNOWN = "und"
-#: Letters, and the marks that some scripts write vowels with, up to the last plane with letters.
-_LETTERS = "".join(c for c in map(chr, range(0x32400)) if unicodedata.category(c)[0] in "LM")
-_OTHER = re.compile(f"[^{_LETTERS}]+")
+
+
+def _is_letter(c: str) -> bool:
+    """Letters, and the marks that some scripts write vowels with, up to the last plane with letters."""
+    return c < "\U00032400" and unicodedata.category(c)[0] in "LM"
+
+
+# A pattern finds characters of the first plane in a table, but compares others with each
+# of its entries in turn. So those of further planes are looked up one by one instead.
+_FAR = re.compile("[\U00010000-\U0010ffff]")
+_OTHER = re.compile(f"[^{''.join(filter(_is_letter, map(chr, range(0x10000))))}\U00010000-\U0010ffff]+")
 
 
 def letter_runs(text: str | None) -> np.ndarray:
     """All runs of four characters, packed into 64 bits; none without letters."""
-    clean = _OTHER.sub(" ", (text or "").lower()).strip()
+    clean = _FAR.sub(lambda c: c[0] if _is_letter(c[0]) else " ", (text or "").lower())
+    clean = _OTHER.sub(" ", clean).strip()
     if not any(map(str.isalpha, clean)):
         return np.zeros(0, np.uint64)
     codes = np.frombuffer(f"   {clean} ".encode("utf-16-le"), "<u2").astype(np.uint64)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -46,3 +47,10 @@ def test_only_letters_count():
 def test_languages_with_one_text_have_models(spark):
     labelled = spark.createDataFrame([(i, f"some words {i}", f"l{i:02}") for i in range(60)], "id long, text string, lang string")
     assert train_languages(labelled).languages == [f"l{i:02}" for i in range(60)]
+
+
+def test_gaps_between_words_are_found_quickly():
+    started = time.process_time()
+    assert len(letter_runs("a b, " * 200_000)) == 800_000
+    assert time.process_time() - started < 3
+    assert letter_runs("\U00010400x😀y").tolist() == letter_runs("\U00010428x y").tolist()  # a letter and a sign of further planes
