@@ -1,9 +1,10 @@
 """Competitors: the companies whose patents cover the most similar technologies.
 
 Most companies hold few patents, so many have the same mix of technologies. Each mix is
-compared once, whatever the number of companies that share it. Mixes are dealt into blocks
-and each pair of blocks is one small matrix product, which keeps only the nearest mixes;
-all companies are compared exactly, and no task holds more than two blocks."""
+compared once, whatever the number of companies that share it. Mixes are dealt into blocks.
+For each pair of blocks, the technologies that two mixes share are looked up and multiplied,
+and only the nearest mixes are kept; all companies are compared exactly, and no task holds
+more than two blocks."""
 
 from __future__ import annotations
 
@@ -14,75 +15,80 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.operators import top_k_per_group
+from grantlens.operators import global_position, top_k_per_group
 from grantlens.plans.clean import CLEAN_TABLES_SQL, sql_strip
 from grantlens.plans.model import PatentData
 from grantlens.plans.owners import OWNERS_SQL, company_owners, owned_patents
 from grantlens.sources.fs import work_dir
 
 #: Mixes in a block.
-BLOCK_MIXES = 4000
-#: Rows of a block multiplied at once, which bounds memory.
-SLICE = 500
+BLOCK_MIXES = 10_000
+#: Pairs of mixes, and of their shared names, that are scored at once, which bounds memory.
+SLICE_PAIRS = 4_000_000
 
 
-def _dense(block: pa.Table, names: np.ndarray) -> np.ndarray:
-    """One row of length 1 for each mix, one column for each name."""
-    parts = block["parts"].combine_chunks()
+def _entries(mixes: pa.Table, names: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number of the name and count of each part of the mixes, and each mix's length."""
+    parts = mixes["parts"].combine_chunks()
     row = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy()))
     flat = parts.flatten()
-    out = np.zeros((len(parts), len(names)))
-    out[row, np.searchsorted(names, flat.field("name").to_numpy(zero_copy_only=False))] = flat.field("n").to_numpy()
-    return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
+    coded = flat.field("name").dictionary_encode()
+    numbers = np.array([names.setdefault(x, len(names)) for x in coded.dictionary.to_pylist()], np.int64)
+    n = flat.field("n").to_numpy().astype(np.float64)
+    return row, numbers[coded.indices.to_numpy()], n, np.sqrt(np.bincount(row, n * n, len(parts)))
 
 
 def _nearest(k: int) -> Callable[[pa.Table], pa.Table]:
-    """The ``k`` nearest mixes of the other side for each mix that asks, ties to the mix
-    whose first company has more patents, then the smaller id."""
+    """The ``k`` nearest mixes of the other side for each mix that asks, ties to the smaller
+    place. Only names that two mixes share are multiplied."""
 
     def run(pair: pa.Table) -> pa.Table:
-        pair = pair.sort_by([("most", "descending"), ("first_id", "ascending")])
+        pair = pair.sort_by("place")
         asks = pair["asks"].to_numpy()
         asking, others = pair.filter(pa.array(asks)), pair.filter(pa.array(~asks))
-        names = np.unique(pair["parts"].combine_chunks().flatten().field("name").to_numpy(zero_copy_only=False))
-        a, b = _dense(asking, names), _dense(others, names)
-        query, other, similarity = [], [], []
-        for at in range(0, len(a), SLICE):
-            near = np.rint(a[at : at + SLICE] @ b.T * 1e6).astype(np.int64)
-            order = near * len(b) - np.arange(len(b))  # all different: others are in tie order
-            best = np.argpartition(-order, min(k, len(b)) - 1, axis=1)[:, :k]
-            found = np.take_along_axis(near, best, 1)
-            row, column = np.nonzero(found > 0)
-            query.append(row + at)
-            other.append(best[row, column])
-            similarity.append(found[row, column])
-        query, other, similarity = (np.concatenate([np.empty(0, np.int64), *x]) for x in (query, other, similarity))
-        return pa.table(
-            {
-                "mix": asking["mix"].take(pa.array(query)),
-                "near": others["mix"].take(pa.array(other)),
-                "most": others["most"].take(pa.array(other)),
-                "first_id": others["first_id"].take(pa.array(other)),
-                "millionths": pa.array(similarity),
-            }
-        )
+        names: dict[str, int] = {}
+        other, name, n, length = _entries(others, names)
+        row, wanted, count, own = _entries(asking, names)
+        order = np.argsort(name, kind="stable")
+        other, n = other[order], n[order]
+        holders = np.bincount(name, minlength=len(names))
+        first = np.cumsum(holders) - holders
+        shared = np.cumsum(np.append(0, np.bincount(row, holders[wanted], len(own)))).astype(np.int64)
+        ends = np.searchsorted(row, np.arange(len(own) + 1))
+        found, at, width = [], 0, max(len(length), 1)
+        while at < len(own):
+            to = max(at + 1, min(at + SLICE_PAIRS // width, int(np.searchsorted(shared, shared[at] + SLICE_PAIRS, "right")) - 1))
+            part = slice(ends[at], ends[to])
+            times = holders[wanted[part]]
+            held = np.arange(times.sum()) + np.repeat(first[wanted[part]] - (np.cumsum(times) - times), times)
+            cell = np.repeat(row[part] - at, times) * width + other[held]
+            product = np.bincount(cell, np.repeat(count[part], times) * n[held], (to - at) * width)
+            cell = np.flatnonzero(product)
+            asked, column = np.divmod(cell, width)
+            near = np.rint(product[cell] / (own[asked + at] * length[column]) * 1e6).astype(np.int64)
+            # One number holds the mix, how far the other is, and its place in tie order.
+            ranked = np.sort(((asked * 1_000_002 + 1_000_001 - near) * width + column)[near > 0])
+            asked = ranked // (1_000_002 * width)
+            best = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
+            found.append(np.stack([asked[best] + at, ranked[best] % width, 1_000_001 - ranked[best] // width % 1_000_002]))
+            at = to
+        query, column, near = np.concatenate([np.empty((3, 0), np.int64), *found], 1)
+        return pa.table({"place": asking["place"].take(pa.array(query)), "near": others["place"].take(pa.array(column)), "millionths": near})
 
     return run
 
 
 def nearest_mixes(mixes: DataFrame, k: int, block_mixes: int = BLOCK_MIXES) -> DataFrame:
-    """(mix, near, millionths): for each row of ``mixes`` (mix, parts, most, first_id) the
-    ``k`` nearest, itself included, by the cosine in millionths. ``mixes`` is checkpointed."""
+    """(place, near, millionths): for each row of ``mixes`` (place, parts) the ``k`` nearest,
+    itself included, by the cosine in millionths, ties to the smaller place. ``mixes`` is
+    checkpointed."""
     blocks = -(-mixes.count() // block_mixes) or 1
-    own = F.pmod(F.xxhash64("mix"), F.lit(blocks))
+    own = F.pmod(F.xxhash64("place"), F.lit(blocks))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
     asking = mixes.select("*", own.alias("a"), every.alias("b"), F.lit(True).alias("asks"))
     others = mixes.select("*", every.alias("a"), own.alias("b"), F.lit(False).alias("asks"))
-    found = asking.unionByName(others).groupBy("a", "b").applyInArrow(
-        _nearest(k), "mix string, near string, most long, first_id string, millionths long"
-    )
-    order = [F.desc("millionths"), F.desc("most"), F.asc("first_id")]
-    return top_k_per_group(found, ["mix"], order, k).select("mix", "near", "millionths")
+    found = asking.unionByName(others).groupBy("a", "b").applyInArrow(_nearest(k), "place long, near long, millionths long")
+    return top_k_per_group(found, ["place"], [F.desc("millionths"), F.asc("near")], k)
 
 
 def company_peers(data: PatentData, k: int = 10, block_mixes: int = BLOCK_MIXES) -> DataFrame:
@@ -107,8 +113,10 @@ def company_peers(data: PatentData, k: int = 10, block_mixes: int = BLOCK_MIXES)
     first = top_k_per_group(members.select("mix", "patents", "owner_id"), ["mix"], order, k + 1).checkpoint()
     lead = F.min(F.struct((-F.col("patents")).alias("less"), F.col("owner_id").alias("id"), "parts"))
     mixes = members.groupBy("mix").agg(lead.alias("lead"))
-    mixes = mixes.select("mix", "lead.parts", (-F.col("lead.less")).alias("most"), F.col("lead.id").alias("first_id")).checkpoint()
-    near = nearest_mixes(mixes, k + 1, block_mixes).join(first.withColumnRenamed("mix", "near"), "near")
+    placed = global_position(mixes, [F.asc("lead.less"), F.asc("lead.id")], "place").select("place", "mix", "lead.parts").checkpoint()
+    near = nearest_mixes(placed.select("place", "parts"), k + 1, block_mixes)
+    near = near.join(placed.select("place", "mix"), "place").select("mix", F.col("near").alias("place"), "millionths")
+    near = near.join(first.join(placed.select("place", "mix"), "mix").drop("mix"), "place")
     found = F.struct((-F.col("millionths")).alias("far"), (-F.col("patents")).alias("less"), F.col("owner_id").alias("id"))
     answers = near.groupBy("mix").agg(F.slice(F.array_sort(F.collect_list(found)), 1, k + 1).alias("found"))
     peers = F.slice(F.filter("found", lambda p: p["id"] != F.col("owner_id")), 1, k)
