@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlens.operators import top_k_per_group
@@ -75,10 +75,16 @@ def technology_convergence(data: PatentData) -> DataFrame:
     )
 
 
-def _terms(text: str):
+def _terms(text: str) -> Column:
     """Words of a text, and each two that follow one another."""
-    words = words_of(F.coalesce(F.col(text), F.lit("")))
-    return F.concat(words, F.transform(F.slice(words, 2, F.size(words)), lambda w, i: F.concat_ws(" ", F.get(words, i), w)))
+
+    def with_pairs(words: Column) -> Column:
+        before = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+        after = F.slice(words, 2, F.size(words))
+        return F.concat(words, F.zip_with(before, after, lambda a, b: F.concat_ws(" ", a, b)))
+
+    # As an element of an array, the words are found once, not wherever they are used.
+    return F.get(F.transform(F.array(words_of(F.coalesce(F.col(text), F.lit("")))), with_pairs), F.lit(0))
 
 
 def emerging_terms(data: PatentData, limit: int = 20) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -66,3 +67,13 @@ def test_pairs_need_two_classes(spark):
     sets = spark.createDataFrame([(["a", "b", "c", "d"],), (["a"],), ([],)], "v array<string>")
     found = [[tuple(p) for p in r[0]] for r in sets.select(technology.pairs_within(F.col("v"), ("x", "y"))).collect()]
     assert found == [list(combinations("abcd", 2)), [], []]
+
+
+def test_terms_of_a_long_text_are_found_in_one_pass(spark):
+    rows = [("1", 2012, "old"), ("2", 2013, None), ("3", 2020, "lamp " * 30_000), ("4", 2021, "Lamp lamp")]
+    patents = spark.createDataFrame(rows, "patent_id string, year int, abstract string").withColumn("title", F.lit(None).cast("string"))
+    data = PatentData.from_tables(spark, {"patents": patents, "categories": patents.select("patent_id", F.lit("x").alias("category"))})
+    started = time.monotonic()
+    found = [tuple(r)[:5] for r in technology.emerging_terms(data).collect()]
+    assert time.monotonic() - started < 30
+    assert found == [("x", 1, "lamp", 0, 2), ("x", 2, "lamp lamp", 0, 2)]
