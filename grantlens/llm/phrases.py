@@ -4,8 +4,8 @@ The graph is a weighted de Bruijn graph: an edge is a run of ``longest`` words a
 its first ``longest - 1`` words to its last. Each task builds the graph of its texts and
 writes it as paths: edges that always follow each other are one path, so a passage that
 repeats is written once with its count. The paths then answer in three scans. The first two
-count runs of words by short hashes and mark the frequent ones, first pairs, then longer
-runs of such pairs; the graph is cut where a pair is too rare to stand in a phrase. The last
+count runs of words by short hashes and mark the frequent ones, first words and pairs, then
+longer runs of such pairs; the graph is cut where a pair is too rare to stand in a phrase. The last
 adds up what flows through each node that is left: a shorter phrase occurs as often as the
 edges that leave it, plus the runs that end with it."""
 
@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantlens.llm.words import WordHashes, mix
+from grantlens.llm.words import hash_words, mix
 from grantlens.sources.fs import work_dir
 
 #: Words in a graph; a task with more text builds further graphs.
@@ -35,6 +35,11 @@ BLOCK_BYTES = 12_000_000
 MAP_BITS = 1 << 26
 #: Bits of a run's hash when runs are counted, few so that the counts are small.
 KEY_BITS = 40
+#: Bits that tell which keys are added up together: 1,024 shares, whatever the number of tasks.
+SHARE_BITS = 10
+#: Bits of a count beside its key.
+FLOW_BITS = 64 - KEY_BITS
+MOST_FLOW = (1 << FLOW_BITS) - 1
 _A = np.uint64(0x9E3779B97F4A7C15)
 #: Most phrases sent to every executor for a join.
 BROADCAST_PHRASES = 1_000_000
@@ -43,34 +48,44 @@ BROADCAST_PHRASES = 1_000_000
 _MARKS = bytes(46 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Equal values get equal numbers, from 0 on."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 class Graph:
     """Texts as word numbers, 0 standing between pieces."""
 
     def __init__(self):
-        self.numbers: dict[bytes, int] = {b".": 0}
-        self.parts: list[np.ndarray] = []
+        self.texts: list[bytes] = []
+
+    def add(self, text: bytes) -> int:
+        """Returns about how many words the text has."""
+        self.texts.append(text.translate(_MARKS))
+        return self.texts[-1].count(b" ") + self.texts[-1].count(b".") + 1
 
-    def add(self, words: list[bytes]) -> None:
-        numbers = self.numbers
-        for word in set(words).difference(numbers):
-            numbers[word] = len(numbers)
-        self.parts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-        self.parts.append(np.zeros(1, np.int64))
+    def _words(self) -> tuple[pa.Array, np.ndarray]:
+        """The different words, a stop being the first, and the number of each word in a row."""
+        line = b".".join([b"", *self.texts, b""]).replace(b".", b" . ")
+        words = pc.split_pattern(pa.array([line], pa.large_binary()), b" ").flatten()
+        words = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
+        return words.dictionary.cast(pa.binary()), words.indices.to_numpy().astype(np.int64)
 
-    def paths(self, longest: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def paths(self, longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Text, number of edges and count of each path. An edge begins at each word;
         one near the end of a piece has the words that are left."""
-        words = np.concatenate([*self.parts, np.zeros(longest, np.int64)])
+        texts, words = self._words()
+        words = np.concatenate([words, np.zeros(longest, np.int64)])
         at = np.flatnonzero(words)
         if not len(at):
-            return [], at, at
+            return pa.array([], pa.string()), at, at
         edge, inside = words[at], np.ones(len(at), bool)
         ends = at + 1
         for i in range(1, longest):
             following = words[at + i]
             inside &= following > 0
             ends += inside
-            edge = np.unique(edge * len(self.numbers) + np.where(inside, following, 0), return_inverse=True)[1]
+            edge = _numbered(edge * len(texts) + np.where(inside, following, 0))
         counts = np.bincount(edge)
         first = np.zeros(len(counts), np.int64)
         first[edge[::-1]] = np.arange(len(at))[::-1]
@@ -84,12 +99,11 @@ class Graph:
         starts = np.append(True, ~goes_on[known[1:] - 1])
         lasts = np.append(np.flatnonzero(starts)[1:], len(known)) - 1
         heads, tails = known[starts], known[lasts]
-        texts = [b"."] * len(self.numbers)
-        for word, number in self.numbers.items():
-            texts[number] = word
-        line = words.tolist()
-        joined_texts = [b" ".join([texts[w] for w in line[a:b]]) for a, b in zip(at[heads].tolist(), ends[tails].tolist(), strict=True)]
-        return joined_texts, tails - heads + 1, counts[edge[heads]]
+        sizes = ends[tails] - at[heads]
+        offsets = np.append(0, np.cumsum(sizes))
+        places = np.arange(offsets[-1]) + np.repeat(at[heads] - offsets[:-1], sizes)
+        held = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts.take(pa.array(words[places])))
+        return pc.binary_join(held, b" ").cast(pa.string()), tails - heads + 1, counts[edge[heads]]
 
     @staticmethod
     def _always(edge: np.ndarray, neighbour: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -106,14 +120,12 @@ def _graphs(longest: int, graph_words: int):
 
         def written(lang: str) -> pa.RecordBatch:
             texts, edges, counts = graphs.pop(lang).paths(longest)
-            columns = [pa.array([lang] * len(texts), pa.string()), pa.array(texts, pa.binary()).cast(pa.string())]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(edges), pa.array(counts)], ["lang", "words", "edges", "times"])
+            langs = pa.array([lang] * len(texts), pa.string())
+            return pa.RecordBatch.from_arrays([langs, texts, pa.array(edges), pa.array(counts)], ["lang", "words", "edges", "times"])
 
         for batch in batches:
             for text, lang in zip(batch[0], batch[1], strict=True):
-                words = (text.as_py() or b"").translate(_MARKS).replace(b".", b" . ").split()
-                graphs[lang.as_py()].add(words)
-                size += len(words)
+                size += graphs[lang.as_py()].add(text.as_py() or b"")
                 if size >= graph_words:
                     yield from [written(lang) for lang in list(graphs)]
                     size = 0
@@ -162,10 +174,9 @@ class Walk:
     a pair of words that is missing in ``known``, a map of frequent runs."""
 
     def __init__(self, lang: str, words: pa.DictionaryArray, sizes, edges, times, known: np.ndarray | None):
-        hashes = WordHashes()
-        self.own = hashes.of(words.dictionary.cast(pa.binary()).to_pylist())[words.indices.to_numpy()]
+        self.own = hash_words(words.dictionary)[words.indices.to_numpy()]
         self.known = known
-        seed = np.uint64(hashes[lang.encode()])
+        seed = hash_words(pa.array([lang]))[0]
         self.at = np.flatnonzero(_begins_edge(sizes, edges))
         self.flow = np.repeat(times, sizes)[self.at]
         self.keys = self.own[self.at] + seed
@@ -179,6 +190,10 @@ class Walk:
     def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
         return mix(keys * _A + words) >> np.uint64(64 - KEY_BITS)
 
+    def short_keys(self) -> np.ndarray:
+        """``KEY_BITS`` of the key of each run, single words included."""
+        return self.keys >> np.uint64(64 - KEY_BITS) if self.length == 1 else self.keys
+
     def frequent(self, keys: np.ndarray) -> np.ndarray:
         bits = keys % np.uint64(64 * len(self.known))
         return (self.known[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
@@ -192,16 +207,48 @@ class Walk:
         return on
 
 
-def _count_runs(lengths: range, known: Broadcast | None):
+def _sums(keys: np.ndarray, flow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys and the sum of what flows through each. Sorting both in one
+    number is far faster than sorting places."""
+    both = (keys << np.uint64(FLOW_BITS)) | flow.astype(np.uint64)
+    both.sort()
+    keys = both >> np.uint64(FLOW_BITS)
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    if not len(starts):
+        return keys, keys
+    return keys[starts], np.add.reduceat(both & np.uint64(MOST_FLOW), starts)
+
+
+def _count_runs(lengths: range, least: int, known: Broadcast | None):
+    """Counts of runs, those of a share of the keys in one row: the low bits of the keys
+    and the counts, as 32-bit numbers. A count of ``least`` says as much as a larger one."""
+    low_bits = np.uint64(KEY_BITS - SHARE_BITS)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, *paths in _lines(batches):
             walk = Walk(lang, words.dictionary_encode(), *paths, known and known.value)
-            while walk.length < lengths[-1]:
-                walk.step()
-                if walk.length in lengths:
-                    keys, which = np.unique(walk.keys, return_inverse=True)
-                    sums = np.bincount(which, walk.flow, len(keys)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], ["key", "n"])
+            walk.flow = np.minimum(walk.flow, least)
+            for length in range(1, lengths[-1] + 1):
+                if length > 1:
+                    walk.step()
+                if length in lengths:
+                    keys, sums = _sums(walk.short_keys(), walk.flow)
+                    shares, starts = np.unique(keys >> low_bits, return_index=True)
+                    ends = pa.py_buffer((4 * np.append(starts, len(keys))).astype(np.int32))
+                    numbers = (keys & ((np.uint64(1) << low_bits) - np.uint64(1)), np.minimum(sums, np.uint64(least)))
+                    packed = [pa.Array.from_buffers(pa.binary(), len(shares), [None, ends, pa.py_buffer(n.astype(np.uint32))]) for n in numbers]
+                    yield pa.RecordBatch.from_arrays([pa.array(shares.astype(np.int32)), *packed], ["share", "keys", "sums"])
+
+    return run
+
+
+def _add_up(least: int):
+    """The keys of a share whose counts come to ``least`` or more."""
+
+    def run(share: pa.Table) -> pa.Table:
+        numbers = lambda column: np.frombuffer(b"".join(share[column].to_pylist()), np.uint32).astype(np.uint64)
+        keys, sums = _sums(numbers("keys"), numbers("sums"))
+        return pa.table({"key": keys[sums >= least].astype(np.int64) + (share["share"][0].as_py() << (KEY_BITS - SHARE_BITS))})
 
     return run
 
@@ -209,10 +256,12 @@ def _count_runs(lengths: range, known: Broadcast | None):
 def _frequent_runs(paths: DataFrame, lengths: range, least: int, bits: int, known: Broadcast | None = None) -> Broadcast:
     """``known`` with the places of all frequent runs of these ``lengths`` set: a map of
     ``bits`` bits in 64-bit numbers."""
-    counts = paths.mapInArrow(_count_runs(lengths, known), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    least = min(least, MOST_FLOW)
+    counts = paths.mapInArrow(_count_runs(lengths, least, known), "share int, keys binary, sums binary")
+    frequent = counts.groupBy("share").applyInArrow(_add_up(least), "key long")
     place = F.col("key") % bits
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    marked = counts.where(F.col("n") >= least).groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("marks"))
+    marked = frequent.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("marks"))
     found = marked.toArrow()  # bits / 64 rows at most
     packed = np.zeros(bits // 64, np.uint64) if known is None else known.value.copy()
     packed[found["at"].to_numpy()] |= found["marks"].to_numpy().view(np.uint64)
@@ -234,12 +283,14 @@ def _count_phrases(longest: int, known: Broadcast):
         # that end there, whatever the length of its phrase.
         node, phrases = np.zeros(len(walk.at), np.int64), pa.array([""])
         while True:
-            last = numbers[walk.at + walk.length - 1]
-            steps, first, following = np.unique(node * len(texts) + last, return_index=True, return_inverse=True)
+            last = numbers[walk.at + walk.length - 1].astype(np.int64)
+            following = _numbered(node * len(texts) + last)
+            first = np.zeros(following.max(initial=-1) + 1, np.int64)
+            first[following[::-1]] = np.arange(len(last))[::-1]
             word = texts.take(pa.array(last[first]))
             phrases = word if walk.length == 1 else pc.binary_join_element_wise(phrases.take(pa.array(node[first])), word, " ")
-            shown = pa.array(walk.frequent(walk.keys[first]) | (walk.length < 3))
-            yield phrases.filter(shown), np.bincount(following, walk.flow, len(steps)).astype(np.int64)[shown]
+            shown = pa.array(walk.frequent(walk.short_keys()[first]))
+            yield phrases.filter(shown), np.bincount(following, walk.flow, len(first)).astype(np.int64)[shown]
             if walk.length == longest:
                 return
             node = following[walk.step()]
@@ -250,7 +301,7 @@ def _count_phrases(longest: int, known: Broadcast):
 def phrase_counts(paths: DataFrame, least: int = 30, longest: int = 4, map_bits: int = MAP_BITS) -> DataFrame:
     """(lang, phrase, f): phrases of up to ``longest`` words that occur ``least`` times or
     more, and '' with the number of all words of a language."""
-    known = _frequent_runs(paths, range(2, 3), least, map_bits)
+    known = _frequent_runs(paths, range(1, 3), least, map_bits)
     if longest > 2:
         known = _frequent_runs(paths, range(3, longest + 1), least, map_bits, known)
     flows = paths.mapInArrow(_count_phrases(longest, known), "lang string, phrase string, f long")

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from grantlens.llm.phrases import phrase_counts, score_phrases, top_phrases, word_paths
+from grantlens.llm.phrases import SHARE_BITS, _count_runs, phrase_counts, score_phrases, top_phrases, word_paths
 
 SCHEMA = "text string, lang string, phrase int, f int"
 
@@ -71,6 +71,20 @@ def test_a_repeated_passage_is_one_path(spark):
     assert [tuple(r) for r in paths] == [("en", "one two three four five six seven", 7, 9)]
 
 
+def test_run_counts_travel_packed(spark):
+    text = " ".join(f"w{i}" for i in range(20_000))
+    paths = word_paths(spark.createDataFrame([(text, "en", 1, 1)], SCHEMA).coalesce(1))
+    packed = paths.mapInArrow(_count_runs(range(2, 3), 30, None), "share int, keys binary, sums binary")
+    rows, pairs = packed.agg(F.count("share"), F.sum(F.length("keys")) / 4).first()
+    assert rows <= 1 << SHARE_BITS and pairs == 19_999
+
+
+def test_counts_beyond_24_bits(spark):
+    paths = spark.createDataFrame([("en", "a b", 2, 17_000_000), ("en", "b a b", 3, 17_000_000), ("en", "c", 1, 9)], "lang string, words string, edges long, times long")
+    found = {r.phrase: r.f for r in phrase_counts(paths, least=30_000_000).collect()}
+    assert found == {"": 85_000_009, "a": 34_000_000, "b": 51_000_000, "a b": 34_000_000}
+
+
 def test_scores_beyond_64_bits(spark):
     n = 8 * 10**18
     counts = spark.createDataFrame([("en", "a", n), ("en", "b", n), ("en", "a b", n - 1), ("en", "", n)], "lang string, phrase string, f long")
