@@ -8,6 +8,8 @@ picked up by the next run. Merged tables are the union of the committed parts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,11 +124,12 @@ def _null_safe_anti(new: DataFrame, old: DataFrame, cols: list[str]) -> DataFram
 
 def new_links(log: AppendLog, inventor_pairs: DataFrame, assignee_pairs: DataFrame) -> dict[str, DataFrame]:
     """The pairs the log lacks, and the bridge rows they create against every pair
-    seen so far."""
+    seen so far. New pairs are found once and fixed by a checkpoint."""
+    work_dir(log.spark)
     inv_old = log.read("inventor_pairs", _INV_PAIRS)
     asg_old = log.read("assignee_pairs", _ASG_PAIRS)
-    inv_new = _null_safe_anti(inventor_pairs, inv_old, ["raw_id", "inventor_id"])
-    asg_new = _null_safe_anti(assignee_pairs, asg_old, ["raw_id", "company_id"])
+    inv_new = _null_safe_anti(inventor_pairs, inv_old, ["raw_id", "inventor_id"]).checkpoint()
+    asg_new = _null_safe_anti(assignee_pairs, asg_old, ["raw_id", "company_id"]).checkpoint()
     matched = inv_new.join(asg_old.unionByName(asg_new), "raw_id").unionByName(inv_old.join(asg_new, "raw_id"))
     return {
         "inventor_pairs": inv_new,
@@ -177,6 +180,15 @@ def _content_key(*frames: DataFrame) -> str:
     return "-".join(f"{n:x}.{(digest or 0) & 0xFFFFFFFFFFFFFFFF:x}" for n, digest in found)
 
 
+def _stored_batches(df: DataFrame, batches: int) -> DataFrame:
+    """``position_batches`` in a new folder with a part for each batch, so that applying a
+    batch reads its own rows only."""
+    path = f"{work_dir(df.sparkSession)}/batches-{uuid.uuid4().hex}"
+    rows = position_batches(df, batches)
+    rows.write.partitionBy("_batch").parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def merge_link_batches(spark: SparkSession, source_dir: str, target: str, batches: int = 10) -> DataFrame:
     """Apply inventor and assignee extracts in ``batches`` position batches
     (batch k of both before batch k+1); returns the bridge afterwards.
@@ -185,17 +197,16 @@ def merge_link_batches(spark: SparkSession, source_dir: str, target: str, batche
     skips what is applied, and a run over changed ones adds what is new in them."""
     data = PatentData.read(spark, source_dir)
     content = _content_key(data.raw("inventor_raw"), data.raw("assignee_raw"))
-    inv = position_batches(data.raw("inventor_raw"), batches)
-    asg = position_batches(data.raw("assignee_raw"), batches)
     log = AppendLog(spark, f"{target}/links")
-    for k in range(batches):
-        apply_link_batch(
-            log,
-            inv.where(F.col("_batch") == k).drop("_batch"),
-            asg.where(F.col("_batch") == k).drop("_batch"),
-            data.raw("location_raw"),
-            f"{content}-{batches}-{k:06d}",
-        )
+    labels = [f"{content}-{batches}-{k:06d}" for k in range(batches)]
+    waiting = [k for k in range(batches) if not log.is_applied(labels[k])]
+    if waiting:
+        inv, asg = (_stored_batches(data.raw(name), batches) for name in ("inventor_raw", "assignee_raw"))
+        locations = data.raw("location_raw").where(F.col("location_id").isNotNull())
+        locations = keep_first(locations, ["location_id"], ["disambig_country"]).checkpoint()
+    for k in waiting:
+        own = [rows.where(F.col("_batch") == k).drop("_batch") for rows in (inv, asg)]
+        apply_link_batch(log, *own, locations, labels[k])
     return merged_bridge(log)
 
 

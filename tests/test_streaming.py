@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from grantlens.plans import batches, trends
 from grantlens.plans.model import PatentData
@@ -105,3 +106,10 @@ def test_link_batches_equal_full_rebuild(spark, odd, tmp_path):
     stored = batches.AppendLog(spark, f"{target}/links")
     inventors = stored.read("inventors", "inventor_id string, name string, country string")
     assert same_rows(rows_of(inventors), rows_of(PatentData.read(spark, odd).inventors))
+
+
+def test_a_link_batch_reads_only_its_own_files(spark):
+    rows = batches._stored_batches(spark.range(1000).withColumnRenamed("id", "_ord"), 4)
+    own = rows.where("_batch = 1").select("_ord", F.input_file_name().alias("file")).collect()
+    assert sorted(r["_ord"] for r in own) == list(range(250, 500))
+    assert all("/_batch=1/" in r.file for r in own)
