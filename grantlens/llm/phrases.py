@@ -41,6 +41,8 @@ SHARE_BITS = 10
 FLOW_BITS = 64 - KEY_BITS
 MOST_FLOW = (1 << FLOW_BITS) - 1
 _A = np.uint64(0x9E3779B97F4A7C15)
+#: Phrases whose counts a task adds up before it sends them.
+HELD_PHRASES = 1_000_000
 #: Most phrases sent to every executor for a join.
 BROADCAST_PHRASES = 1_000_000
 
@@ -268,17 +270,65 @@ def _frequent_runs(paths: DataFrame, lengths: range, least: int, bits: int, know
     return paths.sparkSession.sparkContext.broadcast(packed)
 
 
+def _merged(tables: list[pa.Table]) -> pa.Table:
+    """(share, phrase, f) of each different phrase, in this order."""
+    sums = pa.concat_tables(tables).group_by(["share", "phrase"]).aggregate([("f", "sum")]).rename_columns({"f_sum": "f"})
+    return sums.sort_by([("share", "ascending"), ("phrase", "ascending")]).combine_chunks()
+
+
+def _packed(lang: str, sums: pa.Table) -> pa.RecordBatch:
+    """One compressed row for each share: the bytes of its counts, lowest first, then its
+    phrases in lines. No phrase holds a line break."""
+    shares, starts = np.unique(sums["share"].to_numpy(), return_index=True)
+    ends = np.append(starts, len(sums))
+    lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), sums["phrase"].combine_chunks().cast(pa.string())), "\n")
+    counts = sums["f"].to_numpy().astype(np.int64).view(np.uint8).reshape(-1, 8)
+    rows = [counts[a:b].T.tobytes() + text.as_py().encode() for a, b, text in zip(ends, ends[1:], lines)]
+    columns = [pa.array([lang] * len(rows), pa.string()), pa.array(shares, pa.int32()), pa.array(np.diff(ends), pa.int64())]
+    columns += [pa.array([len(row) for row in rows], pa.int64()), pa.array([pa.compress(row, "zstd", asbytes=True) for row in rows], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "share", "n", "size", "packed"])
+
+
+def _add_up_phrases(least: int):
+    """(lang, phrase, f) of a share's phrases that occur ``least`` times or more, and ''."""
+
+    def run(share: pa.Table) -> pa.Table:
+        tables = []
+        for n, size, packed in zip(*(share[c].to_pylist() for c in ("n", "size", "packed"))):
+            row = pa.decompress(packed, size, "zstd", asbytes=True)
+            counts = np.frombuffer(row, np.uint8, 8 * n).reshape(8, n).T.copy().view(np.int64).ravel()
+            phrases = pc.split_pattern(pa.array([row[8 * n :]], pa.string()), "\n").flatten()
+            tables.append(pa.table({"phrase": phrases, "f": counts}))
+        sums = pa.concat_tables(tables).group_by("phrase").aggregate([("f", "sum")])
+        sums = sums.filter(pc.or_(pc.greater_equal(sums["f_sum"], least), pc.equal(sums["phrase"], "")))
+        return pa.table({"lang": pa.array([share["lang"][0].as_py()] * len(sums), pa.string()), "phrase": sums["phrase"], "f": sums["f_sum"]})
+
+    return run
+
+
 def _count_phrases(longest: int, known: Broadcast):
+    """Counts of frequent phrases as packed rows. A task adds up its own counts first."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[pa.Table]] = defaultdict(list)
+        size = 0
         for lang, words, *paths in _lines(batches):
-            for phrases, n in flows(lang, words.dictionary_encode(), *paths):
-                columns = [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
-
-    def flows(lang: str, words: pa.DictionaryArray, *paths) -> Iterator[tuple[pa.Array, np.ndarray]]:
+            for keys, phrases, n in flows(lang, words.dictionary_encode(), *paths):
+                share = (keys >> np.uint64(KEY_BITS - SHARE_BITS)).astype(np.int32)
+                held[lang].append(pa.table({"share": share, "phrase": phrases.cast(pa.string()), "f": n}))
+                size += len(n)
+            if size >= HELD_PHRASES:
+                held = defaultdict(list, {lang: [_merged(tables)] for lang, tables in held.items()})
+                size = sum(len(tables[0]) for tables in held.values())
+                if size >= HELD_PHRASES // 2:
+                    yield from [_packed(lang, tables[0]) for lang, tables in held.items()]
+                    held, size = defaultdict(list), 0
+        yield from [_packed(lang, _merged(tables)) for lang, tables in held.items()]
+
+    def flows(lang: str, words: pa.DictionaryArray, *paths) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
         walk = Walk(lang, words, *paths, known.value)
         numbers, texts = words.indices.to_numpy(), words.dictionary
-        yield pa.array([""]), walk.flow.sum(keepdims=True)
+        yield np.zeros(1, np.uint64), pa.array([""]), walk.flow.sum(keepdims=True)
         # What flows through a node is the sum over the edges that leave it and the runs
         # that end there, whatever the length of its phrase.
         node, phrases = np.zeros(len(walk.at), np.int64), pa.array([""])
@@ -289,8 +339,9 @@ def _count_phrases(longest: int, known: Broadcast):
             first[following[::-1]] = np.arange(len(last))[::-1]
             word = texts.take(pa.array(last[first]))
             phrases = word if walk.length == 1 else pc.binary_join_element_wise(phrases.take(pa.array(node[first])), word, " ")
-            shown = pa.array(walk.frequent(walk.short_keys()[first]))
-            yield phrases.filter(shown), np.bincount(following, walk.flow, len(first)).astype(np.int64)[shown]
+            keys = walk.short_keys()[first]
+            shown = walk.frequent(keys)
+            yield keys[shown], phrases.filter(pa.array(shown)), np.bincount(following, walk.flow, len(first)).astype(np.int64)[shown]
             if walk.length == longest:
                 return
             node = following[walk.step()]
@@ -304,8 +355,8 @@ def phrase_counts(paths: DataFrame, least: int = 30, longest: int = 4, map_bits:
     known = _frequent_runs(paths, range(1, 3), least, map_bits)
     if longest > 2:
         known = _frequent_runs(paths, range(3, longest + 1), least, map_bits, known)
-    flows = paths.mapInArrow(_count_phrases(longest, known), "lang string, phrase string, f long")
-    return flows.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == ""))
+    flows = paths.mapInArrow(_count_phrases(longest, known), "lang string, share int, n long, size long, packed binary")
+    return flows.groupBy("lang", "share").applyInArrow(_add_up_phrases(least), "lang string, phrase string, f long")
 
 
 def _part(words: Column, start, length) -> Column:

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from grantlens.llm.phrases import SHARE_BITS, _count_runs, phrase_counts, score_phrases, top_phrases, word_paths
+from grantlens.llm.phrases import SHARE_BITS, _count_phrases, _count_runs, phrase_counts, score_phrases, top_phrases, word_paths
 
 SCHEMA = "text string, lang string, phrase int, f int"
 
@@ -79,6 +80,15 @@ def test_run_counts_travel_packed(spark):
     assert rows <= 1 << SHARE_BITS and pairs == 19_999
 
 
+def test_phrase_counts_travel_packed(spark):
+    text = " ".join(f"word{i % 5000}" for i in range(20_000))
+    paths = word_paths(spark.createDataFrame([(text, "en", 1, 1)], SCHEMA).coalesce(1))
+    known = spark.sparkContext.broadcast(np.full(1, 2**64 - 1, np.uint64))
+    packed = paths.mapInArrow(_count_phrases(2, known), "lang string, share int, n long, size long, packed binary")
+    rows, phrases, size = packed.agg(F.count("share"), F.sum("n"), F.sum(F.length("packed"))).first()
+    assert rows <= 1 << SHARE_BITS and phrases == 10_001 and size < 20 * phrases
+
+
 def test_counts_beyond_24_bits(spark):
     paths = spark.createDataFrame([("en", "a b", 2, 17_000_000), ("en", "b a b", 3, 17_000_000), ("en", "c", 1, 9)], "lang string, words string, edges long, times long")
     found = {r.phrase: r.f for r in phrase_counts(paths, least=30_000_000).collect()}
