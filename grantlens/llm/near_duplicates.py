@@ -69,8 +69,8 @@ def _sketches(shingle: int, bands: int, rows: int) -> Callable:
         hashes = WordHashes()
         for batch in batches:
             counts, keys, found = [], [], []
-            for text in batch[1].to_pylist():
-                items = shingles(hashes.of(split_words(text)), shingle)
+            for text in batch[1]:
+                items = shingles(hashes.of(split_words(text.as_py())), shingle)
                 counts.append(len(items))
                 keys.append(xxhash.xxh3_128_digest(items.tobytes()) if len(items) else None)
                 found.append(band_keys(similarity_sketch(items, bands * rows), bands).view(np.int64) if len(items) else None)

@@ -30,6 +30,8 @@ LEAST_Z = 3.0
 STEPS, PENALTY = 200, 1e-5
 #: Documents that a site's prior is worth, at least and at most.
 LEAST_STRENGTH, MOST_STRENGTH = 2.0, 1000.0
+#: Most sites whose records are sent to every executor; beyond it the join shuffles texts.
+BROADCAST_SITES = 200_000
 #: Evidence from one text is held within so many nats.
 MOST_EVIDENCE = 12.0
 
@@ -93,7 +95,8 @@ def train_weights(labelled: DataFrame) -> np.ndarray:
 
 
 def text_evidence(weights: np.ndarray, text: Column, spark: SparkSession) -> Column:
-    """struct of a log-likelihood ratio for each target; null texts count as empty."""
+    """struct of a log-likelihood ratio for each target; null texts count as empty. It is
+    marked as nondeterministic so that a filter on it doesn't weigh each text twice."""
     sent = spark.sparkContext.broadcast(weights)
     kind = pa.struct([(t, pa.float64()) for t in TARGETS])
 
@@ -101,11 +104,11 @@ def text_evidence(weights: np.ndarray, text: Column, spark: SparkSession) -> Col
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes, table = WordHashes(), sent.value
         for texts in batches:
-            found = [table[:, features(t, hashes)].sum(1) + table[:, -1] for t in texts.to_pylist()]
+            found = [table[:, features(t.as_py(), hashes)].sum(1) + table[:, -1] for t in texts]
             found = np.clip(np.array(found).reshape(-1, len(TARGETS)), -MOST_EVIDENCE, MOST_EVIDENCE)
             yield pa.array([dict(zip(TARGETS, row, strict=True)) for row in found.tolist()], kind)
 
-    return weigh(text.cast("binary")).alias("evidence")
+    return weigh.asNondeterministic()(text.cast("binary")).alias("evidence")
 
 
 def _logit(p: Column) -> Column:
@@ -184,7 +187,9 @@ def with_quality(documents: DataFrame, labels: DataFrame, name: str, host: str =
     work_dir(spark)
     records, strengths = site_records(documents.select(sites[0].alias("host"), sites[1].alias("path"), evidence), base)
     record = F.struct(*[c for c in records.columns if c not in ("host", "path")]).alias(f"{name}_record")
-    records = records.select(F.struct("host", "path").alias(f"{name}_site"), record)
+    records = records.select(F.struct("host", "path").alias(f"{name}_site"), record).checkpoint()
+    if records.count() <= BROADCAST_SITES:
+        records = F.broadcast(records)
     scored = documents.withColumns({f"{name}_site": F.struct(sites[0].alias("host"), sites[1].alias("path")), name: evidence})
     joined = scored.join(records, f"{name}_site", "left")
     own = {t: _verdict(F.col(name)[t], base[t]) for t in TARGETS}

@@ -20,7 +20,7 @@ class WordHashes(dict):
     """Word (bytes) -> unsigned 64-bit hash. Keeps recent words; starts afresh
     when it holds ``limit`` of them, so memory stays bounded."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:

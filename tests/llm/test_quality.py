@@ -39,6 +39,18 @@ def test_site_record_and_odd_rows(spark):
     assert drop_rejected(docs.limit(0), labels).count() == 0
 
 
+def test_texts_are_weighed_once_where_they_are(spark, capsys, monkeypatch):
+    """Made-up documents: records of few sites go to the texts, not the texts to them."""
+    docs = spark.createDataFrame([(i, f"a{i % 7} b", f"s{i % 3}", "en") for i in range(60)], "doc_id long, text string, source string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 > 0) quality", "0 toxic")
+    kept = drop_rejected(docs, labels)
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 1
+    monkeypatch.setattr("grantlens.llm.quality.BROADCAST_SITES", 0)
+    assert sorted(drop_rejected(docs, labels).collect()) == sorted(kept.collect())
+
+
 def test_site_rates_equal_plain_sums(spark):
     """Rates and strengths from made-up evidence, by loops over all documents."""
     rng, base = random.Random(8), {"low_quality": 0.2, "toxic": 0.05}
