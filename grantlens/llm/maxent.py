@@ -31,6 +31,8 @@ CLASSES = OWN + ENDINGS
 #: Rows of the hashed feature table; each holds a weight for every class.
 FEATURES = 4096
 STEPS = 10
+#: Parts in which the tasks add up the features' sums; the counts they read are bounded.
+SUM_PARTS = 4
 #: Words that the frequent ones are picked from, at most.
 HEAD_WORDS = 1 << 12
 #: Training tokens of a class that are modelled together, about.
@@ -114,9 +116,18 @@ def _feature_rows(contexts: np.ndarray) -> np.ndarray:
     return np.stack([np.zeros_like(one), 1 + one, 1 + CLASSES + two, pair], 1)
 
 
+def _scores(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Summed weights of each context's features, added up without a copy for each feature."""
+    scores = np.zeros((len(rows), weights.shape[1]))
+    for column in rows.T:
+        scores += weights[column]
+    return scores
+
+
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
     scores = scores - scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
 
 
 def train_classes(texts: DataFrame, vocabulary: Vocabulary, steps: int = STEPS) -> np.ndarray:
@@ -133,7 +144,8 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary, steps: int = STEPS)
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts[codes])], ["code", "n"])
 
     counted = texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    counted = counted.repartition(4, F.floor(F.col("code") / CLASSES)).checkpoint()
+    # However many partitions hold the contexts, their sums reach the driver in a few parts.
+    counted = counted.repartition(SUM_PARTS, F.floor(F.col("code") / CLASSES)).checkpoint().coalesce(SUM_PARTS)
 
     def terms(weights) -> tuple[np.ndarray, np.ndarray]:
         """Observed and expected sums of every weight's feature."""
@@ -147,11 +159,11 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary, steps: int = STEPS)
             seen = seen.reshape(-1, CLASSES)
             contexts = seen.sum(1).nonzero()[0]
             rows = _feature_rows(contexts)
-            share = np.exp(_log_softmax(now.value[rows].sum(1)))
+            share = np.exp(_log_softmax(_scores(now.value, rows)))
             for column in rows.T:
                 np.add.at(sums[0], column, seen[contexts])
                 np.add.at(sums[1], column, share * seen[contexts].sum(1, keepdims=True))
-            used = sums[1].sum(1).nonzero()[0]  # few, however many tasks share the contexts
+            used = sums[1].sum(1).nonzero()[0]
             part = sums[:, used].astype(np.float32).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([used.tobytes()]), pa.array([part])], ["used", "sums"])
 
@@ -166,7 +178,7 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary, steps: int = STEPS)
     for _ in range(steps):
         observed, expected = terms(weights)
         weights += 0.5 * np.log((observed + 0.1) / (expected + 0.1))  # the gradient's sign, scaled for each weight
-    return (_log_softmax(weights[_feature_rows(np.arange(CLASSES**2))].sum(1)) / np.log(10)).ravel()
+    return (_log_softmax(_scores(weights, _feature_rows(np.arange(CLASSES**2)))) / np.log(10)).ravel()
 
 
 def pair_model(before: np.ndarray, words: np.ndarray, trained: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grantlens.llm.maxent import pair_model, run_scores, score_texts
+from grantlens.llm.maxent import SUM_PARTS, pair_model, run_scores, score_texts
 
 
 def split(text):
@@ -72,3 +72,19 @@ def test_first_words_sum_to_one(spark):
 
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
+
+
+def test_sums_reach_the_driver_in_few_parts(spark, monkeypatch):
+    kind, parts = type(spark.range(1)), []
+    repartition, collect = kind.repartition, kind.collect
+
+    def counted(df):
+        rows = collect(df)
+        parts.extend([len(rows)] if "sums" in df.columns else [])
+        return rows
+
+    monkeypatch.setattr(kind, "repartition", lambda df, n, *keys: repartition(df, 40, *keys))
+    monkeypatch.setattr(kind, "collect", counted)
+    texts = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', id, id % 7, 'a', id % 5, 'b') AS text")
+    score_texts(texts, F.lit(True))
+    assert parts and max(parts) <= SUM_PARTS
